@@ -86,5 +86,5 @@ def key_text(c: Column, type_: str) -> Column:
     if type_ == "string":
         return F.lower(F.rtrim(c))
     if type_.startswith("decimal"):
-        return F.format_string("%.2f", c.cast("decimal(38,2)"))
+        return c.cast("decimal(38,2)").cast("string")
     return c.cast("string")
