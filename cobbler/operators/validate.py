@@ -34,13 +34,14 @@ def _sorted_labels(labels: list[Column]) -> Column:
 
 def judge(df: DataFrame, table: Table | str, as_of=None,
           parents: dict[str, DataFrame] | None = None,
-          stored_keys: DataFrame | None = None) -> DataFrame:
+          stored_keys: DataFrame | None = None, with_pk: bool = True) -> DataFrame:
     """Add ``violations`` and ``load_violations`` to each row of conformed ``df``.
 
     ``df`` comes from ``conform(..., with_raw=True)``. ``parents`` maps foreign
     key names to ``parent_keys`` frames; a foreign key without an entry is not
     judged. ``stored_keys`` holds primary keys already stored in the target:
-    batch rows with such a key also break the primary key.
+    batch rows with such a key also break the primary key. ``with_pk=False``
+    leaves the primary key to the caller (for arrival-ordered streams).
     """
     t = model.table(table) if isinstance(table, str) else table
     as_of = as_of if isinstance(as_of, Column) else as_of_literal(as_of)
@@ -54,8 +55,10 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
         stored = (stored_keys.select(*norm_columns(t, t.key, "_p"))
                   .where(_all_not_null([F.col(p) for p in pk_names])))
         dups = dups.unionByName(stored).distinct()
-    base = base.join(dups.withColumn("_dup", F.lit(True)), on=pk_names, how="left")
-    labels = own_labels(df, t, as_of) + [F.when(F.col("_dup"), F.lit(t.pk))]
+    labels = own_labels(df, t, as_of)
+    if with_pk:
+        base = base.join(dups.withColumn("_dup", F.lit(True)), on=pk_names, how="left")
+        labels.append(F.when(F.col("_dup"), F.lit(t.pk)))
 
     any_labels, ok_labels = [], []
     for j, fk in enumerate(t.foreign_keys):

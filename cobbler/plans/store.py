@@ -191,3 +191,47 @@ def append(spark: SparkSession, batch: DataFrame, table: Table | str, db: str, a
         rejects = spark.createDataFrame([], judged.schema)
     spark.sql(f"DROP TABLE {qualified(db, stage)}")
     return AppendResult(rows_in, rows_bad, written, rejects)
+
+
+def add_constraints(spark: SparkSession, db: str, names: list[str] | tuple[str, ...], as_of=None) -> DataFrame:
+    """Attach each named check or foreign key to the stored tables of ``db``, in order.
+
+    A constraint that stored rows already break is refused and not stored; it
+    does not affect the others. All violation counts are computed in one job
+    (one aggregate per constraint); accepted constraints are recorded as table
+    properties. Returns ``constraint_name, table_name, n_violations, added``.
+    """
+    tables = {n: spark.table(qualified(db, n)) for n in model.TABLES if spark.catalog.tableExists(f"{db}.{n}")}
+    rules = [model.CHECKS.get(n) or model.FOREIGN_KEYS[n] for n in names]
+    counts = [
+        constraint_violations(tables, r, as_of).agg(F.count(F.lit(1)).alias("n_violations"))
+        .select(F.lit(i).alias("i"), "n_violations")
+        for i, r in enumerate(rules)
+    ]
+    union = counts[0]
+    for c in counts[1:]:
+        union = union.unionByName(c)
+    found = {row.i: row.n_violations for row in union.collect()}
+    out = []
+    for i, r in enumerate(rules):
+        n = found[i]
+        if n == 0:
+            record_constraint(spark, db, r)
+        out.append((r.name, r.table if isinstance(r, Check) else r.child, n, n == 0))
+    return spark.createDataFrame(out, "constraint_name string, table_name string, n_violations bigint, added boolean")
+
+
+def store_rows(spark: SparkSession, df: DataFrame, table: Table, db: str) -> DataFrame:
+    """Write conformed rows to a new table of ``db`` as they are, without judging them."""
+    create_table(spark, table, db)
+    df.select(*table.names).write.insertInto(qualified(db, table.name))
+    return spark.table(qualified(db, table.name))
+
+
+def column_report(spark: SparkSession, db: str, table: str, column: str) -> DataFrame:
+    """Position of ``column`` in a stored table, its stored rows and how many are NULL there."""
+    stored = spark.table(qualified(db, table))
+    position = [f.name for f in stored.schema.fields].index(column) + 1
+    return stored.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(column).isNull()).alias("n_null")).select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+        F.lit(position).cast("int").alias("position"), "n_rows", "n_null")
