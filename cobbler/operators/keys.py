@@ -110,7 +110,8 @@ def referenced_keys(batch: DataFrame, table: Table | str, children: dict[str, Da
         ct = model.table(fk.child)
         col_n = f"n_{fk.child}"
         agg = (child.select(*[norm_key(F.col(c), ct.col(c).type).alias(p)
-                              for c, p in zip(fk.columns, fk.parent_columns)], *[F.col(c) for c in ct.names if c not in fk.columns])
+                              for c, p in zip(fk.columns, fk.parent_columns)],
+                              *[F.col(c) for c in child.columns if c not in fk.columns])
                .where(_all_not_null([F.col(p) for p in fk.parent_columns]))
                .groupBy(*fk.parent_columns)
                .agg(F.count(F.lit(1)).alias(col_n), *extra.get(fk_name, [])))

@@ -51,7 +51,7 @@ def create_table(spark: SparkSession, table: Table | str, db: str) -> DataFrame:
 
 
 def ensure_table(spark: SparkSession, table: Table, db: str) -> None:
-    if not spark.catalog.tableExists(table.name, db):
+    if not spark.catalog.tableExists(f"{db}.{table.name}"):
         create_table(spark, table, db)
 
 
@@ -59,11 +59,11 @@ def drop_tables(spark: SparkSession, names: list[str], db: str) -> None:
     """Drop model tables children first; refuse a missing table or a referenced one."""
     names = list(names)
     for n in names:
-        if not spark.catalog.tableExists(n, db):
+        if not spark.catalog.tableExists(f"{db}.{n}"):
             raise ValueError(f"table {n} does not exist in {db}")
     for n in names:
         for fk in model.children_of(n):
-            if fk.child not in names and spark.catalog.tableExists(fk.child, db):
+            if fk.child not in names and spark.catalog.tableExists(f"{db}.{fk.child}"):
                 raise ValueError(f"{n} is still referenced by {fk.child} ({fk.name})")
     for n in sorted(names, key=lambda x: -model.table(x).level):
         spark.sql(f"DROP TABLE {qualified(db, n)}")

@@ -36,8 +36,9 @@ def _resolve(df: DataFrame, table: Table) -> dict[str, str]:
         by_simple.setdefault(_simple(c), c)
     out: dict[str, str] = {}
     for col in table.columns:
-        wanted = table.source_columns.get(col.name, col.name)
-        hit = by_simple.get(_simple(wanted))
+        hit = by_simple.get(_simple(col.name))
+        if hit is None and col.name in table.source_columns:
+            hit = by_simple.get(_simple(table.source_columns[col.name]))
         if hit is not None:
             out[col.name] = hit
     return out
