@@ -50,6 +50,7 @@ def merge_order_versions(spark: SparkSession, raw: DataFrame, db: str, batch_id:
         *VERSION_COLUMNS, F.col(RAW_PREFIX + "order_id").alias("raw_order_id"))
     target = qualified(db, VERSIONS)
     if spark.catalog.tableExists(f"{db}.{VERSIONS}"):
+        spark.catalog.refreshTable(f"{db}.{VERSIONS}")
         stored = spark.table(target)
         new = keyed.join(stored, reduce(lambda x, y: x & y, _same_row(keyed, stored)), "left_anti")
         stage = qualified(db, f"{VERSIONS}_incoming")
@@ -82,4 +83,10 @@ def current_orders(versions: DataFrame) -> DataFrame:
 
 
 def stored_current_orders(spark: SparkSession, db: str) -> DataFrame:
+    """Current orders of ``db``'s version store, listing its files afresh.
+
+    A stream writes through its own session, so this session's cached file
+    listing of the store is refreshed first.
+    """
+    spark.catalog.refreshTable(f"{db}.{VERSIONS}")
     return current_orders(spark.table(qualified(db, VERSIONS)))

@@ -37,6 +37,7 @@ OUT = ["order_id", "product_id", "quantity", "received_at"]
 def _done(spark: SparkSession, db: str, name: str, batch_id: int) -> bool:
     if not spark.catalog.tableExists(f"{db}.{name}"):
         return False
+    spark.catalog.refreshTable(f"{db}.{name}")
     return not spark.table(qualified(db, name)).where(F.col("batch_id") == batch_id).isEmpty()
 
 
@@ -69,6 +70,7 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
     stored = F.lit(None).cast("boolean")
     r = s.join(first, KEY, "left")
     if spark.catalog.tableExists(f"{db}.{ACCEPTED}"):
+        spark.catalog.refreshTable(f"{db}.{ACCEPTED}")
         taken = spark.table(qualified(db, ACCEPTED)).select(*KEY).distinct().withColumn("_stored", F.lit(True))
         r = r.join(taken, KEY, "left")
         stored = F.col("_stored")
@@ -112,6 +114,9 @@ def start_order_lines_ingest(spark: SparkSession, source: str, db: str, parents:
 def ingested_lines(spark: SparkSession, db: str) -> DataFrame:
     """Every line seen so far: accepted ones with no labels, rejected ones with theirs."""
     parts = []
+    for name in (ACCEPTED, REJECTED):
+        if spark.catalog.tableExists(f"{db}.{name}"):
+            spark.catalog.refreshTable(f"{db}.{name}")
     if spark.catalog.tableExists(f"{db}.{ACCEPTED}"):
         parts.append(spark.table(qualified(db, ACCEPTED)).select(
             *OUT, F.lit(True).alias("accepted"), F.array().cast("array<string>").alias("violations")))
