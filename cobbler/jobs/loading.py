@@ -7,6 +7,7 @@ tables start empty and runs never see each other's rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.model import DEFAULT_AS_OF
@@ -51,3 +52,16 @@ def loaded_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) ->
     """The 13 model tables as a quarantine load of ``root`` writes them."""
     db = loaded_database(spark, root, as_of)
     return {name: spark.table(qualified(db, name)) for name in model.TABLES}
+
+
+def quarantine_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per table and broken rule, the rows a quarantine load of ``root`` rejected.
+
+    Read back from the stored quarantine table; a row breaking several rules
+    counts under each. This is the repair queue of the data team.
+    """
+    db = loaded_database(spark, root, as_of)
+    spark.catalog.refreshTable(f"{db}.quarantine")
+    q = spark.table(qualified(db, "quarantine"))
+    return (q.select("table_name", F.explode("violations").alias("rule"))
+            .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n_rows")))

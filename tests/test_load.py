@@ -100,3 +100,14 @@ def test_plans_stay_in_the_jvm(spark, odd):
     plan = validate_order_lines(spark, odd)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_quarantine_summary_matches_the_load_report(spark, odd):
+    from cobbler.jobs.loading import load_all_quarantine, quarantine_summary
+
+    per_rule = quarantine_summary(spark, odd).collect()
+    report = {r.table_name: r.rejected for r in load_all_quarantine(spark, odd).collect()}
+    assert {r.table_name for r in per_rule} == {t for t, n in report.items() if n}
+    for t, n in report.items():
+        rules = [r.n_rows for r in per_rule if r.table_name == t]
+        assert (sum(rules) >= n) if n else not rules
