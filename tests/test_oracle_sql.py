@@ -49,9 +49,18 @@ REFERENCE_SQL = {
     "purge_orders_blocked": "orders_blocked_from_purge.sql",
     "purge_expired_cards_blocked": "expired_cards_blocked_from_purge.sql",
     "merge_order_corrections": "latest_order_versions.sql",
+    "validate_customers": "labels_customers.sql",
+    "validate_products": "labels_products.sql",
+    "validate_credit_cards": "labels_credit_cards.sql",
+    "validate_versions": "labels_versions.sql",
+    "validate_orders": "labels_orders.sql",
+    "validate_custom_designs": "labels_custom_designs.sql",
+    "validate_interests": "labels_interests.sql",
+    "validate_order_lines": "labels_order_lines.sql",
+    "validate_custom_order_lines": "labels_custom_order_lines.sql",
 }
 
-JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_", "ck_"))},
+JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_", "ck_", "validate_"))},
         "null_violations": rules.null_violations,
         "length_violations": rules.length_violations,
         "type_violations": rules.type_violations,
@@ -67,7 +76,8 @@ def test_matches_reference_sql(spark, sf001, name):
     assert as_multiset(got) == as_multiset(want)
 
 
-@pytest.mark.parametrize("name", ["pk_customers", "fk_order_card", "ck_birthdate_past", "type_violations"])
+@pytest.mark.parametrize("name", ["pk_customers", "fk_order_card", "ck_birthdate_past", "type_violations",
+                                  "validate_customers", "validate_orders", "validate_custom_order_lines"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = JOBS[name](spark, odd).collect()
     want = duckdb_rows(odd, sql_text(REFERENCE_SQL[name]))
