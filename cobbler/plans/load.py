@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -53,20 +54,29 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     staged: dict[str, str] = {}
+
+    def stage_one(name: str) -> str:
+        t = model.table(name)
+        conformed = conform(raw[t.source], t, with_raw=True)
+        parents = {}
+        for fk in t.foreign_keys:
+            p = spark.table(qualified(db, staged[fk.parent]))
+            parents[fk.name] = parent_keys(p, fk, accepted=F.size("load_violations") == 0)
+        stage = f"stage_{run_id}_{name}"
+        judge(conformed, t, as_of, parents).write.format("parquet").saveAsTable(qualified(db, stage))
+        return stage
+
     for level in model.levels():
-        for name in level:
-            t = model.table(name)
-            conformed = conform(raw[t.source], t, with_raw=True)
-            parents = {}
-            for fk in t.foreign_keys:
-                p = spark.table(qualified(db, staged[fk.parent]))
-                parents[fk.name] = parent_keys(p, fk, accepted=F.size("load_violations") == 0)
-            stage = f"stage_{run_id}_{name}"
-            judge(conformed, t, as_of, parents).write.format("parquet").saveAsTable(qualified(db, stage))
-            staged[name] = stage
+        staged.update(zip(level, _each(stage_one, level)))
     return staged
 
 
+def _each(fn, names: list[str]) -> list:
+    """Run ``fn`` for every name as concurrent Spark jobs; the tables of one level are independent."""
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        return list(pool.map(fn, names))
+
+
 def drop_staged(spark: SparkSession, db: str, staged: dict[str, str]) -> None:
     for stage in staged.values():
         spark.sql(f"DROP TABLE IF EXISTS {qualified(db, stage)}")
@@ -114,11 +124,14 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
         log.warning("load refused: %d rejected rows; %s", n_rejected,
                     "; ".join(f"{t}.{r}={n}" for t, r, n in failures))
     else:
-        for name in model.LOAD_ORDER:
+        def write_one(name: str) -> None:
             t = model.table(name)
             ensure_table(spark, t, db)
             (spark.table(qualified(db, staged[name])).where(F.size("load_violations") == 0)
              .select(*t.names).write.insertInto(qualified(db, name)))
+
+        for level in model.levels():
+            _each(write_one, level)
         if n_rejected:
             _union([
                 spark.table(qualified(db, s)).where(F.size("load_violations") > 0).select(
