@@ -1,4 +1,7 @@
-"""Boundary cases of every rule, on small hand-built rows."""
+"""Boundary cases of every rule, on small hand-built rows.
+
+Every email, password and card number here is made up for the tests.
+"""
 
 from __future__ import annotations
 
