@@ -1,7 +1,14 @@
 """DataFrame-to-DataFrame operators over the model: lazy, no side effects."""
 
 from cobbler.operators.audit import audit, length_summary, null_summary, rules_of, type_summary
-from cobbler.operators.keys import duplicate_keys, orphans, parent_keys, referenced_keys, taken_keys
+from cobbler.operators.keys import (
+    blocked_changes,
+    duplicate_keys,
+    orphans,
+    parent_keys,
+    referenced_keys,
+    taken_keys,
+)
 from cobbler.operators.rules import (
     check_violations,
     length_violations,
@@ -12,6 +19,7 @@ from cobbler.operators.validate import judge, validate, validate_lookups
 
 __all__ = [
     "audit",
+    "blocked_changes",
     "check_violations",
     "duplicate_keys",
     "judge",

@@ -120,3 +120,20 @@ def referenced_keys(batch: DataFrame, table: Table | str, children: dict[str, Da
     referenced = reduce(lambda a, b: a + b, counts) > 0
     fill = {f"n_{model.FOREIGN_KEYS[n].child}": 0 for n in children}
     return out.where(referenced).fillna(fill)
+
+
+def blocked_changes(batch: DataFrame, table: Table | str, stored: dict[str, DataFrame], action: str) -> DataFrame:
+    """Rows of a change batch that the stored data forbids; no change cascades.
+
+    ``action="insert"``: batch rows whose primary key a stored row of ``table``
+    already holds (``stored[table]``). ``action="delete"``: keys of the batch
+    that stored children still reference, with a count per referencing foreign
+    key; ``stored`` maps child table names to their stored rows.
+    """
+    t = model.table(table) if isinstance(table, str) else table
+    if action == "insert":
+        return taken_keys(batch, stored[t.name], t)
+    if action == "delete":
+        children = {fk.name: stored[fk.child] for fk in model.children_of(t.name) if fk.child in stored}
+        return referenced_keys(batch, t, children)
+    raise ValueError("action must be 'insert' or 'delete'")

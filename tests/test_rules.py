@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cobbler import model
-from cobbler.operators import check_violations, duplicate_keys, judge, orphans, referenced_keys
+from cobbler.operators import blocked_changes, check_violations, duplicate_keys, judge, orphans, referenced_keys
 from cobbler.sources import conform
 
 AS_OF = "2024-06-15 12:00:00"
@@ -195,3 +195,14 @@ def test_conform_rejects_unknown_and_missing_columns(spark):
                 "products")
     named = spark.createDataFrame([("a@b.c", "pw", "Spain")], "Email string, PASSWORD string, `Address-Country` string")
     assert conform(named, "customers").first().address_country == "Spain"
+
+
+def test_blocked_changes_for_inserts_and_deletes(spark):
+    stored = spark.createDataFrame([(1,), (2,)], "order_id int")
+    batch = spark.createDataFrame([(2,), (3,), (None,)], "order_id int")
+    assert [r.order_id for r in blocked_changes(batch, "orders", {"orders": stored}, "insert").collect()] == [2]
+    lines = spark.createDataFrame([(1, 10)], "order_id int, product_id int")
+    got = blocked_changes(stored, "orders", {"order_lines": lines}, "delete").collect()
+    assert [(r.order_id, r.n_order_lines) for r in got] == [(1, 1)]
+    with pytest.raises(ValueError):
+        blocked_changes(batch, "orders", {}, "update")
