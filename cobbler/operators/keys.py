@@ -63,13 +63,16 @@ def orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey | str) -> DataFr
     distinct keys first; Spark then picks a broadcast or a shuffled anti-join
     from the measured size of that key set.
     """
+    from cobbler.operators.skew import salted_join
+
     if isinstance(fk, str):
         fk = model.FOREIGN_KEYS[fk]
     ct = model.table(fk.child)
-    ck = [norm_key(F.col(c), ct.col(c).type) for c in fk.columns]
+    names = [f"_k{i}" for i in range(len(fk.columns))]
+    keyed = (child.where(_all_not_null([F.col(c) for c in fk.columns]))
+             .select("*", *norm_columns(ct, fk.columns, "_k")))
     keys = parent_keys(parent, fk).drop("ok")
-    cond = [ck[i] == keys[f"_k{i}"] for i in range(len(ck))]
-    return child.where(_all_not_null([F.col(c) for c in fk.columns])).join(keys, cond, "left_anti")
+    return salted_join(keyed, keys, names, "left_anti").select(*child.columns)
 
 
 def taken_keys(batch: DataFrame, stored: DataFrame, table: Table | str) -> DataFrame:

@@ -22,6 +22,7 @@ from cobbler import model
 from cobbler.functions.text import as_of_literal
 from cobbler.operators.keys import _all_not_null, duplicate_keys, norm_columns, parent_keys
 from cobbler.operators.rules import own_labels
+from cobbler.operators.skew import HOT_KEY_ROWS, MAX_HOT, _setting, hot_keys, salted_join
 from cobbler.sources.conform import RAW_PREFIX
 from cobbler.spec import Table
 
@@ -57,7 +58,8 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
         dups = dups.unionByName(stored).distinct()
     labels = own_labels(df, t, as_of)
     if with_pk:
-        base = base.join(dups.withColumn("_dup", F.lit(True)), on=pk_names, how="left")
+        base = salted_join(base, dups.withColumn("_dup", F.lit(True)), pk_names, "left",
+                           hot=_hot_duplicates(df, t, pk_names))
         labels.append(F.when(F.col("_dup"), F.lit(t.pk)))
 
     any_labels, ok_labels = [], []
@@ -69,7 +71,9 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
         base = base.select("*", *[c.alias(n) for c, n in zip(norm_columns(t, fk.columns, "_"), names)])
         k = keys.select(*[F.col(f"_k{i}").alias(n) for i, n in enumerate(names)],
                         F.col("ok").alias(f"_ok{j}"), F.lit(True).alias(f"_any{j}"))
-        base = base.join(k, on=names, how="left")
+        # Hot values are counted on the input's key columns, not on the joined rows.
+        fk_keys = df.select(*[c.alias(n) for c, n in zip(norm_columns(t, fk.columns, "_"), names)])
+        base = salted_join(base, k, names, "left", hot=hot_keys(fk_keys, names))
         present = _all_not_null([F.col(n) for n in names])
         any_labels.append(F.when(present & F.col(f"_any{j}").isNull(), F.lit(fk.name)))
         ok_labels.append(F.when(present & ~F.coalesce(F.col(f"_ok{j}"), F.lit(False)), F.lit(fk.name)))
@@ -79,6 +83,20 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
                        _sorted_labels(labels + ok_labels).alias("load_violations"))
 
 
+def _hot_duplicates(df: DataFrame, t: Table, pk_names: list[str]) -> DataFrame | None:
+    """Primary-key values held by more rows than the hot-key threshold (a bounded list)."""
+    hot_rows = _setting(df, "hotKeyRows", HOT_KEY_ROWS)
+    if hot_rows <= 0:
+        return None
+    rows = (duplicate_keys(df, t).where(F.col("n_rows") > hot_rows)
+            .orderBy(F.desc("n_rows")).limit(_setting(df, "maxHotKeys", MAX_HOT))
+            .select(*[F.col(k).alias(p) for k, p in zip(t.key, pk_names)]).collect())
+    if not rows:
+        return None
+    schema = df.select(*norm_columns(t, t.key, "_p")).schema
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 def all_parent_keys(conformed: dict[str, DataFrame], table: Table | str) -> dict[str, DataFrame]:
     """Key sets of every parent of ``table``, from all conformed parent rows."""
     t = model.table(table) if isinstance(table, str) else table

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.functions.text import key_text, norm_key
+from cobbler.operators.skew import salted_join
 
 
 def _n(c: str) -> F.Column:
@@ -140,7 +141,8 @@ def approx_buyers_by_month(tables: dict[str, DataFrame], rsd: float = 0.02, exac
 def approx_quantity_quantiles(tables: dict[str, DataFrame], accuracy: int = 1000) -> DataFrame:
     """Median and 90th percentile of line quantity per product category (rank error 1/accuracy)."""
     lines = tables["order_lines"].where(F.col("quantity").isNotNull()).select("product_id", "quantity")
-    return (lines.join(tables["products"].select("product_id", "category"), "product_id")
+    # Loaded products have one row per product_id; the best-selling product is split over tasks.
+    return (salted_join(lines, tables["products"].select("product_id", "category"), ["product_id"], "inner")
             .groupBy("category")
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.percentile_approx("quantity", [0.5, 0.9], accuracy).alias("q"))
