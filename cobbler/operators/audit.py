@@ -6,6 +6,7 @@ Each table costs one pass over its judged rows: all of its rule counts are
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -40,8 +41,8 @@ def audit(conformed: dict[str, DataFrame], as_of=None) -> DataFrame:
     it labels (foreign keys match any conformed parent row). ``conformed`` maps
     all 13 model tables to frames conformed with ``with_raw=True``.
     """
-    parts = []
-    for name, t in model.TABLES.items():
+    def table_part(name: str) -> DataFrame:
+        t = model.table(name)
         judged = validate(conformed[name], t, conformed, as_of)
         rules = [r for r in rules_of(t) if r[1] != "pk"]
         row = judged.agg(*[F.count_if(F.array_contains("violations", r)).alias(f"n{i}")
@@ -49,10 +50,14 @@ def audit(conformed: dict[str, DataFrame], as_of=None) -> DataFrame:
         structs = [F.struct(F.lit(name).alias("table_name"), F.lit(r).alias("rule"),
                             F.lit(k).alias("kind"), F.col(f"n{i}").alias("n_violations"))
                    for i, (r, k) in enumerate(rules)]
-        parts.append(row.select(F.inline(F.array(*structs))))
         pk = duplicate_keys(conformed[name], t).agg(F.count(F.lit(1)).alias("n_violations"))
-        parts.append(pk.select(F.lit(name).alias("table_name"), F.lit(t.pk).alias("rule"),
-                               F.lit("pk").alias("kind"), "n_violations"))
+        return row.select(F.inline(F.array(*structs))).unionByName(
+            pk.select(F.lit(name).alias("table_name"), F.lit(t.pk).alias("rule"),
+                      F.lit("pk").alias("kind"), "n_violations"))
+
+    # Building a part runs its small hot-key counting jobs; the tables are independent.
+    with ThreadPoolExecutor(max_workers=len(model.TABLES)) as pool:
+        parts = list(pool.map(table_part, model.TABLES))
     return _union(parts)
 
 
