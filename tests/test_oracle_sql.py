@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cobbler.jobs import rules, sql_text, store
+from cobbler.jobs import reports, rules, sql_text, store
 from helpers import as_multiset, duckdb_rows
 
 REFERENCE_SQL = {
@@ -58,6 +58,9 @@ REFERENCE_SQL = {
     "validate_interests": "labels_interests.sql",
     "validate_order_lines": "labels_order_lines.sql",
     "validate_custom_order_lines": "labels_custom_order_lines.sql",
+    "validate_lookups": "labels_lookups.sql",
+    "key_skew_report": "foreign_key_skew.sql",
+    "audit_model": "model_audit.sql",
 }
 
 JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_", "ck_", "validate_"))},
@@ -66,7 +69,10 @@ JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_
         "type_violations": rules.type_violations,
         "purge_orders_blocked": store.purge_orders_blocked,
         "purge_expired_cards_blocked": store.purge_expired_cards_blocked,
-        "merge_order_corrections": store.merge_order_corrections}
+        "merge_order_corrections": store.merge_order_corrections,
+        "validate_lookups": rules.validate_lookups_job,
+        "key_skew_report": reports.key_skew_report,
+        "audit_model": rules.audit_model}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -77,7 +83,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["pk_customers", "fk_order_card", "ck_birthdate_past", "type_violations",
-                                  "validate_customers", "validate_orders", "validate_custom_order_lines"])
+                                  "validate_customers", "validate_orders", "validate_custom_order_lines",
+                                  "validate_lookups", "key_skew_report", "audit_model"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = JOBS[name](spark, odd).collect()
     want = duckdb_rows(odd, sql_text(REFERENCE_SQL[name]))
