@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cobbler.jobs import reports, rules, sql_text, store
+from cobbler.jobs import loading, reports, rules, sql_text, store
 from helpers import as_multiset, duckdb_rows
 
 REFERENCE_SQL = {
@@ -61,6 +61,14 @@ REFERENCE_SQL = {
     "validate_lookups": "labels_lookups.sql",
     "key_skew_report": "foreign_key_skew.sql",
     "audit_model": "model_audit.sql",
+    "load_all_quarantine": "loaded_counts.sql",
+    "cascade_rejects": "cascaded_rejects.sql",
+    "monthly_revenue_by_currency": "monthly_revenue_by_currency.sql",
+    "customer_order_summary": "customer_order_summary.sql",
+    "top_products_by_quantity": "top_products_by_quantity.sql",
+    "design_color_popularity": "design_color_popularity.sql",
+    "interest_conversion": "interest_conversion.sql",
+    "export_orders_by_month": "orders_by_month.sql",
 }
 
 JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_", "ck_", "validate_"))},
@@ -72,7 +80,12 @@ JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_
         "merge_order_corrections": store.merge_order_corrections,
         "validate_lookups": rules.validate_lookups_job,
         "key_skew_report": reports.key_skew_report,
-        "audit_model": rules.audit_model}
+        "audit_model": rules.audit_model,
+        "load_all_quarantine": loading.load_all_quarantine,
+        "cascade_rejects": loading.cascade_rejects,
+        **{n: getattr(reports, n) for n in ("monthly_revenue_by_currency", "customer_order_summary",
+                                            "top_products_by_quantity", "design_color_popularity",
+                                            "interest_conversion", "export_orders_by_month")}}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -84,7 +97,9 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["pk_customers", "fk_order_card", "ck_birthdate_past", "type_violations",
                                   "validate_customers", "validate_orders", "validate_custom_order_lines",
-                                  "validate_lookups", "key_skew_report", "audit_model"])
+                                  "validate_lookups", "key_skew_report", "audit_model",
+                                  "load_all_quarantine", "cascade_rejects", "interest_conversion",
+                                  "customer_order_summary"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     got = JOBS[name](spark, odd).collect()
     want = duckdb_rows(odd, sql_text(REFERENCE_SQL[name]))
