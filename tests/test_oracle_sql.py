@@ -69,6 +69,10 @@ REFERENCE_SQL = {
     "design_color_popularity": "design_color_popularity.sql",
     "interest_conversion": "interest_conversion.sql",
     "export_orders_by_month": "orders_by_month.sql",
+    "load_all_strict": "refused_load_counts.sql",
+    "quarantine_summary": "quarantined_rules.sql",
+    "append_order_lines_quarantine": "rejected_order_lines.sql",
+    "append_orders_strict": "strict_order_append.sql",
 }
 
 JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_", "ck_", "validate_"))},
@@ -83,6 +87,10 @@ JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_
         "audit_model": rules.audit_model,
         "load_all_quarantine": loading.load_all_quarantine,
         "cascade_rejects": loading.cascade_rejects,
+        "load_all_strict": loading.load_all_strict,
+        "quarantine_summary": loading.quarantine_summary,
+        "append_order_lines_quarantine": store.append_order_lines_quarantine,
+        "append_orders_strict": store.append_orders_strict,
         **{n: getattr(reports, n) for n in ("monthly_revenue_by_currency", "customer_order_summary",
                                             "top_products_by_quantity", "design_color_popularity",
                                             "interest_conversion", "export_orders_by_month")}}
