@@ -57,18 +57,38 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
                   .where(_all_not_null([F.col(p) for p in pk_names])))
         dups = dups.unionByName(stored).distinct()
     labels = own_labels(df, t, as_of)
-    if with_pk:
+    any_labels, ok_labels = [], []
+
+    def join_primary_key(base: DataFrame) -> DataFrame:
         base = salted_join(base, dups.withColumn("_dup", F.lit(True)), pk_names, "left",
                            hot=_hot_duplicates(df, t, pk_names))
         labels.append(F.when(F.col("_dup"), F.lit(t.pk)))
-
-    any_labels, ok_labels = [], []
-    for j, fk in enumerate(t.foreign_keys):
+        return base
+
+    # Foreign keys on part of the primary key join first: the rows are then already
+    # clustered on that part, which the primary-key join can reuse instead of a shuffle
+    # (with spark.sql.requireAllClusterKeysForCoPartition=false). The one on the leading
+    # key column joins last, so its clustering is the one reused.
+    def join_order(jf):
+        cols = jf[1].columns
+        if not set(cols) <= set(t.key):
+            return (1, 0)
+        return (0, -min(t.key.index(c) for c in cols))
+
+    fks = sorted(enumerate(t.foreign_keys), key=join_order)
+    pk_done = not with_pk
+    for j, fk in fks:
+        if not pk_done and not set(fk.columns) <= set(t.key):
+            base, pk_done = join_primary_key(base), True
         keys = parents.get(fk.name)
         if keys is None:
             continue
-        names = [f"_f{j}_{i}" for i in range(len(fk.columns))]
-        base = base.select("*", *[c.alias(n) for c, n in zip(norm_columns(t, fk.columns, "_"), names)])
+        if set(fk.columns) <= set(t.key):
+            # Same columns as the primary-key join, so one clustering serves both joins.
+            names = [pk_names[t.key.index(c)] for c in fk.columns]
+        else:
+            names = [f"_f{j}_{i}" for i in range(len(fk.columns))]
+            base = base.select("*", *[c.alias(n) for c, n in zip(norm_columns(t, fk.columns, "_"), names)])
         k = keys.select(*[F.col(f"_k{i}").alias(n) for i, n in enumerate(names)],
                         F.col("ok").alias(f"_ok{j}"), F.lit(True).alias(f"_any{j}"))
         # Hot values are counted on the input's key columns, not on the joined rows.
@@ -77,6 +97,8 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
         present = _all_not_null([F.col(n) for n in names])
         any_labels.append(F.when(present & F.col(f"_any{j}").isNull(), F.lit(fk.name)))
         ok_labels.append(F.when(present & ~F.coalesce(F.col(f"_ok{j}"), F.lit(False)), F.lit(fk.name)))
+    if not pk_done:
+        base = join_primary_key(base)
 
     return base.select(*out_cols,
                        _sorted_labels(labels + any_labels).alias("violations"),

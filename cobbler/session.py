@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: a fixed clock zone, runtime re-planning (AQE)
-# so measured key sets are broadcast and skewed join partitions are split.
+# so measured key sets are broadcast and skewed join partitions are split, and
+# joins that may reuse a clustering on part of their keys (one shuffle fewer
+# when a row is checked against its primary key and a foreign key within it).
 RECOMMENDED_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -25,6 +25,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.requireAllClusterKeysForCoPartition", "false")
                .config("spark.sql.warehouse.dir", f"{scratch}/warehouse"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
