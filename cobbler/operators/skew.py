@@ -32,15 +32,30 @@ def _setting(df: DataFrame, name: str, default: int) -> int:
     return default if value is None else int(value)
 
 
-def hot_keys(df: DataFrame, on: list[str], hot_rows: int | None = None, max_hot: int | None = None) -> DataFrame | None:
+def splitting_needed(df: DataFrame, hot_rows: int | None = None) -> bool:
+    """False when no key of ``df`` can be hot: splitting is off or ``df`` has too few rows.
+
+    Counting rows is one cheap job; it spares the per-key counts on small tables.
+    """
+    hot_rows = _setting(df, "hotKeyRows", HOT_KEY_ROWS) if hot_rows is None else hot_rows
+    return hot_rows > 0 and df.count() > hot_rows
+
+
+def hot_keys(df: DataFrame, on: list[str], hot_rows: int | None = None, max_hot: int | None = None,
+             needed: bool | None = None) -> DataFrame | None:
     """Key values of ``df`` held by more than ``hot_rows`` rows, or None when there are none.
 
-    The result has at most ``max_hot`` rows, so it can be broadcast.
+    The result has at most ``max_hot`` rows, so it can be broadcast. ``needed``
+    is the answer of ``splitting_needed`` when the caller already has it.
     """
     hot_rows = _setting(df, "hotKeyRows", HOT_KEY_ROWS) if hot_rows is None else hot_rows
     max_hot = _setting(df, "maxHotKeys", MAX_HOT) if max_hot is None else max_hot
     if hot_rows <= 0:
         return None
+    if needed is None:
+        needed = df.count() > hot_rows
+    if not needed:
+        return None
     present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
     counts = df.where(present).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
     rows = counts.where(F.col("_n") > hot_rows).orderBy(F.desc("_n")).limit(max_hot).select(*on).collect()

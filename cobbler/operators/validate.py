@@ -22,7 +22,7 @@ from cobbler import model
 from cobbler.functions.text import as_of_literal
 from cobbler.operators.keys import _all_not_null, duplicate_keys, norm_columns, parent_keys
 from cobbler.operators.rules import own_labels
-from cobbler.operators.skew import HOT_KEY_ROWS, MAX_HOT, _setting, hot_keys, salted_join
+from cobbler.operators.skew import HOT_KEY_ROWS, MAX_HOT, _setting, hot_keys, salted_join, splitting_needed
 from cobbler.sources.conform import RAW_PREFIX
 from cobbler.spec import Table
 
@@ -58,10 +58,11 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
         dups = dups.unionByName(stored).distinct()
     labels = own_labels(df, t, as_of)
     any_labels, ok_labels = [], []
+    needed = splitting_needed(df)
 
     def join_primary_key(base: DataFrame) -> DataFrame:
         base = salted_join(base, dups.withColumn("_dup", F.lit(True)), pk_names, "left",
-                           hot=_hot_duplicates(df, t, pk_names))
+                           hot=_hot_duplicates(df, t, pk_names) if needed else None)
         labels.append(F.when(F.col("_dup"), F.lit(t.pk)))
         return base
 
@@ -93,7 +94,7 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
                         F.col("ok").alias(f"_ok{j}"), F.lit(True).alias(f"_any{j}"))
         # Hot values are counted on the input's key columns, not on the joined rows.
         fk_keys = df.select(*[c.alias(n) for c, n in zip(norm_columns(t, fk.columns, "_"), names)])
-        base = salted_join(base, k, names, "left", hot=hot_keys(fk_keys, names))
+        base = salted_join(base, k, names, "left", hot=hot_keys(fk_keys, names, needed=needed))
         present = _all_not_null([F.col(n) for n in names])
         any_labels.append(F.when(present & F.col(f"_any{j}").isNull(), F.lit(fk.name)))
         ok_labels.append(F.when(present & ~F.coalesce(F.col(f"_ok{j}"), F.lit(False)), F.lit(fk.name)))
