@@ -6,6 +6,12 @@ re-running a batch, or merging batches in any order or split, leaves the same
 versions and therefore the same current orders. The current order is chosen by
 one aggregate per ``order_id``: latest ``received_at``, then the greatest raw
 ``total_price`` text in byte order (NULL lowest).
+
+The store is bucketed by ``order_id``: the per-order aggregate reads it without
+a shuffle, and matching a batch against it shuffles only the batch (with
+``spark.sql.requireAllClusterKeysForCoPartition=false``). The bucket count is
+fixed when the store is created (``buckets``, by default the session's
+``spark.cobbler.orderBuckets`` or its shuffle partitions).
 """
 
 from __future__ import annotations
@@ -37,7 +43,13 @@ def _same_row(a: DataFrame, b: DataFrame) -> list:
     return [a[c].eqNullSafe(b[c]) for c in VERSION_COLUMNS]
 
 
-def merge_order_versions(spark: SparkSession, raw: DataFrame, db: str, batch_id: str | None = None) -> int:
+def _buckets(spark: SparkSession) -> int:
+    value = spark.conf.get("spark.cobbler.orderBuckets", None)
+    return int(value or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def merge_order_versions(spark: SparkSession, raw: DataFrame, db: str, batch_id: str | None = None,
+                         buckets: int | None = None) -> int:
     """Merge a raw batch of orders into the version store of ``db``.
 
     Rows without a readable ``order_id`` are set aside in ``orders_unkeyed``
@@ -61,7 +73,8 @@ def merge_order_versions(spark: SparkSession, raw: DataFrame, db: str, batch_id:
             spark.table(stage).write.insertInto(target)
         spark.sql(f"DROP TABLE {stage}")
     else:
-        keyed.write.format("parquet").saveAsTable(target)
+        (keyed.write.format("parquet").bucketBy(buckets or _buckets(spark), "order_id")
+         .saveAsTable(target))
         n = spark.table(target).count()
     uk = qualified(db, UNKEYED)
     bid = F.lit(batch_id).cast("string")
