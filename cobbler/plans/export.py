@@ -24,8 +24,14 @@ def export_orders_by_month(spark: SparkSession, orders: DataFrame, db: str,
     out = with_order_month(orders)
     target = qualified(db, name)
     if spark.catalog.tableExists(f"{db}.{name}"):
-        (out.write.option("partitionOverwriteMode", "dynamic")
-         .insertInto(target, overwrite=True))
+        # Dynamic overwrite replaces only the partitions present in ``out``.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            out.write.insertInto(target, overwrite=True)
+        finally:
+            spark.conf.set(key, previous)
     else:
         out.write.format("parquet").partitionBy("order_year", "order_month").saveAsTable(target)
     return spark.table(target)

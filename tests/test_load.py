@@ -111,3 +111,20 @@ def test_quarantine_summary_matches_the_load_report(spark, odd):
     for t, n in report.items():
         rules = [r.n_rows for r in per_rule if r.table_name == t]
         assert (sum(rules) >= n) if n else not rules
+
+
+def test_export_rewrites_only_the_months_it_writes(spark, quarantined):
+    from cobbler.plans.export import export_orders_by_month
+
+    db, _ = quarantined
+    orders = spark.table(qualified(db, "orders"))
+    first = export_orders_by_month(spark, orders, db, "orders_export_test")
+    before = {(r.order_year, r.order_month): r["count"] for r in first.groupBy("order_year", "order_month").count().collect()}
+    # Re-export one month with a single order: that month shrinks, all others stay.
+    one = orders.where("year(order_date) = 2024 AND month(order_date) = 3").limit(1)
+    after_df = export_orders_by_month(spark, one, db, "orders_export_test")
+    spark.catalog.refreshTable(f"{db}.orders_export_test")
+    after = {(r.order_year, r.order_month): r["count"] for r in after_df.groupBy("order_year", "order_month").count().collect()}
+    assert after[(2024, 3)] == 1
+    assert {k: v for k, v in after.items() if k != (2024, 3)} == {k: v for k, v in before.items() if k != (2024, 3)}
+    assert first.columns == orders.columns + ["order_year", "order_month"]
