@@ -53,8 +53,11 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
     base = df.select("*", *norm_columns(t, t.key, "_p"))
     dups = duplicate_keys(df, t).select(*[F.col(k).alias(p) for k, p in zip(t.key, pk_names)])
     if stored_keys is not None:
+        # Only stored keys that the batch uses matter; the rest never meet a batch row.
+        batch_keys = base.select(*pk_names).where(_all_not_null([F.col(p) for p in pk_names])).distinct()
         stored = (stored_keys.select(*norm_columns(t, t.key, "_p"))
-                  .where(_all_not_null([F.col(p) for p in pk_names])))
+                  .where(_all_not_null([F.col(p) for p in pk_names]))
+                  .join(batch_keys, pk_names, "left_semi"))
         dups = dups.unionByName(stored).distinct()
     labels = own_labels(df, t, as_of)
     any_labels, ok_labels = [], []

@@ -52,3 +52,14 @@ def test_create_evolve_constrain_drop(spark):
         drop_tables(spark, ["orders"], db)
     drop_tables(spark, ["orders", "order_lines"], db)
     assert not spark.catalog.tableExists(f"{db}.orders")
+
+
+def test_command_line_finds_jobs():
+    from cobbler.__main__ import find_job
+    from cobbler.jobs import rules
+
+    assert find_job("audit_model") is rules.audit_model
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    with pytest.raises(SystemExit):
+        find_job("conform")
