@@ -11,6 +11,9 @@ appended to ``order_lines``, rejected ones, with labels, to
 Each micro-batch is staged once, so the position of every row is fixed
 before it is compared, and the first acceptable row per key is found with a
 hash aggregate (map-side partial, so a hot key costs one row per task).
+Accepted lines are partitioned by the month of their order: all lines of a
+key belong to one order, so checking a micro-batch for repeats reads only the
+months its lines' orders fall in, not every line accepted so far.
 Writes carry the micro-batch id and are skipped when that id is already
 stored, so a micro-batch replayed after a restart is neither lost nor
 written twice.
@@ -41,11 +44,14 @@ def _done(spark: SparkSession, db: str, name: str, batch_id: int) -> bool:
     return not spark.table(qualified(db, name)).where(F.col("batch_id") == batch_id).isEmpty()
 
 
-def _write(spark: SparkSession, df: DataFrame, db: str, name: str) -> None:
+def _write(spark: SparkSession, df: DataFrame, db: str, name: str, partition: str | None = None) -> None:
     if spark.catalog.tableExists(f"{db}.{name}"):
         df.write.insertInto(qualified(db, name))
     else:
-        df.write.format("parquet").saveAsTable(qualified(db, name))
+        writer = df.write.format("parquet")
+        if partition:
+            writer = writer.partitionBy(partition)
+        writer.saveAsTable(qualified(db, name))
 
 
 def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[str, DataFrame],
@@ -59,6 +65,9 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
     keys = {fk.name: parent_keys(parents[fk.parent], fk) for fk in t.foreign_keys}
     conf = conform(batch, t, keep=("received_at",), with_raw=True)
     own = judge(conf, t, as_of, keys, with_pk=False).drop("load_violations")
+    order_month = (parents["orders"].select("order_id", F.trunc("order_date", "month").alias("order_month"))
+                   .where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"]))
+    own = own.join(order_month, "order_id", "left")
     pos = F.struct("received_at", F.col("quantity").isNull().alias("qnull"), "quantity",
                    F.monotonically_increasing_id().alias("rid"))
     stage = qualified(db, f"stage_lines_{batch_id}")
@@ -71,7 +80,11 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
     r = s.join(first, KEY, "left")
     if spark.catalog.tableExists(f"{db}.{ACCEPTED}"):
         spark.catalog.refreshTable(f"{db}.{ACCEPTED}")
-        taken = spark.table(qualified(db, ACCEPTED)).select(*KEY).distinct().withColumn("_stored", F.lit(True))
+        # Months of the batch's orders: one row per month, bounded by the date span.
+        months = [m.order_month for m in s.where(F.col("order_month").isNotNull())
+                  .select("order_month").distinct().collect()]
+        taken = (spark.table(qualified(db, ACCEPTED)).where(F.col("order_month").isin(months))
+                 .select(*KEY).distinct().withColumn("_stored", F.lit(True)))
         r = r.join(taken, KEY, "left")
         stored = F.col("_stored")
     pk = F.coalesce(stored, F.lit(False)) | (F.col("_first").isNotNull() & (F.col("_pos") > F.col("_first")))
@@ -79,7 +92,7 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
         F.array().cast("array<string>"))))
     verdicts = qualified(db, f"stage_verdicts_{batch_id}")
     spark.sql(f"DROP TABLE IF EXISTS {verdicts}")
-    (r.select(*OUT, labels.alias("violations"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    (r.select(*OUT, labels.alias("violations"), F.lit(batch_id).cast("bigint").alias("batch_id"), "order_month")
      .write.format("parquet").saveAsTable(verdicts))
     spark.sql(f"DROP TABLE {stage}")
     return spark.table(verdicts)
@@ -102,8 +115,8 @@ def start_order_lines_ingest(spark: SparkSession, source: str, db: str, parents:
         if _done(sp, db, ACCEPTED, epoch_id) or _done(sp, db, REJECTED, epoch_id):
             return
         judged = judge_lines(sp, batch, db, parents, epoch_id, as_of)
-        _write(sp, judged.where(F.size("violations") == 0).drop("violations"), db, ACCEPTED)
-        _write(sp, judged.where(F.size("violations") > 0), db, REJECTED)
+        _write(sp, judged.where(F.size("violations") == 0).drop("violations"), db, ACCEPTED, "order_month")
+        _write(sp, judged.where(F.size("violations") > 0).drop("order_month"), db, REJECTED)
         sp.sql(f"DROP TABLE IF EXISTS {qualified(db, f'stage_verdicts_{epoch_id}')}")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
