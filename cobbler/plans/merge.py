@@ -16,6 +16,7 @@ fixed when the store is created (``buckets``, by default the session's
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,7 @@ def merge_order_versions(spark: SparkSession, raw: DataFrame, db: str, batch_id:
         spark.catalog.refreshTable(f"{db}.{VERSIONS}")
         stored = spark.table(target)
         new = keyed.join(stored, reduce(lambda x, y: x & y, _same_row(keyed, stored)), "left_anti")
-        stage = qualified(db, f"{VERSIONS}_incoming")
-        spark.sql(f"DROP TABLE IF EXISTS {stage}")
+        stage = qualified(db, f"{VERSIONS}_incoming_{uuid.uuid4().hex[:12]}")
         new.write.format("parquet").saveAsTable(stage)
         n = spark.table(stage).count()
         if n:

@@ -21,6 +21,8 @@ written twice.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def _write(spark: SparkSession, df: DataFrame, db: str, name: str, partition: st
 
 def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[str, DataFrame],
                 batch_id: int, as_of=None) -> DataFrame:
-    """Judge one micro-batch in arrival order; returns the staged, labelled rows.
+    """Judge one micro-batch in arrival order; returns the staged, labelled rows and their table.
 
     The verdicts are written before any target is touched, so appending the
     accepted rows cannot change which rows are rejected.
@@ -70,8 +72,8 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
     own = own.join(order_month, "order_id", "left")
     pos = F.struct("received_at", F.col("quantity").isNull().alias("qnull"), "quantity",
                    F.monotonically_increasing_id().alias("rid"))
-    stage = qualified(db, f"stage_lines_{batch_id}")
-    spark.sql(f"DROP TABLE IF EXISTS {stage}")
+    attempt = uuid.uuid4().hex[:12]
+    stage = qualified(db, f"stage_lines_{batch_id}_{attempt}")
     own.withColumn("_pos", pos).write.format("parquet").saveAsTable(stage)
     s = spark.table(stage)
     first = (s.where((F.size("violations") == 0) & F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
@@ -90,12 +92,11 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
     pk = F.coalesce(stored, F.lit(False)) | (F.col("_first").isNotNull() & (F.col("_pos") > F.col("_first")))
     labels = F.array_sort(F.concat("violations", F.when(pk, F.array(F.lit(t.pk))).otherwise(
         F.array().cast("array<string>"))))
-    verdicts = qualified(db, f"stage_verdicts_{batch_id}")
-    spark.sql(f"DROP TABLE IF EXISTS {verdicts}")
+    verdicts = qualified(db, f"stage_verdicts_{batch_id}_{attempt}")
     (r.select(*OUT, labels.alias("violations"), F.lit(batch_id).cast("bigint").alias("batch_id"), "order_month")
      .write.format("parquet").saveAsTable(verdicts))
     spark.sql(f"DROP TABLE {stage}")
-    return spark.table(verdicts)
+    return spark.table(verdicts), verdicts
 
 
 def start_order_lines_ingest(spark: SparkSession, source: str, db: str, parents: dict[str, DataFrame],
@@ -114,10 +115,10 @@ def start_order_lines_ingest(spark: SparkSession, source: str, db: str, parents:
         sp = batch.sparkSession
         if _done(sp, db, ACCEPTED, epoch_id) or _done(sp, db, REJECTED, epoch_id):
             return
-        judged = judge_lines(sp, batch, db, parents, epoch_id, as_of)
+        judged, verdicts = judge_lines(sp, batch, db, parents, epoch_id, as_of)
         _write(sp, judged.where(F.size("violations") == 0).drop("violations"), db, ACCEPTED, "order_month")
         _write(sp, judged.where(F.size("violations") > 0).drop("order_month"), db, REJECTED)
-        sp.sql(f"DROP TABLE IF EXISTS {qualified(db, f'stage_verdicts_{epoch_id}')}")
+        sp.sql(f"DROP TABLE {verdicts}")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
