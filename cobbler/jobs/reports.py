@@ -49,3 +49,13 @@ def export_orders_by_month(spark: SparkSession, root: str, as_of: str = DEFAULT_
     """Publish the loaded orders partitioned by order year and month, read back."""
     db = loaded_database(spark, root, as_of)
     return export_orders(spark, spark.table(qualified(db, "orders")), db)
+
+
+def orders_without_lines(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Loaded orders that have neither standard nor custom lines."""
+    return reports.orders_without_lines(loaded_model(spark, root, as_of))
+
+
+def variant_price_coverage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per loaded product: variants, priced variants and the price range."""
+    return reports.variant_price_coverage(loaded_model(spark, root, as_of))

@@ -184,3 +184,30 @@ __all__ = [
     "norm_key",
     "top_products_by_quantity",
 ]
+
+
+def orders_without_lines(tables: dict[str, DataFrame]) -> DataFrame:
+    """Loaded orders with neither a standard nor a custom line: checkouts that were abandoned.
+
+    Two anti-joins against the distinct order ids of each kind of line; the
+    line tables are reduced to their order ids before the shuffle.
+    """
+    line_orders = tables["order_lines"].select("order_id").distinct()
+    custom_orders = tables["custom_order_lines"].select("order_id").distinct()
+    return (tables["orders"].join(line_orders, "order_id", "left_anti")
+            .join(custom_orders, "order_id", "left_anti"))
+
+
+def variant_price_coverage(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per loaded product: its variants, how many have a price, and the price range."""
+    per_product = (tables["versions"].groupBy("product_id")
+                   .agg(F.count(F.lit(1)).alias("n_variants"),
+                        F.count("price").alias("n_priced"),
+                        F.min("price").alias("min_price"),
+                        F.max("price").alias("max_price")))
+    return (tables["products"].select("product_id", "name", "category")
+            .join(per_product, "product_id", "left")
+            .select("product_id", "name", "category",
+                    F.coalesce("n_variants", F.lit(0)).cast("bigint").alias("n_variants"),
+                    F.coalesce("n_priced", F.lit(0)).cast("bigint").alias("n_priced"),
+                    "min_price", "max_price"))

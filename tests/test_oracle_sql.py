@@ -71,6 +71,8 @@ REFERENCE_SQL = {
     "export_orders_by_month": "orders_by_month.sql",
     "load_all_strict": "refused_load_counts.sql",
     "quarantine_summary": "quarantined_rules.sql",
+    "orders_without_lines": "orders_without_lines.sql",
+    "variant_price_coverage": "variant_price_coverage.sql",
     "append_order_lines_quarantine": "rejected_order_lines.sql",
     "append_orders_strict": "strict_order_append.sql",
 }
@@ -93,7 +95,8 @@ JOBS = {**{n: getattr(rules, n) for n in dir(rules) if n.startswith(("pk_", "fk_
         "append_orders_strict": store.append_orders_strict,
         **{n: getattr(reports, n) for n in ("monthly_revenue_by_currency", "customer_order_summary",
                                             "top_products_by_quantity", "design_color_popularity",
-                                            "interest_conversion", "export_orders_by_month")}}
+                                            "interest_conversion", "export_orders_by_month",
+                                            "orders_without_lines", "variant_price_coverage")}}
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
