@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobbler import model
-from cobbler.functions.text import key_text, norm_key
+from cobbler.functions.text import key_text
 from cobbler.operators.skew import salted_join
 
 
@@ -181,8 +181,9 @@ __all__ = [
     "interest_conversion",
     "key_skew",
     "monthly_revenue_by_currency",
-    "norm_key",
+    "orders_without_lines",
     "top_products_by_quantity",
+    "variant_price_coverage",
 ]
 
 
