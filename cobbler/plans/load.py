@@ -44,13 +44,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _stored(spark: SparkSession, db: str, name: str) -> DataFrame | None:
+    if not spark.catalog.tableExists(f"{db}.{name}"):
+        return None
+    spark.catalog.refreshTable(f"{db}.{name}")
+    return spark.table(qualified(db, name))
+
+
 def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None,
-                run_id: str | None = None) -> dict[str, str]:
+                run_id: str | None = None, incremental: bool = False) -> dict[str, str]:
     """Judge every model table, parents first, into staging tables of ``db``.
 
     Each staged table holds the conformed rows with ``violations`` (foreign
     keys against any parent row) and ``load_violations`` (foreign keys against
-    accepted parent rows only). Returns model table name -> staged table name.
+    accepted parent rows only). With ``incremental`` the model tables already
+    stored in ``db`` count too: a new row's key must be new to its stored
+    table, and stored rows are accepted parents. Returns model table name ->
+    staged table name.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     staged: dict[str, str] = {}
@@ -61,9 +71,16 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
         parents = {}
         for fk in t.foreign_keys:
             p = spark.table(qualified(db, staged[fk.parent]))
-            parents[fk.name] = parent_keys(p, fk, accepted=F.size("load_violations") == 0)
+            keys = parent_keys(p, fk, accepted=F.size("load_violations") == 0)
+            held = _stored(spark, db, fk.parent) if incremental else None
+            if held is not None:
+                keys = (keys.unionByName(parent_keys(held, fk))
+                        .groupBy(*[c for c in keys.columns if c != "ok"]).agg(F.bool_or("ok").alias("ok")))
+            parents[fk.name] = keys
+        stored_keys = _stored(spark, db, name) if incremental else None
         stage = f"stage_{run_id}_{name}"
-        judge(conformed, t, as_of, parents).write.format("parquet").saveAsTable(qualified(db, stage))
+        judge(conformed, t, as_of, parents, stored_keys=stored_keys).write.format("parquet").saveAsTable(
+            qualified(db, stage))
         return stage
 
     for level in model.levels():
@@ -92,7 +109,8 @@ def rule_counts(spark: SparkSession, db: str, staged: dict[str, str], column: st
 
 
 def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None,
-             on_error: str = "quarantine", raise_on_refusal: bool = False) -> LoadResult:
+             on_error: str = "quarantine", raise_on_refusal: bool = False,
+             incremental: bool = False) -> LoadResult:
     """Load all raw feeds into the 13 model tables of ``db``, parents first.
 
     A row is accepted when it breaks no rule and each of its foreign keys
@@ -101,11 +119,13 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
     rejected ones, with table name and labels, to ``quarantine``;
     ``"fail"`` writes all tables only if no row is rejected and otherwise
     writes nothing. The summary has ``table_name, accepted, rejected``.
+    ``incremental=True`` loads a later delivery into tables that already hold
+    rows: keys must be new to them and their rows serve as accepted parents.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     run_id = uuid.uuid4().hex[:12]
-    staged = stage_model(spark, raw, db, as_of, run_id)
+    staged = stage_model(spark, raw, db, as_of, run_id, incremental)
     report_name = qualified(db, f"load_report_{run_id}")
     _union([
         spark.table(qualified(db, s)).agg(

@@ -128,3 +128,22 @@ def test_export_rewrites_only_the_months_it_writes(spark, quarantined):
     assert after[(2024, 3)] == 1
     assert {k: v for k, v in after.items() if k != (2024, 3)} == {k: v for k, v in before.items() if k != (2024, 3)}
     assert first.columns == orders.columns + ["order_year", "order_month"]
+
+
+def test_a_later_delivery_loads_on_top_of_stored_rows(spark, odd):
+    raw = read_all(spark, odd)
+    cut = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
+    first_day = dict(raw, shop_orders=raw["shop_orders"].where(F.col("received_at") < cut),
+                     order_lines=raw["order_lines"].where(F.col("received_at") < cut))
+    next_day = {name: df.limit(0) for name, df in raw.items()}
+    next_day.update(shop_orders=raw["shop_orders"].where(F.col("received_at") >= cut),
+                    order_lines=raw["order_lines"].where(F.col("received_at") >= cut))
+    db = new_database(spark, "test_incremental")
+    load_all(spark, first_day, db, AS_OF, "quarantine")
+    before = spark.table(qualified(db, "orders")).count()
+    second = {r.table_name: (r.accepted, r.rejected)
+              for r in load_all(spark, next_day, db, AS_OF, "quarantine", incremental=True).summary.collect()}
+    assert sum(second["orders"]) == next_day["shop_orders"].count()
+    assert spark.table(qualified(db, "orders")).count() == before + second["orders"][0]
+    stored = {n: conform(spark.table(qualified(db, n)), model.table(n), with_raw=True) for n in model.TABLES}
+    assert audit(stored, AS_OF).where(F.col("n_violations") > 0).collect() == []
