@@ -14,9 +14,10 @@ hash aggregate (map-side partial, so a hot key costs one row per task).
 Accepted lines are partitioned by the month of their order: all lines of a
 key belong to one order, so checking a micro-batch for repeats reads only the
 months its lines' orders fall in, not every line accepted so far.
-Writes carry the micro-batch id and are skipped when that id is already
-stored, so a micro-batch replayed after a restart is neither lost nor
-written twice.
+Writes carry the micro-batch id. Each of the two writes is skipped when its
+table already holds that id, and the repeat check ignores the batch's own
+accepted rows, so a micro-batch replayed after a failure between the two
+writes gets the same verdicts and is neither lost nor written twice.
 """
 
 from __future__ import annotations
@@ -85,7 +86,9 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
         # Months of the batch's orders: one row per month, bounded by the date span.
         months = [m.order_month for m in s.where(F.col("order_month").isNotNull())
                   .select("order_month").distinct().collect()]
-        taken = (spark.table(qualified(db, ACCEPTED)).where(F.col("order_month").isin(months))
+        # Rows of this batch id are left out, so a replay judges exactly as the first attempt did.
+        taken = (spark.table(qualified(db, ACCEPTED))
+                 .where(F.col("order_month").isin(months) & (F.col("batch_id") != batch_id))
                  .select(*KEY).distinct().withColumn("_stored", F.lit(True)))
         r = r.join(taken, KEY, "left")
         stored = F.col("_stored")
@@ -113,11 +116,14 @@ def start_order_lines_ingest(spark: SparkSession, source: str, db: str, parents:
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         sp = batch.sparkSession
-        if _done(sp, db, ACCEPTED, epoch_id) or _done(sp, db, REJECTED, epoch_id):
+        accepted_done, rejected_done = _done(sp, db, ACCEPTED, epoch_id), _done(sp, db, REJECTED, epoch_id)
+        if accepted_done and rejected_done:
             return
         judged, verdicts = judge_lines(sp, batch, db, parents, epoch_id, as_of)
-        _write(sp, judged.where(F.size("violations") == 0).drop("violations"), db, ACCEPTED, "order_month")
-        _write(sp, judged.where(F.size("violations") > 0).drop("order_month"), db, REJECTED)
+        if not accepted_done:
+            _write(sp, judged.where(F.size("violations") == 0).drop("violations"), db, ACCEPTED, "order_month")
+        if not rejected_done:
+            _write(sp, judged.where(F.size("violations") > 0).drop("order_month"), db, REJECTED)
         sp.sql(f"DROP TABLE {verdicts}")
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
