@@ -166,6 +166,8 @@ def append(spark: SparkSession, batch: DataFrame, table: Table | str, db: str, a
     t = model.table(table) if isinstance(table, str) else table
     ensure_table(spark, t, db)
     target = qualified(db, t.name)
+    # Another session (a stream, another job) may have written since this one listed the files.
+    spark.catalog.refreshTable(f"{db}.{t.name}")
     parents = parents or {}
     keys = {fk.name: parent_keys(parents[fk.parent], fk) for fk in t.foreign_keys if fk.parent in parents}
     conformed = conform(batch, t, with_raw=True)
