@@ -124,6 +124,10 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
+    if not incremental:
+        held = [n for n in model.TABLES if (t := _stored(spark, db, n)) is not None and not t.isEmpty()]
+        if held:
+            raise ValueError(f"{db} already holds rows in {held}; load into empty tables or use incremental=True")
     run_id = uuid.uuid4().hex[:12]
     staged = stage_model(spark, raw, db, as_of, run_id, incremental)
     report_name = qualified(db, f"load_report_{run_id}")

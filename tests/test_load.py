@@ -140,6 +140,8 @@ def test_a_later_delivery_loads_on_top_of_stored_rows(spark, odd):
                     order_lines=raw["order_lines"].where(F.col("received_at") >= cut))
     db = new_database(spark, "test_incremental")
     load_all(spark, first_day, db, AS_OF, "quarantine")
+    with pytest.raises(ValueError):
+        load_all(spark, next_day, db, AS_OF, "quarantine")
     before = spark.table(qualified(db, "orders")).count()
     second = {r.table_name: (r.accepted, r.rejected)
               for r in load_all(spark, next_day, db, AS_OF, "quarantine", incremental=True).summary.collect()}
