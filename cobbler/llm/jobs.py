@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, simhash, substrings
+from . import bpe, mixing, secrets, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +32,28 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """How much of every document is left when passages of 35 words that occur twice are removed."""
     return substrings.drop_repeated_passages(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    found = secrets.find_secrets(table(spark, folder, "documents"))
+    counts = [F.size(F.filter("certain", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(secrets.CERTAIN)]
+    rows = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return rows.select("doc_id", *counts, F.sha2(secrets.span_list(F.col("certain")), 256).alias("base_sha256"),
+                       secrets.span_list(F.sort_array(F.concat("certain", "linked"))).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity; a fixed quarter of the ids is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = toxicity.learn(docs, table(spark, folder, "labels"), ~held_out)
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words the mix takes from every document, repeats counted."""
+    return mixing.mix(table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", F.expr("copies * size").alias("taken"))

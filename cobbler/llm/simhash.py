@@ -7,10 +7,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import connected_components
+from .keys import ROW_KEY, row_key
 from .storage import stored
 
 SEGMENTS, SEGMENT_BITS = 4, 16
@@ -56,19 +57,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     All columns are returned unchanged. Of repeated rows one stays.
     """
     firsts = near_duplicates(docs, shingle_words, max_distance).where("is_first").select(
-        _id_key().alias("id_key"), "text_key").distinct()
-    rows = docs.select(F.struct("*").alias("doc"), _id_key().alias("id_key"), _text_key().alias("text_key"))
-    same = Window.partitionBy("id_key", "text_key").orderBy("id_key")
-    return (rows.join(firsts, ["id_key", "text_key"])
-            .withColumn("nth", F.row_number().over(same)).where("nth = 1").select("doc.*"))
-
-
-def _id_key() -> Column:
-    return F.coalesce(F.col("doc_id").cast("string"), F.lit("none"))
-
-
-def _text_key() -> Column:
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+        F.coalesce(F.col("doc_id").cast("string"), F.lit("none")).alias("id_key"), "text_key").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), *row_key())
+    same = Window.partitionBy(*ROW_KEY).orderBy("id_key")
+    return (rows.join(firsts, ROW_KEY).withColumn("nth", F.row_number().over(same)).where("nth = 1").select("doc.*"))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -80,7 +72,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
                 [batch.column(0), batch.column(1), pa.array(np.array(bits, np.uint64).view(np.int64))],
                 ["doc_id", "text_key", "bits"])
 
-    wanted = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), "text")
+    wanted = docs.select(F.col("doc_id").cast("long"), row_key()[1], "text")
     return wanted.mapInArrow(read, "doc_id long, text_key long, bits long")
 
 
