@@ -12,13 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from .storage import stored
 
 BLOCK_WORDS = 1_500_000  # a block ends with the document that reaches this many words
-SCHEMA = "block long, words array<binary>, doc_ids array<long>, lengths array<long>, numbers binary"
+LEVEL = 6  # of zstd
+SCHEMA = "block long, words binary, doc_ids array<long>, lengths array<long>, numbers binary"
 COLUMNS = ["block", "words", "doc_ids", "lengths", "numbers"]
 
 
@@ -35,12 +37,15 @@ class Block:
         return np.cumsum(self.lengths)
 
 
-def packed(docs: DataFrame) -> DataFrame:
+def packed(docs: DataFrame, block_words: int | None = None) -> DataFrame:
     """Write the whole texts of ``docs`` (``doc_id``, ``text``) as blocks to a stored table.
 
     Words are what ASCII white space separates; a null text has none. Every input row is in
-    exactly one block, repeated rows and null ids included.
+    exactly one block, repeated rows and null ids included. Larger blocks repeat fewer words between
+    their lists and take more memory.
     """
+    full = block_words or BLOCK_WORDS
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, made = TaskContext.get().partitionId() << 32, 0
         number, ids, texts, size = _numbering(), [], [], 0
@@ -50,7 +55,7 @@ def packed(docs: DataFrame) -> DataFrame:
                 ids.append(doc_id)
                 texts.append(np.fromiter(map(number.__getitem__, words), np.uint32, len(words)))
                 size += len(words)
-                if size >= BLOCK_WORDS:
+                if size >= full:
                     yield _row(first + made, number, ids, texts)
                     made += 1
                     number, ids, texts, size = _numbering(), [], [], 0
@@ -67,19 +72,30 @@ def _numbering() -> defaultdict:
 
 
 def _row(block: int, number: dict, ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
-    # Bytes of equal weight side by side: the high ones are nearly all zero and shrink to nothing.
-    planes = np.ascontiguousarray(np.concatenate(texts).view(np.uint8).reshape(-1, 4).T)
     return pa.RecordBatch.from_arrays([
-        pa.array([block]), pa.array([list(number)], pa.list_(pa.binary())), pa.array([ids], pa.list_(pa.int64())),
+        pa.array([block]), pa.array([zstandard.compress(b"\n".join(number), LEVEL)], pa.binary()), pa.array([ids], pa.list_(pa.int64())),
         pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-        pa.array([pa.compress(planes.tobytes(), "zstd", asbytes=True)], pa.binary())], COLUMNS)
+        pa.array([squeezed_numbers(np.concatenate(texts))], pa.binary())], COLUMNS)
+
+
+def squeezed_numbers(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers, bytes of equal weight side by side: the high ones nearly vanish."""
+    planes = np.ascontiguousarray(numbers.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4).T)
+    return zstandard.compress(planes.tobytes(), LEVEL)
+
+
+def unpack_words(squeezed: bytes) -> list[bytes]:
+    text = zstandard.decompress(squeezed)
+    return text.split(b"\n") if text else []
+
+
+def unpack_numbers(squeezed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(squeezed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
 
 
 def unpack(rows: pa.Table | pa.RecordBatch, at: int = 0) -> Block:
     """The block in row ``at`` of a table or batch that has the columns of a packed table."""
     words, ids, lengths, numbers = (rows.column(c)[at] for c in COLUMNS[1:])
     sizes = lengths.values.to_numpy(zero_copy_only=False)
-    n = int(sizes.sum())
-    planes = pa.decompress(numbers.as_py(), 4 * n, "zstd", asbytes=True) if n else b""
-    codes = np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, n).T).view(np.uint32).reshape(n)
-    return Block(words.values.to_pylist(), ids.values.to_pylist(), sizes, codes)
+    return Block(unpack_words(words.as_py()), ids.values.to_pylist(), sizes, unpack_numbers(numbers.as_py()))

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from cobbler.llm import blocks
+from cobbler.llm import bpe
 from cobbler.llm.bpe import encode_and_decode
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -27,7 +27,7 @@ def check(rows, out):
 
 
 def test_equals_the_tokenizer(spark, monkeypatch):
-    monkeypatch.setattr(blocks, "BLOCK_WORDS", 50)
+    monkeypatch.setattr(bpe, "BLOCK_WORDS", 50)
     rows = [(i, t, b"w", 7) for i, t in enumerate(ODD)] + [(None, "no id", b"", 1), (5, ODD[5], b"w", 7)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, word binary, block int").coalesce(3)
     check(rows, encode_and_decode(docs, FILE))
