@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, mixing, secrets, simhash, substrings, toxicity
+from . import bpe, chat, hamming, licences, mixing, neighbours, secrets, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,3 +60,39 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from every document, repeats counted."""
     return mixing.mix(table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", F.expr("copies * size").alias("taken"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one by inner product, approximately."""
+    return neighbours.nearest_vectors(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def nearest_binary_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 embeddings whose sign codes are nearest to every hundredth one's, exactly."""
+    return hamming.nearest_codes(hamming.sign_codes(table(spark, folder, "embeddings")), F.col("vec_id") % 100 == 0, 10)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What the formatted text of every conversation says when it is read back."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = []
+            for conv in batch.to_pylist():
+                text = conv["formatted"]
+                said = chat.read_turns(text)
+                learned = "".join(chat.unescape(text[s["start"]:s["end"]]) for s in conv["loss"])
+                digests = [hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{r}\n{t}\n" for r, t in said), learned)]
+                rows.append((conv["conv_id"], len(said), digests[0], len(learned), digests[1], len(text)))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
+
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
+    return chat.format_conversations(turns).select("conv_id", "formatted", "loss").mapInArrow(
+        read, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence every document is as a whole, if any, and the licence notices on its lines."""
+    found = licences.find_licences(table(spark, folder, "documents"), licences.known_texts(spark))
+    return found.select(F.explode(F.sequence(F.lit(1), "n_rows")).alias("copy"), "*").select("doc_id", "licence", "notices")
