@@ -15,8 +15,8 @@ from .storage import stored
 
 SIZES = (4, 5)  # bytes in an n-gram
 BUCKETS = 1 << 18
-LEARN_ROWS = 16_000  # labelled documents to learn from, at most
-LEARN_BUCKETS = 20_000  # n-gram buckets that get a weight: those whose ratio tells most
+LEARN_ROWS = 10_000  # labelled documents to learn from, at most
+LEARN_BUCKETS = 4_000  # n-gram buckets that get a weight: those whose ratio tells most
 
 
 @dataclass
@@ -51,35 +51,42 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
     toxic, bucket, n = (found.toArrow()[c].to_numpy() for c in ("toxic", "bucket", "n"))
     counts[toxic, bucket] = n
     rates = (counts + 1) / (np.array([[totals[0]], [totals[1]]]) + 2)
-    ratio = np.log(rates[1] / rates[0]) - np.log((1 - rates[1]) / (1 - rates[0]))
+    ratio = np.log(rates[1] / rates[0])  # near zero for what both classes share
     told = np.abs(ratio) * np.sqrt(counts.sum(axis=0))
     telling = np.zeros(BUCKETS, bool)
     telling[np.argsort(-told, kind="stable")[:LEARN_BUCKETS]] = True
     telling &= counts.sum(axis=0) > 0
 
-    rows = texts.mapInArrow(_telling(telling), "toxic int, buckets array<int>").toArrow()
-    known = sorted(((t, b.values.to_numpy().tobytes()) for t, b in zip(rows["toxic"].to_pylist(), rows["buckets"].combine_chunks())))
+    rows = texts.mapInArrow(_telling(telling), "toxic int, buckets binary").toArrow()
+    known = sorted(zip(rows["toxic"].to_pylist(), rows["buckets"].to_pylist()))
     # Sorted, so that sums and with them the scores are the same in every run.
     return _fit([np.frombuffer(b, np.int32) for _, b in known], np.array([t for t, _ in known]), ratio)
 
 
-def _fit(buckets: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int = 300, decay: float = 1e-4) -> Model:
-    """Logistic regression on present buckets scaled by their ratios, by accelerated gradient steps."""
-    of = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
-    flat = np.concatenate(buckets).astype(np.int64) if len(of) else np.zeros(0, np.int64)
-    scale = ratio[flat]
-    longest = np.bincount(of, scale ** 2, len(buckets)).mean() + 1
-    weights, offset = np.zeros(BUCKETS), 0.0
-    squares, square = np.full(BUCKETS, 1e-8), 1e-8
-    for _ in range(steps):
-        margin = np.bincount(of, scale * weights[flat], len(buckets)) + offset
-        error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
-        slope = np.bincount(flat, scale * error[of], BUCKETS) / len(buckets) + decay * weights
-        squares += slope ** 2
-        square += error.mean() ** 2
-        weights -= 0.5 / np.sqrt(longest) * slope / np.sqrt(squares)
-        offset -= 0.5 * error.mean() / np.sqrt(square)
-    return Model((weights * ratio).astype(np.float32), float(offset))
+def _fit(buckets: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int = 200, decay: float = 1e-4) -> Model:
+    """Logistic regression on present buckets scaled by their ratios.
+
+    Accelerated gradient descent with the step that the largest curvature allows, so it can't diverge.
+    The offset is the weight of a bucket that every text has.
+    """
+    n = len(buckets)
+    of = np.r_[np.repeat(np.arange(n, dtype=np.int32), [len(b) for b in buckets]), np.arange(n, dtype=np.int32)]
+    flat = np.concatenate([*buckets, np.full(n, BUCKETS, np.int32)])
+    scale = np.r_[ratio, 1.0][flat]
+    margins = lambda w: np.bincount(of, scale * w[flat], n)
+    slopes = lambda error: np.bincount(flat, scale * error[of], BUCKETS + 1) / n
+
+    direction = np.ones(BUCKETS + 1)
+    for _ in range(20):
+        direction = slopes(margins(direction / np.linalg.norm(direction)))
+    step = 1 / (0.3 * np.linalg.norm(direction) + decay)
+
+    weights = ahead = np.zeros(BUCKETS + 1)
+    for i in range(steps):
+        error = 1 / (1 + np.exp(-np.clip(margins(ahead), -30, 30))) - toxic
+        before, weights = weights, ahead - step * (slopes(error) + decay * ahead)
+        ahead = weights + i / (i + 3) * (weights - before)
+    return Model((weights[:-1] * ratio).astype(np.float32), float(weights[-1]))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -132,8 +139,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _telling(telling: np.ndarray):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.sort(b[telling[b]]).astype(np.int32) for b in _buckets(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.list_(pa.int32()))], ["toxic", "buckets"])
+            rows = [np.sort(b[telling[b]]).astype(np.int32).tobytes() for b in _buckets(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], ["toxic", "buckets"])
 
     return keep
 
