@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from .storage import stored
 
 BLOCK_WORDS = 1_500_000  # a block ends with the document that reaches this many words
-LEVEL = 6  # of zstd
+LEVEL = 9  # of zstd
 SCHEMA = "block long, words binary, doc_ids array<long>, lengths array<long>, numbers binary"
 COLUMNS = ["block", "words", "doc_ids", "lengths", "numbers"]
 
@@ -72,10 +72,14 @@ def _numbering() -> defaultdict:
 
 
 def _row(block: int, number: dict, ids: list, texts: list[np.ndarray]) -> pa.RecordBatch:
+    numbers, words = np.concatenate(texts), list(number)
+    order = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")  # frequent words get small numbers
+    rank = np.empty(len(words), np.uint32)
+    rank[order] = np.arange(len(words), dtype=np.uint32)
     return pa.RecordBatch.from_arrays([
-        pa.array([block]), pa.array([zstandard.compress(b"\n".join(number), LEVEL)], pa.binary()), pa.array([ids], pa.list_(pa.int64())),
+        pa.array([block]), pa.array([zstandard.compress(b"\n".join([words[i] for i in order.tolist()]), LEVEL)], pa.binary()), pa.array([ids], pa.list_(pa.int64())),
         pa.array([[len(t) for t in texts]], pa.list_(pa.int64())),
-        pa.array([squeezed_numbers(np.concatenate(texts))], pa.binary())], COLUMNS)
+        pa.array([squeezed_numbers(rank[numbers])], pa.binary())], COLUMNS)
 
 
 def squeezed_numbers(numbers: np.ndarray) -> bytes:
