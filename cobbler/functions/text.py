@@ -14,10 +14,10 @@ from pyspark.sql.types import DataType, DateType, DecimalType, StringType, Times
 
 # A number as text: optional spaces, sign, digits with an optional fraction
 # (or a bare fraction), optional exponent, optional spaces.
-NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # A date as text: year-month-day with four, two and two digits, spaces around.
-DATE_TEXT = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *$"
+DATE_TEXT = r"^ *[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
 
 
 def norm_key(c: Column, type_: str) -> Column:

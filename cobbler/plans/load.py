@@ -130,15 +130,14 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
             raise ValueError(f"{db} already holds rows in {held}; load into empty tables or use incremental=True")
     run_id = uuid.uuid4().hex[:12]
     staged = stage_model(spark, raw, db, as_of, run_id, incremental)
-    report_name = qualified(db, f"load_report_{run_id}")
-    _union([
+    summary = _union([
         spark.table(qualified(db, s)).agg(
             F.count_if(F.size("load_violations") == 0).alias("accepted"),
             F.count_if(F.size("load_violations") > 0).alias("rejected"))
         .select(F.lit(n).alias("table_name"), "accepted", "rejected")
         for n, s in staged.items()
-    ]).write.format("parquet").saveAsTable(report_name)
-    report = spark.table(report_name)
+    ])
+    report = spark.createDataFrame(summary.collect(), summary.schema)  # one row per model table
     n_rejected = report.agg(F.sum("rejected")).first()[0] or 0
     failures: list[tuple[str, str, int]] = []
     refused = on_error == "fail" and n_rejected > 0

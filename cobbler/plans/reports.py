@@ -162,8 +162,9 @@ def key_skew(conformed: dict[str, DataFrame]) -> DataFrame:
         df = conformed[fk.child]
         parts_text = [key_text(F.col(c), t.col(c).type) for c in fk.columns]
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.columns])
-        counts = (df.where(present).select(F.concat_ws("|", *parts_text).alias("top_key"))
-                  .groupBy("top_key").agg(F.count(F.lit(1)).alias("n")))
+        counts = (df.where(present).groupBy(*[p.alias(f"k{i}") for i, p in enumerate(parts_text)])
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .select(F.concat_ws("|", *[f"k{i}" for i in range(len(parts_text))]).alias("top_key"), "n"))
         parts.append(counts.agg(
             F.min_by("top_key", F.struct((-F.col("n")).alias("o"), F.col("top_key").alias("k"))).alias("top_key"),
             F.max("n").alias("n_rows"), F.sum("n").alias("total"))

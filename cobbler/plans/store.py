@@ -178,7 +178,7 @@ def append(spark: SparkSession, batch: DataFrame, table: Table | str, db: str, a
                         F.count_if(F.size("violations") > 0).alias("bad")).first()
     rows_in, rows_bad = counts["n"], counts["bad"]
     rejects_table = qualified(db, f"{t.name}_rejects")
-    if rows_bad:
+    if rows_bad and on_error == "quarantine":
         staged.where(F.size("violations") > 0).write.format("parquet").mode("append").saveAsTable(rejects_table)
     written = 0
     if on_error == "quarantine" or rows_bad == 0:
@@ -187,7 +187,9 @@ def append(spark: SparkSession, batch: DataFrame, table: Table | str, db: str, a
     else:
         log.warning("append to %s refused: %d of %d rows break rules", t.name, rows_bad, rows_in)
     batch_id = staged.select("batch_id").first()["batch_id"] if rows_in else None
-    if rows_bad:
+    if rows_bad and on_error == "fail":
+        rejects = judged.where(F.size("violations") > 0)  # nothing was written, so this still holds
+    elif rows_bad:
         rejects = spark.table(rejects_table).where(F.col("batch_id") == batch_id).drop("batch_id")
     else:
         rejects = spark.createDataFrame([], judged.schema)

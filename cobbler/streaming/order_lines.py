@@ -14,8 +14,8 @@ hash aggregate (map-side partial, so a hot key costs one row per task).
 Accepted lines are partitioned by the month of their order: all lines of a
 key belong to one order, so checking a micro-batch for repeats reads only the
 months its lines' orders fall in, not every line accepted so far.
-Writes carry the micro-batch id. Each of the two writes is skipped when its
-table already holds that id, and the repeat check ignores the batch's own
+Writes carry a mark of the stream and its micro-batch. Each of the two writes is skipped when its
+table already holds that mark, and the repeat check ignores the batch's own
 accepted rows, so a micro-batch replayed after a failure between the two
 writes gets the same verdicts and is neither lost nor written twice.
 """
@@ -33,6 +33,7 @@ from cobbler.operators.validate import judge
 from cobbler.plans.store import qualified
 from cobbler.sources.conform import conform
 from cobbler.sources.raw import raw_schema
+from cobbler.streaming.marks import batch_mark
 
 ACCEPTED = "order_lines"
 REJECTED = "order_lines_quarantine"
@@ -116,10 +117,11 @@ def start_order_lines_ingest(spark: SparkSession, source: str, db: str, parents:
 
     def process(batch: DataFrame, epoch_id: int) -> None:
         sp = batch.sparkSession
-        accepted_done, rejected_done = _done(sp, db, ACCEPTED, epoch_id), _done(sp, db, REJECTED, epoch_id)
+        mark = batch_mark(sp, epoch_id)
+        accepted_done, rejected_done = _done(sp, db, ACCEPTED, mark), _done(sp, db, REJECTED, mark)
         if accepted_done and rejected_done:
             return
-        judged, verdicts = judge_lines(sp, batch, db, parents, epoch_id, as_of)
+        judged, verdicts = judge_lines(sp, batch, db, parents, mark, as_of)
         if not accepted_done:
             _write(sp, judged.where(F.size("violations") == 0).drop("violations"), db, ACCEPTED, "order_month")
         if not rejected_done:

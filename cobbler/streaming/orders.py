@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cobbler.plans.merge import merge_order_versions, stored_current_orders
 from cobbler.sources.raw import raw_schema
+from cobbler.streaming.marks import batch_mark
 
 
 def start_orders_ingest(spark: SparkSession, source: str, db: str, checkpoint: str,
@@ -25,7 +26,7 @@ def start_orders_ingest(spark: SparkSession, source: str, db: str, checkpoint: s
     stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        merge_order_versions(batch.sparkSession, batch, db, batch_id=str(epoch_id))
+        merge_order_versions(batch.sparkSession, batch, db, batch_id=str(batch_mark(batch.sparkSession, epoch_id)))
 
     writer = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
