@@ -30,12 +30,10 @@ def known_texts(spark) -> DataFrame:
 def canonical(text: Column) -> Column:
     """``text`` without case, punctuation, copyright lines, line breaks and variant spellings."""
     plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
-    variants = "|".join(sorted(SPELLINGS, key=len, reverse=True))
-    padded = F.concat(F.lit(" "), plain, F.lit(" "))
-    spelled = padded
+    spelled = F.concat(F.lit(" "), plain, F.lit(" "))
     for variant, usual in sorted(SPELLINGS.items(), key=lambda x: -len(x[0])):
         spelled = F.replace(spelled, F.lit(f" {variant} "), F.lit(f" {usual} "))
-    return F.trim(F.when(padded.rlike(f" (?:{variants}) "), spelled).otherwise(padded))
+    return F.trim(spelled)
 
 
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -48,7 +46,7 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     if known.count() > MOST_KNOWN:
         raise ValueError(f"more than {MOST_KNOWN} known texts")
-    digests = (known.select("licence", _digest(F.col("text")).alias("digest")).where("digest is not null")
+    digests = (known.select("licence", _digest(F.col("text")).alias("digest")).where(canonical(F.col("text")) != "")
                .groupBy("digest").agg(F.min("licence").alias("licence")))
     rows = docs.select("doc_id", *row_key(), "text")
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part")))
@@ -62,5 +60,5 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _digest(text: Column) -> Column:
-    plain = canonical(text)
-    return F.when(plain != "", F.sha2(plain, 256))
+    """Never null and used once, so that Spark doesn't repeat the work to test it."""
+    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
