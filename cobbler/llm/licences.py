@@ -27,9 +27,14 @@ def known_texts(spark) -> DataFrame:
     return spark.createDataFrame([(f.stem, f.read_text(encoding="utf-8")) for f in files], "licence string, text string")
 
 
-def canonical(text: Column) -> Column:
-    """``text`` without case, punctuation, copyright lines, line breaks and variant spellings."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
+def plain_lines(text: Column) -> Column:
+    """The lines of ``text`` without case, punctuation and copyright lines; nothing is kept of empty ones."""
+    plain = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}\n]+", " ")
+    return F.filter(F.transform(F.split(plain, "\n"), lambda x: F.trim(x)), lambda x: x != "")
+
+
+def usual_spelling(plain: Column) -> Column:
+    """Plain words with each variant of ``SPELLINGS`` replaced by the usual form."""
     spelled = F.concat(F.lit(" "), plain, F.lit(" "))
     for variant, usual in sorted(SPELLINGS.items(), key=lambda x: -len(x[0])):
         spelled = F.replace(spelled, F.lit(f" {variant} "), F.lit(f" {usual} "))
@@ -46,12 +51,14 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     if known.count() > MOST_KNOWN:
         raise ValueError(f"more than {MOST_KNOWN} known texts")
-    digests = (known.select("licence", _digest(F.col("text")).alias("digest")).where(canonical(F.col("text")) != "")
-               .groupBy("digest").agg(F.min("licence").alias("licence")))
+    digests = (known.select("licence", F.array_join(plain_lines(F.col("text")), " ").alias("part")).where("part != ''")
+               .groupBy(_digest(F.col("part")).alias("digest")).agg(F.min("licence").alias("licence")))
     rows = docs.select("doc_id", *row_key(), "text")
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part")))
-    lines = F.transform(F.filter(F.split("text", "\n"), lambda x: F.length(x) > 0), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
-    parts = rows.where("text is not null").select(*ROW_KEY, F.inline(F.concat(whole, lines)))
+    # Texts are made plain once; their lines serve both as parts of their own and, joined, as the whole.
+    plain = rows.where("text is not null").select(*ROW_KEY, plain_lines(F.col("text")).alias("lines"))
+    whole = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("part")))
+    lines = F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
+    parts = plain.select(*ROW_KEY, F.inline(F.concat(whole, lines)))
     found = (parts.select(*ROW_KEY, "whole", _digest(F.col("part")).alias("digest")).join(F.broadcast(digests), "digest")
              .groupBy(*ROW_KEY).agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"),
                                     F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices")))
@@ -59,6 +66,6 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
             .select("doc_id", "n_rows", "licence", F.coalesce("notices", F.array().cast("array<string>")).alias("notices")))
 
 
-def _digest(text: Column) -> Column:
+def _digest(plain: Column) -> Column:
     """Never null and used once, so that Spark doesn't repeat the work to test it."""
-    return F.coalesce(F.sha2(canonical(text), 256), F.lit(""))
+    return F.coalesce(F.sha2(usual_spelling(plain), 256), F.lit(""))
