@@ -6,14 +6,17 @@ tables start empty and runs never see each other's rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.model import DEFAULT_AS_OF
 from cobbler.plans.load import cascade_counts, load_all
-from cobbler.plans.store import new_database, qualified
+from cobbler.plans.store import drop_tables, new_database, qualified
 from cobbler.sources import read_all
+from cobbler.sources.raw import read_delivery
 
 _LOADED: dict[tuple[str, str, str], str] = {}
 
@@ -33,6 +36,30 @@ def cascade_rejects(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF)
     return cascade_counts(spark, read_all(spark, root), new_database(spark, "cascade"), as_of)
 
 
+def load_next_day(spark: SparkSession, root: str, as_of: str = "2024-07-02 00:00:00") -> DataFrame:
+    """Load the next delivery of every feed on top of a loaded model.
+
+    New rows must not reuse a stored key and may reference stored rows. Per table: the delivered
+    rows accepted and rejected, and the rows stored afterwards.
+    """
+    db = new_database(spark, "daily")
+    load_all(spark, read_all(spark, root), db, DEFAULT_AS_OF, "quarantine")
+    summary = load_all(spark, read_delivery(spark, root), db, as_of, "quarantine", incremental=True).summary
+    stored = []
+    for name in model.TABLES:
+        spark.catalog.refreshTable(f"{db}.{name}")
+        stored.append(spark.table(qualified(db, name)).agg(F.count(F.lit(1)).alias("n_stored"))
+                      .select(F.lit(name).alias("table_name"), "n_stored"))
+    return summary.join(reduce(DataFrame.unionByName, stored), "table_name")
+
+
+def drop_model_tables(spark: SparkSession, root: str, names: tuple[str, ...] = model.DROP_ORDER) -> DataFrame:
+    """Load the model, then drop ``names`` children first; one row per dropped table."""
+    db = new_database(spark, "dropped")
+    load_all(spark, read_all(spark, root), db, DEFAULT_AS_OF, "quarantine")
+    return drop_tables(spark, names, db)
+
+
 def loaded_database(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> str:
     """The database holding a quarantine load of ``root`` at ``as_of``.
 

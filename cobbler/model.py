@@ -93,6 +93,14 @@ LATER_CONSTRAINTS = (
 # Columns added to existing tables after creation (nullable, NULL in old rows).
 ADDED_COLUMNS = {"orders": "use_coupon", "customers": "coupon"}
 
+# Names that exports of the shop's first database give to these columns.
+EARLIER_NAMES = {"owner_id": "CustomerID", "coupon": "Cupon", "use_coupon": "useCupon",
+                 "personalization": "PersonalizationContent"}
+
+# The schema drops its tables in this order; each comes after all that reference it.
+DROP_ORDER = ("custom_order_lines", "custom_designs", "interests", "versions", "sizes", "order_lines", "orders",
+              "credit_cards", "customers", "countries", "currencies", "products", "categories")
+
 
 def _s(name: str, width: int = 20, nullable: bool = False) -> Col:
     return Col(name, "string", nullable, width)

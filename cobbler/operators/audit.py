@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cobbler import model
 from cobbler.operators.keys import duplicate_keys
 from cobbler.operators.rules import length_counts, null_counts, type_counts
-from cobbler.operators.validate import validate
+from cobbler.operators.validate import all_parent_keys, match
 from cobbler.spec import Table
 
 
@@ -43,10 +43,10 @@ def audit(conformed: dict[str, DataFrame], as_of=None) -> DataFrame:
     """
     def table_part(name: str) -> DataFrame:
         t = model.table(name)
-        judged = validate(conformed[name], t, conformed, as_of)
+        found = match(conformed[name], t, as_of, all_parent_keys(conformed, t), with_pk=False)
+        broken = found.own | found.any_parent
         rules = [r for r in rules_of(t) if r[1] != "pk"]
-        row = judged.agg(*[F.count_if(F.array_contains("violations", r)).alias(f"n{i}")
-                           for i, (r, _) in enumerate(rules)])
+        row = found.rows.agg(*[F.count_if(broken[r]).alias(f"n{i}") for i, (r, _) in enumerate(rules)])
         structs = [F.struct(F.lit(name).alias("table_name"), F.lit(r).alias("rule"),
                             F.lit(k).alias("kind"), F.col(f"n{i}").alias("n_violations"))
                    for i, (r, k) in enumerate(rules)]

@@ -98,17 +98,17 @@ def type_counts(df: DataFrame, table: Table) -> DataFrame:
     return _unpivot(row, table, [c.name for c in cols], ["n_rows"])
 
 
-def own_labels(df: DataFrame, table: Table, as_of) -> list[Column]:
-    """Label expressions for the rules a row can break on its own."""
+def own_rules(df: DataFrame, table: Table, as_of) -> dict[str, Column]:
+    """Per rule that a row can break on its own: the condition under which it does."""
     as_of = _as_of(as_of)
-    labels = []
+    broken = {}
     for c in table.columns:
         if not c.nullable:
-            labels.append(F.when(raw_value(df, c).isNull(), F.lit(f"null:{c.name}")))
+            broken[f"null:{c.name}"] = raw_value(df, c).isNull()
         if c.width is not None:
-            labels.append(F.when(byte_width(F.col(c.name)) > c.width, F.lit(f"length:{c.name}")))
+            broken[f"length:{c.name}"] = byte_width(F.col(c.name)) > c.width
         if c.reads is not None:
-            labels.append(F.when(is_unreadable(df, c), F.lit(f"type:{c.name}")))
+            broken[f"type:{c.name}"] = is_unreadable(df, c)
     for rule in table.checks:
-        labels.append(F.when(~rule.test(as_of), F.lit(rule.name)))
-    return labels
+        broken[rule.name] = ~rule.test(as_of)
+    return broken

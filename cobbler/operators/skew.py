@@ -3,94 +3,74 @@
 A foreign key such as the best-selling product or a wholesale account can hold
 a large share of a child table's rows. In a shuffled join every row of one key
 value goes to one task, so such a key makes one task as large as a big part
-of the table. ``salted_join`` finds the hot values first (a hash aggregate
-with a map-side partial step: one row per key and task reaches the shuffle),
-then spreads the rows of those values over ``salts`` join keys and replicates
-only the matching rows of the other side, which must have one row per key.
-
-Finding the hot values is cheap and bounded: at most ``max_hot`` values with
-more than ``hot_rows`` rows are brought to the driver. Values beyond that
-bound still join correctly, only without the split. The settings come from
-the session (``spark.cobbler.hotKeyRows``, ``spark.cobbler.hotKeySalts``,
-``spark.cobbler.maxHotKeys``); ``hotKeyRows`` of 0 turns splitting off.
+of the table. A key value is hot when it holds more than one task's even share
+of the rows, so there are never more hot values than shuffle partitions.
+``hot_keys`` finds them for any number of keys with one small sketch per task
+and no shuffle of rows; ``salted_join`` spreads the rows of each over as many
+join keys as it fills shares, and repeats only the matching row of the other
+side. Rows go to a part by their position in the input, so equal rows spread too.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 1_000_000
-SALTS = 32
-MAX_HOT = 1000
+POSITION = "_position"
+PART = "_part"
+# Values the sketch tracks per shuffle partition; its count errors stay well below one task's share.
+TRACKED = 16
+MOST_TRACKED = 1_000_000
 
 
-def _setting(df: DataFrame, name: str, default: int) -> int:
-    value = df.sparkSession.conf.get(f"spark.cobbler.{name}", None)
-    return default if value is None else int(value)
+def hot_keys(df: DataFrame, keys: dict[str, list[Column]]) -> dict[str, dict[int, int]]:
+    """Per named key: hash of each hot value -> number of parts its rows should be split into."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = list(keys)
+    hashes = df.select(*[F.xxhash64(*keys[n]).alias(f"k{i}") for i, n in enumerate(names)])
+    top = [F.expr(f"approx_top_k(k{i}, {tasks}, {min(TRACKED * tasks, MOST_TRACKED)})").alias(f"k{i}")
+           for i in range(len(names))]
+    found = hashes.agg(F.count(F.lit(1)).alias("n"), *top).first()
+    share = found["n"] / tasks
+    return {name: {x["item"]: math.ceil(x["count"] / share) for x in found[f"k{i}"] or []
+                   if x["count"] > max(share, 1)}
+            for i, name in enumerate(names)}
 
 
-def splitting_needed(df: DataFrame, hot_rows: int | None = None) -> bool:
-    """False when no key of ``df`` can be hot: splitting is off or ``df`` has too few rows.
+def with_position(df: DataFrame) -> DataFrame:
+    """Number the rows where they are read; do this before any shuffle, so that a repeated task numbers them alike."""
+    return df.withColumn(POSITION, F.monotonically_increasing_id())
 
-    Counting rows is one cheap job; it spares the per-key counts on small tables.
-    """
-    hot_rows = _setting(df, "hotKeyRows", HOT_KEY_ROWS) if hot_rows is None else hot_rows
-    return hot_rows > 0 and df.count() > hot_rows
 
+def with_part(big: DataFrame, on: list[str], hot: dict[int, int]) -> DataFrame:
+    """Add the part of its key value that each row belongs to: always 0 unless the value is hot."""
+    numbered = big if POSITION in big.columns else with_position(big)
+    part = F.pmod(F.xxhash64(POSITION), _parts([F.col(c) for c in on], hot)).cast("int")
+    return numbered.withColumn(PART, part).select(*big.columns, PART)
 
-def hot_keys(df: DataFrame, on: list[str], hot_rows: int | None = None, max_hot: int | None = None,
-             needed: bool | None = None) -> DataFrame | None:
-    """Key values of ``df`` held by more than ``hot_rows`` rows, or None when there are none.
 
-    The result has at most ``max_hot`` rows, so it can be broadcast. ``needed``
-    is the answer of ``splitting_needed`` when the caller already has it.
-    """
-    hot_rows = _setting(df, "hotKeyRows", HOT_KEY_ROWS) if hot_rows is None else hot_rows
-    max_hot = _setting(df, "maxHotKeys", MAX_HOT) if max_hot is None else max_hot
-    if hot_rows <= 0:
-        return None
-    if needed is None:
-        needed = df.count() > hot_rows
-    if not needed:
-        return None
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in on])
-    counts = df.where(present).groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.where(F.col("_n") > hot_rows).orderBy(F.desc("_n")).limit(max_hot).select(*on).collect()
-    if not rows:
-        return None
-    schema = df.select(*on).schema
-    return df.sparkSession.createDataFrame(rows, schema)
-
-
-DETECT = object()
+def _parts(key: list[Column], hot: dict[int, int]) -> Column:
+    value = F.xxhash64(*key)
+    sizes = F.create_map(*[F.lit(x).cast("bigint") for item in hot.items() for x in item])
+    return F.when(value.isin(*hot), sizes[value]).otherwise(F.lit(1).cast("bigint"))
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-                hot=DETECT, salts: int | None = None) -> DataFrame:
+                hot: dict[int, int] | None = None) -> DataFrame:
     """``big.join(small, on, how)`` with the hot key values of ``big`` spread over several tasks.
 
     ``small`` must hold one row per key value. ``how`` is one of ``inner``,
-    ``left``, ``left_semi`` and ``left_anti``. ``hot`` is the list of hot
-    values from ``hot_keys`` (None: there are none); by default it is found
-    from ``big``. Without hot values (or with splitting off) this is the plain
-    join.
+    ``left``, ``left_semi`` and ``left_anti``. ``hot`` is one entry of what
+    ``hot_keys`` returns, found from ``big`` by default; without hot values
+    this is the plain join.
     """
-    if hot is DETECT:
-        hot = hot_keys(big, on)
     if hot is None:
+        hot = hot_keys(big, {"on": [F.col(c) for c in on]})["on"]
+    if not hot:
         return big.join(small, on, how)
-    salts = _setting(big, "hotKeySalts", SALTS) if salts is None else salts
-    # Bounded by max_hot rows: the hot-value list is always small enough to broadcast.
-    marks = F.broadcast(hot.withColumn("_hot", F.lit(True)))
-    spread = F.pmod(F.xxhash64(*big.columns), F.lit(salts))
-    b = (big.join(marks, on, "left")
-         .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int"))
-         .drop("_hot"))
-    s = (small.join(marks, on, "left")
-         .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                         .otherwise(F.array(F.lit(0)))))
-         .drop("_hot"))
-    return b.join(s, on + ["_salt"], how).drop("_salt")
+    types = dict(big.dtypes)  # equal values of different types have different hashes
+    parts = _parts([F.col(c).cast(types[c]) for c in on], hot)
+    repeated = small.withColumn(PART, F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
+    return with_part(big, on, hot).join(repeated, on + [PART], how).drop(PART)

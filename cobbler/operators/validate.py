@@ -1,7 +1,7 @@
 """Label every incoming row with each model rule it breaks.
 
-``judge`` is the one place where rows meet their rules. It adds two sorted
-label arrays to each row:
+``match`` is the one place where rows meet their rules. ``judge`` turns its
+conditions into two sorted label arrays on each row:
 
 * ``violations``: the row's own rules (null, length, type, primary key,
   checks) plus foreign keys matched against *any* parent row;
@@ -15,112 +15,110 @@ alone over the whole input.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.functions.text import as_of_literal
 from cobbler.operators.keys import _all_not_null, duplicate_keys, norm_columns, parent_keys
-from cobbler.operators.rules import own_labels
-from cobbler.operators.skew import HOT_KEY_ROWS, MAX_HOT, _setting, hot_keys, salted_join, splitting_needed
+from cobbler.operators.rules import own_rules
+from cobbler.operators.skew import hot_keys, salted_join, with_position
 from cobbler.sources.conform import RAW_PREFIX
 from cobbler.spec import Table
 
 
-def _sorted_labels(labels: list[Column]) -> Column:
-    if not labels:
-        return F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*labels))))
+@dataclass
+class Matched:
+    """Rows joined to their keys, and per rule the condition under which a row breaks it."""
 
+    rows: DataFrame
+    own: dict[str, Column]
+    any_parent: dict[str, Column]
+    accepted_parent: dict[str, Column]
 
-def judge(df: DataFrame, table: Table | str, as_of=None,
-          parents: dict[str, DataFrame] | None = None,
-          stored_keys: DataFrame | None = None, with_pk: bool = True) -> DataFrame:
-    """Add ``violations`` and ``load_violations`` to each row of conformed ``df``.
 
-    ``df`` comes from ``conform(..., with_raw=True)``. ``parents`` maps foreign
-    key names to ``parent_keys`` frames; a foreign key without an entry is not
-    judged. ``stored_keys`` holds primary keys already stored in the target:
-    batch rows with such a key also break the primary key. ``with_pk=False``
-    leaves the primary key to the caller (for arrival-ordered streams).
-    """
+def _labels(broken: dict[str, Column]) -> Column:
+    """Sorted names of the rules broken; free of lambdas, so it stays in generated code."""
+    found = F.array(*[F.when(broken[rule], F.lit(rule)) for rule in sorted(broken)])
+    return F.array_except(found, F.array(F.lit(None).cast("string")))
+
+
+def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, DataFrame] | None = None,
+          stored_keys: DataFrame | None = None, with_pk: bool = True) -> Matched:
+    """Join conformed ``df`` to the key sets its rules need; parameters as for ``judge``."""
     t = model.table(table) if isinstance(table, str) else table
     as_of = as_of if isinstance(as_of, Column) else as_of_literal(as_of)
     parents = parents or {}
-    out_cols = [c for c in df.columns if not c.startswith(RAW_PREFIX)]
+    out = Matched(df, own_rules(df, t, as_of), {}, {})
 
+    fks = [fk for fk in t.foreign_keys if fk.name in parents]
+    keys = {fk.name: norm_columns(t, fk.columns, "_") for fk in fks}
+    if with_pk:
+        keys[t.pk] = norm_columns(t, t.key, "_")
+    hot = hot_keys(df, keys) if keys else {}
     pk_names = [f"_p{i}" for i in range(len(t.key))]
-    base = df.select("*", *norm_columns(t, t.key, "_p"))
-    dups = duplicate_keys(df, t).select(*[F.col(k).alias(p) for k, p in zip(t.key, pk_names)])
-    if stored_keys is not None:
-        # Only stored keys that the batch uses matter; the rest never meet a batch row.
-        batch_keys = base.select(*pk_names).where(_all_not_null([F.col(p) for p in pk_names])).distinct()
-        stored = (stored_keys.select(*norm_columns(t, t.key, "_p"))
-                  .where(_all_not_null([F.col(p) for p in pk_names]))
-                  .join(batch_keys, pk_names, "left_semi"))
-        dups = dups.unionByName(stored).distinct()
-    labels = own_labels(df, t, as_of)
-    any_labels, ok_labels = [], []
-    needed = splitting_needed(df)
+    base = (with_position(df) if any(hot.values()) else df).select("*", *norm_columns(t, t.key, "_p"))
 
     def join_primary_key(base: DataFrame) -> DataFrame:
-        base = salted_join(base, dups.withColumn("_dup", F.lit(True)), pk_names, "left",
-                           hot=_hot_duplicates(df, t, pk_names) if needed else None)
-        labels.append(F.when(F.col("_dup"), F.lit(t.pk)))
-        return base
+        dups = duplicate_keys(df, t).select(*[F.col(k).alias(p) for k, p in zip(t.key, pk_names)])
+        if stored_keys is not None:
+            # Only stored keys that the batch uses matter; the rest never meet a batch row.
+            present = _all_not_null([F.col(p) for p in pk_names])
+            batch_keys = base.select(*pk_names).where(present).distinct()
+            stored = (stored_keys.select(*norm_columns(t, t.key, "_p")).where(present)
+                      .join(batch_keys, pk_names, "left_semi"))
+            dups = dups.unionByName(stored).distinct()
+        out.own[t.pk] = F.col("_dup")
+        return salted_join(base, dups.withColumn("_dup", F.lit(True)), pk_names, "left", hot[t.pk])
 
     # Foreign keys on part of the primary key join first: the rows are then already
     # clustered on that part, which the primary-key join can reuse instead of a shuffle
     # (with spark.sql.requireAllClusterKeysForCoPartition=false). The one on the leading
     # key column joins last, so its clustering is the one reused.
-    def join_order(jf):
-        cols = jf[1].columns
-        if not set(cols) <= set(t.key):
+    def join_order(fk):
+        if not set(fk.columns) <= set(t.key):
             return (1, 0)
-        return (0, -min(t.key.index(c) for c in cols))
+        return (0, -min(t.key.index(c) for c in fk.columns))
 
-    fks = sorted(enumerate(t.foreign_keys), key=join_order)
     pk_done = not with_pk
-    for j, fk in fks:
-        if not pk_done and not set(fk.columns) <= set(t.key):
+    for j, fk in enumerate(sorted(fks, key=join_order)):
+        within_key = set(fk.columns) <= set(t.key)
+        if not pk_done and not within_key:
             base, pk_done = join_primary_key(base), True
-        keys = parents.get(fk.name)
-        if keys is None:
-            continue
-        if set(fk.columns) <= set(t.key):
+        if within_key:
             # Same columns as the primary-key join, so one clustering serves both joins.
             names = [pk_names[t.key.index(c)] for c in fk.columns]
         else:
             names = [f"_f{j}_{i}" for i in range(len(fk.columns))]
             base = base.select("*", *[c.alias(n) for c, n in zip(norm_columns(t, fk.columns, "_"), names)])
-        k = keys.select(*[F.col(f"_k{i}").alias(n) for i, n in enumerate(names)],
-                        F.col("ok").alias(f"_ok{j}"), F.lit(True).alias(f"_any{j}"))
-        # Hot values are counted on the input's key columns, not on the joined rows.
-        fk_keys = df.select(*[c.alias(n) for c, n in zip(norm_columns(t, fk.columns, "_"), names)])
-        base = salted_join(base, k, names, "left", hot=hot_keys(fk_keys, names, needed=needed))
+        k = parents[fk.name].select(*[F.col(f"_k{i}").alias(n) for i, n in enumerate(names)],
+                                    F.col("ok").alias(f"_ok{j}"), F.lit(True).alias(f"_any{j}"))
+        base = salted_join(base, k, names, "left", hot[fk.name])
         present = _all_not_null([F.col(n) for n in names])
-        any_labels.append(F.when(present & F.col(f"_any{j}").isNull(), F.lit(fk.name)))
-        ok_labels.append(F.when(present & ~F.coalesce(F.col(f"_ok{j}"), F.lit(False)), F.lit(fk.name)))
-    if not pk_done:
-        base = join_primary_key(base)
-
-    return base.select(*out_cols,
-                       _sorted_labels(labels + any_labels).alias("violations"),
-                       _sorted_labels(labels + ok_labels).alias("load_violations"))
-
-
-def _hot_duplicates(df: DataFrame, t: Table, pk_names: list[str]) -> DataFrame | None:
-    """Primary-key values held by more rows than the hot-key threshold (a bounded list)."""
-    hot_rows = _setting(df, "hotKeyRows", HOT_KEY_ROWS)
-    if hot_rows <= 0:
-        return None
-    rows = (duplicate_keys(df, t).where(F.col("n_rows") > hot_rows)
-            .orderBy(F.desc("n_rows")).limit(_setting(df, "maxHotKeys", MAX_HOT))
-            .select(*[F.col(k).alias(p) for k, p in zip(t.key, pk_names)]).collect())
-    if not rows:
-        return None
-    schema = df.select(*norm_columns(t, t.key, "_p")).schema
-    return df.sparkSession.createDataFrame(rows, schema)
+        out.any_parent[fk.name] = present & F.col(f"_any{j}").isNull()
+        out.accepted_parent[fk.name] = present & ~F.coalesce(F.col(f"_ok{j}"), F.lit(False))
+    out.rows = base if pk_done else join_primary_key(base)
+    return out
+
+
+def judge(df: DataFrame, table: Table | str, as_of=None,
+          parents: dict[str, DataFrame] | None = None,
+          stored_keys: DataFrame | None = None, with_pk: bool = True, keep_raw: bool = False) -> DataFrame:
+    """Add ``violations`` and ``load_violations`` to each row of conformed ``df``.
+
+    ``df`` comes from ``conform(..., with_raw=True)``. ``parents`` maps foreign
+    key names to ``parent_keys`` frames; a foreign key without an entry is not
+    judged. ``stored_keys`` holds primary keys already stored in the target:
+    batch rows with such a key also break the primary key. ``with_pk=False``
+    leaves the primary key to the caller (for arrival-ordered streams).
+    ``keep_raw`` keeps the values as they arrived beside the converted ones.
+    """
+    found = match(df, table, as_of, parents, stored_keys, with_pk)
+    return found.rows.select(*[c for c in df.columns if keep_raw or not c.startswith(RAW_PREFIX)],
+                             _labels(found.own | found.any_parent).alias("violations"),
+                             _labels(found.own | found.accepted_parent).alias("load_violations"))
 
 
 def all_parent_keys(conformed: dict[str, DataFrame], table: Table | str) -> dict[str, DataFrame]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.operators.keys import parent_keys
+from cobbler.operators.rules import raw_value
 from cobbler.operators.validate import judge
 from cobbler.plans.store import ensure_table, qualified
 from cobbler.sources.conform import conform
@@ -67,7 +68,7 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
 
     def stage_one(name: str) -> str:
         t = model.table(name)
-        conformed = conform(raw[t.source], t, with_raw=True)
+        conformed = conform(raw[t.source], t, keep=("received_at",), with_raw=True)
         parents = {}
         for fk in t.foreign_keys:
             p = spark.table(qualified(db, staged[fk.parent]))
@@ -79,8 +80,8 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
             parents[fk.name] = keys
         stored_keys = _stored(spark, db, name) if incremental else None
         stage = f"stage_{run_id}_{name}"
-        judge(conformed, t, as_of, parents, stored_keys=stored_keys).write.format("parquet").saveAsTable(
-            qualified(db, stage))
+        judged = judge(conformed, t, as_of, parents, stored_keys=stored_keys, keep_raw=True)
+        judged.write.format("parquet").saveAsTable(qualified(db, stage))
         return stage
 
     for level in model.levels():
@@ -108,6 +109,15 @@ def rule_counts(spark: SparkSession, db: str, staged: dict[str, str], column: st
     ])
 
 
+def _rejected(staged: DataFrame, name: str) -> DataFrame:
+    """Rejected rows as JSON of the values that arrived, so that unreadable ones can be repaired."""
+    values = [raw_value(staged, c).alias(c.name) for c in model.table(name).columns]
+    received = [F.col(c) for c in staged.columns if c == "received_at"]
+    return staged.where(F.size("load_violations") > 0).select(
+        F.lit(name).alias("table_name"), F.to_json(F.struct(*values, *received)).alias("record"),
+        F.col("load_violations").alias("violations"))
+
+
 def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None,
              on_error: str = "quarantine", raise_on_refusal: bool = False,
              incremental: bool = False) -> LoadResult:
@@ -156,13 +166,8 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
         for level in model.levels():
             _each(write_one, level)
         if n_rejected:
-            _union([
-                spark.table(qualified(db, s)).where(F.size("load_violations") > 0).select(
-                    F.lit(n).alias("table_name"),
-                    F.to_json(F.struct(*model.table(n).names)).alias("record"),
-                    F.col("load_violations").alias("violations"))
-                for n, s in staged.items()
-            ]).write.format("parquet").mode("append").saveAsTable(qualified(db, "quarantine"))
+            _union([_rejected(spark.table(qualified(db, s)), n) for n, s in staged.items()]).write.format(
+                "parquet").mode("append").saveAsTable(qualified(db, "quarantine"))
     drop_staged(spark, db, staged)
     accepted = F.lit(0).cast("bigint") if refused else F.col("accepted")
     summary = report.select("table_name", accepted.alias("accepted"), "rejected")
@@ -186,7 +191,7 @@ def cascade_counts(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_o
         parts.append(s.agg(F.count_if((F.size("violations") == 0)
                                       & F.array_contains("load_violations", fk.name)).alias("n_rows"))
                      .select(F.lit(fk.child).alias("table_name"), F.lit(fk.name).alias("fk"), "n_rows"))
-    out = qualified(db, f"cascade_{run_id}")
-    _union(parts).write.format("parquet").saveAsTable(out)
+    counts = _union(parts)
+    out = spark.createDataFrame(counts.collect(), counts.schema)  # one row per foreign key
     drop_staged(spark, db, staged)
-    return spark.table(out)
+    return out

@@ -41,7 +41,8 @@ def order_versions(raw: DataFrame) -> DataFrame:
 
 
 def _same_row(a: DataFrame, b: DataFrame) -> list:
-    return [a[c].eqNullSafe(b[c]) for c in VERSION_COLUMNS]
+    # Stored ids are never NULL, and only a plain comparison lets Spark read the store by its buckets.
+    return [a[c] == b[c] if c == "order_id" else a[c].eqNullSafe(b[c]) for c in VERSION_COLUMNS]
 
 
 def _buckets(spark: SparkSession) -> int:
@@ -73,7 +74,9 @@ def merge_order_versions(spark: SparkSession, raw: DataFrame, db: str, batch_id:
             spark.table(stage).write.insertInto(target)
         spark.sql(f"DROP TABLE {stage}")
     else:
-        (keyed.write.format("parquet").bucketBy(buckets or _buckets(spark), "order_id")
+        n_buckets = buckets or _buckets(spark)
+        # Dealt out like the buckets, so that each bucket is one file.
+        (keyed.repartition(n_buckets, "order_id").write.format("parquet").bucketBy(n_buckets, "order_id")
          .saveAsTable(target))
         n = spark.table(target).count()
     uk = qualified(db, UNKEYED)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.functions.text import key_text
-from cobbler.operators.skew import salted_join
 
 
 def _n(c: str) -> F.Column:
@@ -138,16 +137,22 @@ def approx_buyers_by_month(tables: dict[str, DataFrame], rsd: float = 0.02, exac
                     F.col("n_orders").cast("bigint").alias("n_orders")))
 
 
-def approx_quantity_quantiles(tables: dict[str, DataFrame], accuracy: int = 1000) -> DataFrame:
-    """Median and 90th percentile of line quantity per product category (rank error 1/accuracy)."""
-    lines = tables["order_lines"].where(F.col("quantity").isNotNull()).select("product_id", "quantity")
-    # Loaded products have one row per product_id; the best-selling product is split over tasks.
-    return (salted_join(lines, tables["products"].select("product_id", "category"), ["product_id"], "inner")
-            .groupBy("category")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.percentile_approx("quantity", [0.5, 0.9], accuracy).alias("q"))
-            .select("category", "n_lines", F.col("q")[0].cast("int").alias("q50"),
-                    F.col("q")[1].cast("int").alias("q90")))
+def approx_quantity_quantiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Median and 90th percentile of line quantity per product category.
+
+    Lines are counted by product and quantity before they meet their product, so the best-selling
+    one costs a few rows; the ranks then come from running totals over the distinct quantities.
+    """
+    lines = (tables["order_lines"].where(F.col("quantity").isNotNull())
+             .groupBy("product_id", "quantity").agg(F.count(F.lit(1)).alias("n")))
+    counts = (lines.join(tables["products"].select("product_id", "category"), "product_id")
+              .groupBy("category", "quantity").agg(F.sum("n").alias("n")))
+    whole = Window.partitionBy("category")
+    ranked = counts.select("category", "quantity", F.sum("n").over(whole).alias("n_lines"),
+                           F.sum("n").over(whole.orderBy("quantity")).alias("upto"))
+    return ranked.groupBy("category", "n_lines").agg(*[
+        F.min(F.when(F.col("upto") >= F.col("n_lines") * share, F.col("quantity"))).alias(name)
+        for name, share in (("q50", 0.5), ("q90", 0.9))])
 
 
 def key_skew(conformed: dict[str, DataFrame]) -> DataFrame:

@@ -55,9 +55,13 @@ def ensure_table(spark: SparkSession, table: Table, db: str) -> None:
         create_table(spark, table, db)
 
 
-def drop_tables(spark: SparkSession, names: list[str], db: str) -> None:
-    """Drop model tables children first; refuse a missing table or a referenced one."""
-    names = list(names)
+def drop_tables(spark: SparkSession, names: list[str] | tuple[str, ...], db: str) -> DataFrame:
+    """Drop model tables children first; refuse a missing table or a referenced one.
+
+    Returns one row per dropped table: ``table_name``, its ``position`` in the model's drop order,
+    ``n_rows`` it held and ``referenced_by``, the model tables with a foreign key to it.
+    """
+    names = sorted(set(names), key=model.DROP_ORDER.index)
     for n in names:
         if not spark.catalog.tableExists(f"{db}.{n}"):
             raise ValueError(f"table {n} does not exist in {db}")
@@ -65,8 +69,14 @@ def drop_tables(spark: SparkSession, names: list[str], db: str) -> None:
         for fk in model.children_of(n):
             if fk.child not in names and spark.catalog.tableExists(f"{db}.{fk.child}"):
                 raise ValueError(f"{n} is still referenced by {fk.child} ({fk.name})")
-    for n in sorted(names, key=lambda x: -model.table(x).level):
+    dropped = []
+    for n in names:
+        spark.catalog.refreshTable(f"{db}.{n}")
+        dropped.append((n, model.DROP_ORDER.index(n) + 1, spark.table(qualified(db, n)).count(),
+                        sorted({fk.child for fk in model.children_of(n)})))
+    for n in names:
         spark.sql(f"DROP TABLE {qualified(db, n)}")
+    return spark.createDataFrame(dropped, "table_name string, position int, n_rows bigint, referenced_by array<string>")
 
 
 def add_column(spark: SparkSession, table: Table | str, column: Col, db: str) -> Table:

@@ -46,6 +46,12 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(raw_schema(name)).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_delivery(spark: SparkSession, root: str, name: str = "next_delivery") -> dict[str, DataFrame]:
+    """A delivery of all feeds in one table, whose ``feed`` column names each row's feed; rows of others are left out."""
+    rows = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    return {feed: rows.where(rows["feed"] == feed).select(*raw_schema(feed).fieldNames()) for feed in RAW_SCHEMAS}
+
+
 def read_all(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """All raw feeds under ``root``, keyed by feed name."""
     return {name: read_raw(spark, root, name) for name in RAW_SCHEMAS}
