@@ -48,8 +48,8 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
 
     counts = np.zeros((2, BUCKETS))
     found = texts.mapInArrow(_count, "bucket int, toxic int, n long").groupBy("bucket", "toxic").agg(F.sum("n").alias("n"))
-    toxic, bucket, n = (found.toArrow()[c].to_numpy() for c in ("toxic", "bucket", "n"))
-    counts[toxic, bucket] = n
+    found = found.toArrow()  # once: the order of the rows can differ between runs
+    counts[found["toxic"].to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()
     rates = (counts + 1) / (np.array([[totals[0]], [totals[1]]]) + 2)
     ratio = np.log(rates[1] / rates[0])  # near zero for what both classes share
     told = np.abs(ratio) * np.sqrt(counts.sum(axis=0))

@@ -38,6 +38,20 @@ def test_held_out_documents(spark):
     assert np.array_equal(model.weights, again.weights)
 
 
+def test_model_does_not_depend_on_row_order(spark, monkeypatch):
+    rows, labels = corpus(200)
+    docs, marks = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(labels, "doc_id long, toxic int")
+    expected = toxicity.learn(docs, marks)
+    rng, collect = np.random.default_rng(1), type(docs).toArrow
+
+    def in_any_order(df):
+        found = collect(df)
+        return found.take(rng.permutation(found.num_rows))
+
+    monkeypatch.setattr(type(docs), "toArrow", in_any_order)
+    assert np.array_equal(expected.weights, toxicity.learn(docs, marks).weights)
+
+
 def test_without_both_classes(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     marks = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
