@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from .keys import ROW_KEY, row_key
 
 MOST_KNOWN = 10_000  # known texts, which are broadcast
+OPENING = 4  # words by which notices of several lines are looked up
 # A line that only names the owner or reserves rights, as each user of a licence fills it in.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(?:copyright\s*(?:\(c\)|©|:|by\b|\d{4})|\(c\)\s*(?:copyright|\d{4})|©|all rights reserved\W*$).*$"
+COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(?:copyright\s*(?:\(c\)|©|:|by\b|\d{4}|[\[{<])|\(c\)\s*(?:copyright|\d{4})|©|all rights reserved\W*$).*$"
 # Spellings that licences use for the same word.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
     "non commercial": "noncommercial", "non infringement": "noninfringement", "merchantibility": "merchantability",
     "organisation": "organization", "authorised": "authorized", "acknowledgement": "acknowledgment", "favour": "favor",
     "whilst": "while", "copyright owner": "copyright holder", "copyright owners": "copyright holders", "per cent": "percent",
+    "https": "http", "59 temple place suite 330 boston ma 02111 1307": "51 franklin street fifth floor boston ma 02110 1301",
 }
 
 
@@ -41,9 +43,38 @@ def usual_spelling(plain: Column) -> Column:
     return F.trim(spelled)
 
 
+def long_notices(lines: Column, known: DataFrame) -> Column:
+    """What stands in ``lines`` where a notice of several lines may start, cut to that notice's number of words.
+
+    Wrapping does not matter, and other text may follow. These are the known texts named ``notice-``.
+    """
+    plain = known.where("licence like 'notice-%'").select(plain_lines(F.col("text")).alias("lines")).where("size(lines) > 1")
+    words = F.split(usual_spelling(F.array_join("lines", " ")), " ")
+    sizes = {r.opening: r.sizes for r in plain.select(_opening(F.col("lines"), F.lit(0)).alias("opening"), F.size(words).alias("size"))
+             .groupBy("opening").agg(F.sort_array(F.collect_set("size")).alias("sizes")).collect()}
+    if not sizes:
+        return F.array().cast("array<string>")
+    by_opening = F.create_map(*[F.lit(x) for opening, found in sizes.items() for x in (opening, found)])
+    starts = F.filter(F.transform(lines, lambda _, i: F.struct(i.alias("at"), _opening(lines, i).alias("opening"))),
+                      lambda x: x["opening"].isin(list(sizes)))
+
+    def cut(start: Column) -> Column:
+        # A spelling can make one word of two, and a line holds at least one.
+        return F.transform(F.element_at(by_opening, start["opening"]), lambda n: F.call_function(
+            "substring_index", usual_spelling(F.array_join(F.slice(lines, start["at"] + 1, 2 * n), " ")), F.lit(" "), n))
+
+    return F.flatten(F.transform(starts, cut))
+
+
+def _opening(lines: Column, at: Column) -> Column:
+    return F.substring_index(F.array_join(F.slice(lines, at + 1, OPENING), " "), " ", OPENING)
+
+
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """Which documents are a known licence as a whole, and which known notices stand on lines of their own.
 
+    Notices of several lines, such as the headers of source files, are found wherever a line starts with them.
+
     ``docs`` needs ``doc_id`` and ``text``, other columns are ignored; ``known`` needs ``licence`` and ``text`` and has
     at most ``MOST_KNOWN`` rows. Returns per distinct pair of id and text ``doc_id``, ``n_rows`` (how often it
     occurs), ``licence`` (null if the text is not a known one; the first by name if several texts are
@@ -58,7 +89,8 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     plain = rows.where("text is not null").select(*ROW_KEY, plain_lines(F.col("text")).alias("lines"))
     whole = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("part")))
     lines = F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
-    parts = plain.select(*ROW_KEY, F.inline(F.concat(whole, lines)))
+    notices = F.transform(long_notices(F.col("lines"), known), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
+    parts = plain.select(*ROW_KEY, F.inline(F.concat(whole, lines, notices)))
     found = (parts.select(*ROW_KEY, "whole", _digest(F.col("part")).alias("digest")).join(F.broadcast(digests), "digest")
              .groupBy(*ROW_KEY).agg(F.min(F.when(F.col("whole"), F.col("licence"))).alias("licence"),
                                     F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("licence")))).alias("notices")))

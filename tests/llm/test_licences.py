@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import pytest
 
 from cobbler.llm import licences
@@ -24,3 +26,25 @@ def test_variants_and_near_misses(spark, monkeypatch):
     monkeypatch.setattr(licences, "MOST_KNOWN", 3)
     with pytest.raises(ValueError):
         licences.find_licences(docs, known)
+
+
+def test_long_licences_and_headers(spark):
+    known = licences.known_texts(spark)
+    text = {r.licence: r.text for r in known.collect()}
+    whole = ["Apache-2.0", "CC-BY-SA-4.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    header = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    https://www.apache.org/licenses/LICENSE-2.0
+"""
+    gnu = text["notice-GPL-3.0-or-later"]
+    texts = [text[name] for name in whole]
+    texts += [text["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2021 Shoe Shop"), textwrap.fill(text["MPL-2.0"], 60),
+              "# Copyright 2021 Shoe Shop\n#\n" + textwrap.indent(header, "# ") + "import shoes", "/* " + textwrap.fill(gnu, 30) + " */ int shoes;",
+              "Shoes are " + " ".join(header.split()), "\n".join(gnu.split()[:-2])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: (r.licence, r.notices) for r in licences.find_licences(docs, known).collect()}
+    assert [out[i][0] for i in range(len(whole) + 2)] == [*whole, "Apache-2.0", "MPL-2.0"]
+    assert [out[i] for i in range(len(whole) + 2, len(texts))] == [
+        (None, ["notice-Apache-2.0-header"]), (None, ["notice-GPL-3.0-or-later"]), (None, []), (None, [])]
