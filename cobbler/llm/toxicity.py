@@ -15,8 +15,8 @@ from .storage import stored
 
 SIZES = (4, 5)  # bytes in an n-gram
 BUCKETS = 1 << 18
-LEARN_ROWS = 10_000  # labelled documents to learn from, at most
-LEARN_BUCKETS = 4_000  # n-gram buckets that get a weight: those whose ratio tells most
+LEARN_ROWS = 16_000  # labelled documents to learn from, at most
+EXACT = 2.0 ** 30  # sums are taken in whole parts of 1 / EXACT, so that their order doesn't matter
 
 
 @dataclass
@@ -35,60 +35,78 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
     documents of both classes every text scores the share of toxic ones (0 if there are none).
 
     Each n-gram's feature is its presence, scaled by the log ratio of its smoothed rates in toxic and
-    other documents; a logistic regression over the telling ones weighs them.
+    other documents; a logistic regression over all n-grams of the labelled documents weighs them.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
     if may_learn is not None:
         marked = marked.where(may_learn)
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LEARN_ROWS)
-    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"), "labelled")
-    totals = {r.toxic: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    rows = stored(texts.mapInArrow(_present, "toxic int, buckets binary"), "labelled")
+    totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 12.0 if 1 in totals else -12.0)
 
     counts = np.zeros((2, BUCKETS))
-    found = texts.mapInArrow(_count, "bucket int, toxic int, n long").groupBy("bucket", "toxic").agg(F.sum("n").alias("n"))
+    found = rows.mapInArrow(_count, "bucket int, toxic int, n long").groupBy("bucket", "toxic").agg(F.sum("n").alias("n"))
     found = found.toArrow()  # once: the order of the rows can differ between runs
     counts[found["toxic"].to_numpy(), found["bucket"].to_numpy()] = found["n"].to_numpy()
     rates = (counts + 1) / (np.array([[totals[0]], [totals[1]]]) + 2)
-    ratio = np.log(rates[1] / rates[0])  # near zero for what both classes share
-    told = np.abs(ratio) * np.sqrt(counts.sum(axis=0))
-    telling = np.zeros(BUCKETS, bool)
-    telling[np.argsort(-told, kind="stable")[:LEARN_BUCKETS]] = True
-    telling &= counts.sum(axis=0) > 0
+    return _fit(rows, sum(totals.values()), np.log(rates[1] / rates[0]))  # near zero for what both classes share
 
-    rows = texts.mapInArrow(_telling(telling), "toxic int, buckets binary").toArrow()
-    known = sorted(zip(rows["toxic"].to_pylist(), rows["buckets"].to_pylist()))
-    # Sorted, so that sums and with them the scores are the same in every run.
-    return _fit([np.frombuffer(b, np.int32) for _, b in known], np.array([t for t, _ in known]), ratio)
 
+def _fit(rows: DataFrame, n: int, ratio: np.ndarray, steps: int = 40, decay: float = 1e-4) -> Model:
+    """Logistic regression on present buckets scaled by their ratios, by L-BFGS.
 
-def _fit(buckets: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int = 200, decay: float = 1e-4) -> Model:
-    """Logistic regression on present buckets scaled by their ratios.
-
-    Accelerated gradient descent with the step that the largest curvature allows, so it can't diverge.
-    The offset is the weight of a bucket that every text has.
+    Spark tasks sum the loss and its slopes over the rows; only these sums reach the driver. The offset is
+    the weight of a bucket that every text has.
     """
-    n = len(buckets)
-    of = np.r_[np.repeat(np.arange(n, dtype=np.int32), [len(b) for b in buckets]), np.arange(n, dtype=np.int32)]
-    flat = np.concatenate([*buckets, np.full(n, BUCKETS, np.int32)])
-    scale = np.r_[ratio, 1.0][flat]
-    margins = lambda w: np.bincount(of, scale * w[flat], n)
-    slopes = lambda error: np.bincount(flat, scale * error[of], BUCKETS + 1) / n
-
-    direction = np.ones(BUCKETS + 1)
-    for _ in range(20):
-        direction = slopes(margins(direction / np.linalg.norm(direction)))
-    step = 1 / (0.3 * np.linalg.norm(direction) + decay)
-
-    weights = ahead = np.zeros(BUCKETS + 1)
-    for i in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(margins(ahead), -30, 30))) - toxic
-        before, weights = weights, ahead - step * (slopes(error) + decay * ahead)
-        ahead = weights + i / (i + 3) * (weights - before)
+    scale = np.r_[ratio, 1.0]
+
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = np.zeros(BUCKETS + 2)
+        for part in rows.mapInArrow(_slopes(weights * scale), "sums binary").toArrow()["sums"]:
+            sums += np.frombuffer(part.as_py())
+        sums /= EXACT * n
+        return sums[-1] + decay / 2 * (weights @ weights), sums[:-1] * scale + decay * weights
+
+    weights = np.zeros(BUCKETS + 1)
+    loss, slope = measure(weights)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []  # the last steps and how the slopes changed
+    for _ in range(steps):
+        step = _newton_step(slope, moves)
+        size = 1.0 if moves else 1 / max(1.0, np.linalg.norm(slope))
+        while True:
+            ahead = weights + size * step
+            next_loss, next_slope = measure(ahead)
+            if next_loss <= loss + 1e-4 * size * (slope @ step) or size < 1e-6:
+                break
+            size /= 4
+        if next_loss >= loss:
+            break
+        move, change = ahead - weights, next_slope - slope
+        if move @ change > 0:
+            moves = [*moves[-7:], (move, change)]
+        gained, weights, loss, slope = loss - next_loss, ahead, next_loss, next_slope
+        if gained < 1e-3 * loss:
+            break
     return Model((weights[:-1] * ratio).astype(np.float32), float(weights[-1]))
 
 
+def _newton_step(slope: np.ndarray, moves: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Downhill, with the curvature that ``moves`` showed."""
+    step, parts = -slope, []
+    for move, change in reversed(moves):
+        parts.append(move @ step / (move @ change))
+        step = step - parts[-1] * change
+    if moves:
+        move, change = moves[-1]
+        step = step * (move @ change / (change @ change))
+    for (move, change), part in zip(moves, reversed(parts)):
+        step = step + (part - change @ step / (move @ change)) * move
+    return step
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id`` and the ``score`` (0 to 1, higher for likelier toxic) of every row of ``docs``.
 
@@ -125,24 +143,42 @@ def _buckets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield at[last[at] == order]
 
 
+def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sorted buckets of each text."""
+    for batch in batches:
+        rows = [np.sort(b).astype(np.int32).tobytes() for b in _buckets(batch.column(0))]
+        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], ["toxic", "buckets"])
+
+
+def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    for batch in batches:
+        for toxic, buckets in zip(batch.column(0).to_pylist(), batch.column(1)):
+            yield toxic, np.frombuffer(buckets.as_py(), np.int32)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many documents of each class every bucket occurs."""
     counts = np.zeros((2, BUCKETS), np.int64)
-    for batch in batches:
-        for buckets, toxic in zip(_buckets(batch.column(0)), batch.column(1).to_pylist()):
-            counts[toxic, buckets] += 1
+    for toxic, buckets in _labelled(batches):
+        counts[toxic, buckets] += 1
     toxic, bucket = np.nonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(bucket, pa.int32()), pa.array(toxic, pa.int32()), pa.array(counts[toxic, bucket])],
                                      ["bucket", "toxic", "n"])
 
 
-def _telling(telling: np.ndarray):
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [np.sort(b[telling[b]]).astype(np.int32).tobytes() for b in _buckets(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], ["toxic", "buckets"])
+def _slopes(weights: np.ndarray):
+    """Sums over a task's rows: the slope of the loss for each bucket and the offset, then the loss."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(BUCKETS + 2)
+        for toxic, buckets in _labelled(batches):
+            margin = weights[buckets].sum() + weights[-1]
+            error = np.rint((1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic) * EXACT)
+            sums[buckets] += error
+            sums[-2] += error
+            sums[-1] += np.rint(np.logaddexp(0, -margin if toxic else margin) * EXACT)
+        yield pa.RecordBatch.from_arrays([pa.array([sums.tobytes()], pa.binary())], ["sums"])
 
-    return keep
+    return add
 
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:

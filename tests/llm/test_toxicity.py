@@ -52,6 +52,21 @@ def test_model_does_not_depend_on_row_order(spark, monkeypatch):
     assert np.array_equal(expected.weights, toxicity.learn(docs, marks).weights)
 
 
+def test_rare_insults_keep_a_weight(spark):
+    """Each of 600 made-up insults marks three documents; a fourth with it is held out."""
+    rng = np.random.default_rng(9)
+    letters = list("bcdfghjklmnpqrstvwxz")
+    insults = ["".join(rng.choice(letters, 12)) for _ in range(600)]
+    plain = lambda: " ".join(rng.choice(["sole", "lace", "heel", "boot", "ankle", "leather", "running"], 12))
+    rows = [(i, f"{plain()} {insults[i % 600]} {plain()}") for i in range(2400)] + [(i, plain()) for i in range(2400, 4800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i < 2400)) for i, _ in rows], "doc_id long, toxic int")
+    model = toxicity.learn(docs, marks, F.col("doc_id") >= 600)
+    held_out = toxicity.score(docs.where("doc_id < 600"), model)
+    assert held_out.where("score >= 0.3").count() == 600
+    assert np.count_nonzero(model.weights) > 8000
+
+
 def test_without_both_classes(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     marks = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
