@@ -91,7 +91,8 @@ def _frame(docs: DataFrame, sources: pd.DataFrame) -> DataFrame:
 def _tilts(lengths: DataFrame, sources: pd.DataFrame, most_copies: int) -> np.ndarray:
     """Newton's method for every source at once, kept within the bounds that earlier steps proved."""
     tilt, target = np.zeros(len(sources)), sources.target.to_numpy()
-    low, high = np.full(len(sources), -50.0), np.full(len(sources), np.log(most_copies) * (1 + PRIOR_WORDS))
+    # Documents of one word have the smallest share and need the widest bounds.
+    low, high = (np.full(len(sources), x * (1 + PRIOR_WORDS)) for x in (-50.0, np.log(most_copies)))
     share = F.col("size") / (F.col("size") + PRIOR_WORDS)
     rate = F.exp(F.col("tilt") * share)
     words = F.col("n") * F.col("size")
@@ -105,11 +106,12 @@ def _tilts(lengths: DataFrame, sources: pd.DataFrame, most_copies: int) -> np.nd
         taken, slope = np.array([found[k] for k in sources.source_key], float).reshape(-1, 2).T
         short = target - taken
         if np.all(np.abs(short) <= TOLERANCE * target + 0.5):
-            break
+            return tilt
         low, high = np.where(short > 0, tilt, low), np.where(short > 0, high, tilt)
         step = tilt + short / np.maximum(slope, 1e-9)
         tilt = np.where((step > low) & (step < high), step, (low + high) / 2)
-    return tilt
+    missed = sources.source_key[np.abs(short) > TOLERANCE * target + 0.5].tolist()
+    raise RuntimeError(f"targets not met for the sources {missed}")
 
 
 def _rounded(most_copies: int):

@@ -39,6 +39,20 @@ def test_sources_meet_their_targets(spark):
     assert mixed.count() == sum(r.copies for r in out)
 
 
+def test_one_word_documents_meet_a_low_target(spark):
+    rows = [(i, "word", "a", "x", 0) for i in range(4000)] + [(i, "w " * 100, "b", "x", 0) for i in range(4000, 4200)]
+    out = mixing.mix(spark.createDataFrame(rows, SCHEMA), (1, 99)).where("doc_id < 4000").collect()
+    assert out[0].target == pytest.approx(240)
+    assert abs(sum(r.copies for r in out) - 240) <= 1
+
+
+def test_missed_targets_are_reported(spark):
+    lengths = spark.createDataFrame([("=a", 5, 10)], "source_key string, size long, n long")
+    sources = mixing._targets({"=a": 50}, (1,), 3).assign(target=500.0)  # more than three copies give
+    with pytest.raises(RuntimeError, match="=a"):
+        mixing._tilts(lengths, sources, 3)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b", "s", "x", 0)] * 3 + [(2, "c", None, "x", 0)], SCHEMA)
     assert mixing.take_mix(docs).count() == sum(r.copies for r in mixing.mix(docs).collect())
