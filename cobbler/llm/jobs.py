@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, chat, hamming, licences, mixing, neighbours, secrets, simhash, substrings, toxicity
+from . import bpe, chat, hamming, jaccard, licences, mixing, neighbours, ranking, secrets, simhash, substrings, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -96,3 +96,13 @@ def licences_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The licence every document is as a whole, if any, and the licence notices on its lines."""
     found = licences.find_licences(table(spark, folder, "documents"), licences.known_texts(spark))
     return found.select(F.explode(F.sequence(F.lit(1), "n_rows")).alias("copy"), "*").select("doc_id", "licence", "notices")
+
+
+def best_documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by its terms, over all documents."""
+    return ranking.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), 10)
+
+
+def documents_with_similar_shingles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest one it is linked to by sharing 80 % of their five-word shingles."""
+    return jaccard.similar_documents(table(spark, folder, "documents"), 5, 80)
