@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from cobbler import model
 from cobbler.model import DEFAULT_AS_OF
 from cobbler.plans.load import cascade_counts, load_all
-from cobbler.plans.store import drop_tables, new_database, qualified
+from cobbler.plans.purge import delete_with_dependants, dormant_customers
+from cobbler.plans.recover import recover_quarantined
+from cobbler.plans.store import add_constraints, drop_tables, new_database, qualified
 from cobbler.sources import read_all
-from cobbler.sources.raw import read_delivery
+from cobbler.sources.raw import RAW_SCHEMAS, raw_schema, read_delivery
 
 _LOADED: dict[tuple[str, str, str], str] = {}
 
@@ -92,3 +94,50 @@ def quarantine_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
     q = spark.table(qualified(db, "quarantine"))
     return (q.select("table_name", F.explode("violations").alias("rule"))
             .groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("n_rows")))
+
+
+NEXT_DAY = "2024-07-02 00:00:00"
+
+
+def copied_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> str:
+    """A new database with its own copy of the loaded model and its quarantine, for jobs that change them."""
+    source, db = loaded_database(spark, root, as_of), new_database(spark, "copy")
+    for name in (*model.TABLES, "quarantine"):
+        if spark.catalog.tableExists(f"{source}.{name}"):
+            spark.table(qualified(source, name)).write.format("parquet").saveAsTable(qualified(db, name))
+    return db
+
+
+def stored_delivery(spark: SparkSession, root: str, db: str, name: str = "next_delivery") -> dict[str, DataFrame]:
+    """The feeds of a delivery, written once by feed, so that each later scan reads only its own rows."""
+    rows = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    rows.where(F.col("feed").isin(*RAW_SCHEMAS)).write.format("parquet").partitionBy("feed").saveAsTable(qualified(db, name))
+    table = spark.table(qualified(db, name))
+    return {feed: table.where(F.col("feed") == feed).select(*raw_schema(feed).fieldNames()) for feed in RAW_SCHEMAS}
+
+
+def enforce_added_rules(spark: SparkSession, root: str, as_of: str = NEXT_DAY) -> DataFrame:
+    """Attach the shop's own checks to the stored model, then load the next delivery under them.
+
+    Per check: the stored rows that break it, whether it was attached, and the delivered rows it kept out.
+    """
+    db = copied_model(spark, root)
+    added = add_constraints(spark, db, model.SHOP_CHECKS).withColumnRenamed("n_violations", "n_stored_violations")
+    loaded = load_all(spark, stored_delivery(spark, root, db), db, as_of, "quarantine", incremental=True)
+    rejected = spark.createDataFrame([(rule, n) for _, rule, n in loaded.failures], "constraint_name string, n_rejected bigint")
+    return added.join(rejected, "constraint_name", "left").select(
+        "constraint_name", "table_name", "n_stored_violations", "added", F.coalesce("n_rejected", F.lit(0)).alias("n_rejected"))
+
+
+def recover_quarantined_rows(spark: SparkSession, root: str, as_of: str = NEXT_DAY) -> DataFrame:
+    """Load the next delivery, then retry all rows rejected so far; per table, how many got in and how many stay."""
+    db = copied_model(spark, root)
+    load_all(spark, stored_delivery(spark, root, db), db, NEXT_DAY, "quarantine", incremental=True)
+    return recover_quarantined(spark, db, as_of)
+
+
+def purge_dormant_customers(spark: SparkSession, root: str, since: str = "2024-01-01") -> DataFrame:
+    """Delete the customers who paid no order since a day, and all that depends on them; rows deleted and kept per table."""
+    db = copied_model(spark, root)
+    tables = {name: spark.table(qualified(db, name)) for name in model.TABLES}
+    return delete_with_dependants(spark, db, "customers", dormant_customers(tables, since))

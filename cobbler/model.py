@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cobbler.spec import Check, Col, ForeignKey, Table
+from cobbler.spec import Check, Col, ForeignKey, Table, sql_check
 
 MONEY = "decimal(19,4)"
 AMOUNT = "decimal(10,2)"
@@ -90,6 +90,13 @@ LATER_CONSTRAINTS = (
     "fk_customer_country", "fk_customer_currency", "fk_product_category", "fk_version_size",
 )
 
+# Checks that the shop attaches to its stored tables; they hold from the next write on.
+SHOP_CHECKS = (
+    sql_check("ck_coupon_range", "orders", "use_coupon BETWEEN 0 AND 100"),
+    sql_check("ck_eta_not_early", "orders", "eta >= order_date"),
+    sql_check("ck_custom_quantity_positive", "custom_order_lines", "quantity > 0"),
+)
+
 # Columns added to existing tables after creation (nullable, NULL in old rows).
 ADDED_COLUMNS = {"orders": "use_coupon", "customers": "coupon"}
 

@@ -21,6 +21,14 @@ def raw_value(df: DataFrame, col: Col) -> Column:
     return F.col(name) if name in df.columns else F.col(col.name)
 
 
+def arrived(df: DataFrame, table: Table) -> Column:
+    """A row's values as they arrived, each as text, in JSON: enough to repair the row and to read it again."""
+    values = [raw_value(df, c).cast("string").alias(c.name) for c in table.columns]
+    if "received_at" in df.columns:
+        values.append(F.date_format("received_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("received_at"))
+    return F.to_json(F.struct(*values))
+
+
 def is_unreadable(df: DataFrame, col: Col) -> Column:
     """TRUE when a value arrived but could not be read as the model type."""
     name = RAW_PREFIX + col.name

@@ -21,7 +21,8 @@ def export_orders_by_month(spark: SparkSession, orders: DataFrame, db: str,
     partitions they write (dynamic partition overwrite), leaving other months
     untouched. Returns the table as read back.
     """
-    out = with_order_month(orders)
+    # A month's rows gather in as few tasks as they fill, so that it gets few files.
+    out = with_order_month(orders).hint("rebalance", "order_year", "order_month")
     target = qualified(db, name)
     if spark.catalog.tableExists(f"{db}.{name}"):
         # Dynamic overwrite replaces only the partitions present in ``out``.

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.operators.keys import parent_keys
-from cobbler.operators.rules import raw_value
+from cobbler.operators.rules import arrived
 from cobbler.operators.validate import judge
-from cobbler.plans.store import ensure_table, qualified
+from cobbler.plans.store import ensure_table, qualified, with_stored_checks
 from cobbler.sources.conform import conform
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,8 @@ class LoadRefused(RuntimeError):
 
 @dataclass
 class LoadResult:
+    """``failures`` names the broken rules: table, rule and how many rows break it."""
+
     summary: DataFrame
     refused: bool
     failures: list[tuple[str, str, int]]
@@ -60,15 +62,16 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
     keys against any parent row) and ``load_violations`` (foreign keys against
     accepted parent rows only). With ``incremental`` the model tables already
     stored in ``db`` count too: a new row's key must be new to its stored
-    table, and stored rows are accepted parents. Returns model table name ->
-    staged table name.
+    table, and stored rows are accepted parents. Checks attached to a stored
+    table bind its new rows. ``raw`` holds the feeds by name, or a table's rows under
+    the name of the table. Returns model table name -> staged table name.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     staged: dict[str, str] = {}
 
     def stage_one(name: str) -> str:
-        t = model.table(name)
-        conformed = conform(raw[t.source], t, keep=("received_at",), with_raw=True)
+        t = with_stored_checks(spark, db, model.table(name))
+        conformed = conform(raw[name] if name in raw else raw[t.source], t, keep=("received_at",), with_raw=True)
         parents = {}
         for fk in t.foreign_keys:
             p = spark.table(qualified(db, staged[fk.parent]))
@@ -79,7 +82,7 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
                         .groupBy(*[c for c in keys.columns if c != "ok"]).agg(F.bool_or("ok").alias("ok")))
             parents[fk.name] = keys
         stored_keys = _stored(spark, db, name) if incremental else None
-        stage = f"stage_{run_id}_{name}"
+        stage = _stage_name(run_id, name)
         judged = judge(conformed, t, as_of, parents, stored_keys=stored_keys, keep_raw=True)
         judged.write.format("parquet").saveAsTable(qualified(db, stage))
         return stage
@@ -89,15 +92,20 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
     return staged
 
 
+def _stage_name(run_id: str, name: str) -> str:
+    return f"stage_{run_id}_{name}"
+
+
 def _each(fn, names: list[str]) -> list:
     """Run ``fn`` for every name as concurrent Spark jobs; the tables of one level are independent."""
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         return list(pool.map(fn, names))
 
 
-def drop_staged(spark: SparkSession, db: str, staged: dict[str, str]) -> None:
-    for stage in staged.values():
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(db, stage)}")
+def drop_staged(spark: SparkSession, db: str, run_id: str) -> None:
+    """Drop what a run staged, also where it failed halfway."""
+    for name in model.TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(db, _stage_name(run_id, name))}")
 
 
 def rule_counts(spark: SparkSession, db: str, staged: dict[str, str], column: str = "load_violations") -> DataFrame:
@@ -111,22 +119,20 @@ def rule_counts(spark: SparkSession, db: str, staged: dict[str, str], column: st
 
 def _rejected(staged: DataFrame, name: str) -> DataFrame:
     """Rejected rows as JSON of the values that arrived, so that unreadable ones can be repaired."""
-    values = [raw_value(staged, c).alias(c.name) for c in model.table(name).columns]
-    received = [F.col(c) for c in staged.columns if c == "received_at"]
     return staged.where(F.size("load_violations") > 0).select(
-        F.lit(name).alias("table_name"), F.to_json(F.struct(*values, *received)).alias("record"),
+        F.lit(name).alias("table_name"), arrived(staged, model.table(name)).alias("record"),
         F.col("load_violations").alias("violations"))
 
 
 def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None,
              on_error: str = "quarantine", raise_on_refusal: bool = False,
-             incremental: bool = False) -> LoadResult:
+             incremental: bool = False, quarantine: str = "quarantine") -> LoadResult:
     """Load all raw feeds into the 13 model tables of ``db``, parents first.
 
     A row is accepted when it breaks no rule and each of its foreign keys
     finds an accepted parent, so children of rejected rows are rejected too.
     ``on_error="quarantine"`` writes accepted rows to the model tables and
-    rejected ones, with table name and labels, to ``quarantine``;
+    rejected ones, with table name and labels, to the table ``quarantine``;
     ``"fail"`` writes all tables only if no row is rejected and otherwise
     writes nothing. The summary has ``table_name, accepted, rejected``.
     ``incremental=True`` loads a later delivery into tables that already hold
@@ -139,7 +145,15 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
         if held:
             raise ValueError(f"{db} already holds rows in {held}; load into empty tables or use incremental=True")
     run_id = uuid.uuid4().hex[:12]
-    staged = stage_model(spark, raw, db, as_of, run_id, incremental)
+    try:
+        staged = stage_model(spark, raw, db, as_of, run_id, incremental)
+        return _write_staged(spark, staged, db, on_error, raise_on_refusal, quarantine)
+    finally:
+        drop_staged(spark, db, run_id)
+
+
+def _write_staged(spark: SparkSession, staged: dict[str, str], db: str, on_error: str, raise_on_refusal: bool,
+                  quarantine: str) -> LoadResult:
     summary = _union([
         spark.table(qualified(db, s)).agg(
             F.count_if(F.size("load_violations") == 0).alias("accepted"),
@@ -151,12 +165,12 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
     n_rejected = report.agg(F.sum("rejected")).first()[0] or 0
     failures: list[tuple[str, str, int]] = []
     refused = on_error == "fail" and n_rejected > 0
-    if refused:
+    if n_rejected:
         failures = [(r.table_name, r.rule, r.n_rows) for r in
                     rule_counts(spark, db, staged).orderBy("table_name", "rule").collect()]
-        log.warning("load refused: %d rejected rows; %s", n_rejected,
+        log.warning("load %s: %d rejected rows; %s", "refused" if refused else "quarantined", n_rejected,
                     "; ".join(f"{t}.{r}={n}" for t, r, n in failures))
-    else:
+    if not refused:
         def write_one(name: str) -> None:
             t = model.table(name)
             ensure_table(spark, t, db)
@@ -167,8 +181,7 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
             _each(write_one, level)
         if n_rejected:
             _union([_rejected(spark.table(qualified(db, s)), n) for n, s in staged.items()]).write.format(
-                "parquet").mode("append").saveAsTable(qualified(db, "quarantine"))
-    drop_staged(spark, db, staged)
+                "parquet").mode("append").saveAsTable(qualified(db, quarantine))
     accepted = F.lit(0).cast("bigint") if refused else F.col("accepted")
     summary = report.select("table_name", accepted.alias("accepted"), "rejected")
     if refused and raise_on_refusal:
@@ -184,14 +197,15 @@ def cascade_counts(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_o
     are empty, whose key finds some parent row but no accepted one.
     """
     run_id = uuid.uuid4().hex[:12]
-    staged = stage_model(spark, raw, db, as_of, run_id)
-    parts = []
-    for fk in model.FOREIGN_KEYS.values():
-        s = spark.table(qualified(db, staged[fk.child]))
-        parts.append(s.agg(F.count_if((F.size("violations") == 0)
-                                      & F.array_contains("load_violations", fk.name)).alias("n_rows"))
-                     .select(F.lit(fk.child).alias("table_name"), F.lit(fk.name).alias("fk"), "n_rows"))
-    counts = _union(parts)
-    out = spark.createDataFrame(counts.collect(), counts.schema)  # one row per foreign key
-    drop_staged(spark, db, staged)
-    return out
+    try:
+        staged = stage_model(spark, raw, db, as_of, run_id)
+        parts = []
+        for fk in model.FOREIGN_KEYS.values():
+            s = spark.table(qualified(db, staged[fk.child]))
+            parts.append(s.agg(F.count_if((F.size("violations") == 0)
+                                          & F.array_contains("load_violations", fk.name)).alias("n_rows"))
+                         .select(F.lit(fk.child).alias("table_name"), F.lit(fk.name).alias("fk"), "n_rows"))
+        counts = _union(parts)
+        return spark.createDataFrame(counts.collect(), counts.schema)  # one row per foreign key
+    finally:
+        drop_staged(spark, db, run_id)

@@ -1,17 +1,16 @@
-"""Upsert orders by ``order_id`` so the latest received version is the one kept.
-
-The store keeps every distinct version of an order it has seen
-(``orders_versions``). A merge appends only versions not stored yet, so
-re-running a batch, or merging batches in any order or split, leaves the same
-versions and therefore the same current orders. The current order is chosen by
-one aggregate per ``order_id``: latest ``received_at``, then the greatest raw
-``total_price`` text in byte order (NULL lowest).
-
-The store is bucketed by ``order_id``: the per-order aggregate reads it without
-a shuffle, and matching a batch against it shuffles only the batch (with
-``spark.sql.requireAllClusterKeysForCoPartition=false``). The bucket count is
-fixed when the store is created (``buckets``, by default the session's
-``spark.cobbler.orderBuckets`` or its shuffle partitions).
+"""Upsert orders by ``order_id`` so the latest received version is the one stored.
+
+Two tables hold the state, both partitioned by ranges of order ids:
+
+* ``orders_versions``, the change log: every distinct version of an order seen so far;
+* ``orders``, one row per order: its latest version.
+
+A merge adds the versions that the log lacks and then derives ``orders`` again from the log, but only
+for the id ranges that the batch touches; all other partitions stay as they are. New orders and
+corrections of recent ones have neighbouring ids, so a daily batch touches few ranges. As ``orders``
+is derived, re-running a batch after a failure at any point, or merging batches in any order or
+split, ends in the same tables. The latest version is the one with the latest ``received_at``, then the
+greatest raw ``total_price`` text in byte order (NULL lowest).
 """
 
 from __future__ import annotations
@@ -23,13 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobbler import model
-from cobbler.plans.store import qualified
+from cobbler.plans.store import partition_writer, qualified
 from cobbler.sources.conform import RAW_PREFIX, conform
 
 ORDER_COLUMNS = [c.name for c in model.table("orders").columns]
 VERSION_COLUMNS = ORDER_COLUMNS + ["received_at", "total_price_text"]
+CURRENT = "orders"
 VERSIONS = "orders_versions"
 UNKEYED = "orders_unkeyed"
+RANGE = "id_range"
+IDS_IN_RANGE = 1_000_000  # ids are 32-bit, so there are at most 4,295 ranges
 
 
 def order_versions(raw: DataFrame) -> DataFrame:
@@ -41,44 +43,40 @@ def order_versions(raw: DataFrame) -> DataFrame:
 
 
 def _same_row(a: DataFrame, b: DataFrame) -> list:
-    # Stored ids are never NULL, and only a plain comparison lets Spark read the store by its buckets.
+    # Stored ids are never NULL, and a plain comparison gives the join a key.
     return [a[c] == b[c] if c == "order_id" else a[c].eqNullSafe(b[c]) for c in VERSION_COLUMNS]
 
 
-def _buckets(spark: SparkSession) -> int:
-    value = spark.conf.get("spark.cobbler.orderBuckets", None)
-    return int(value or spark.conf.get("spark.sql.shuffle.partitions"))
+def _write(df: DataFrame, db: str, name: str) -> None:
+    """Append to a partitioned table, creating it first; one file per range."""
+    rows = df.repartition(RANGE)
+    if df.sparkSession.catalog.tableExists(f"{db}.{name}"):
+        rows.write.insertInto(qualified(db, name))
+    else:
+        rows.write.format("parquet").partitionBy(RANGE).saveAsTable(qualified(db, name))
 
 
 def merge_order_versions(spark: SparkSession, raw: DataFrame, db: str, batch_id: str | None = None,
-                         buckets: int | None = None) -> int:
-    """Merge a raw batch of orders into the version store of ``db``.
+                         ids_in_range: int = IDS_IN_RANGE) -> int:
+    """Merge a raw batch of orders into the tables ``orders`` and ``orders_versions`` of ``db``.
 
     Rows without a readable ``order_id`` are set aside in ``orders_unkeyed``
-    (once per ``batch_id`` when one is given). Returns the number of new
-    versions stored.
+    (once per ``batch_id`` when one is given). No other rule is applied. ``ids_in_range`` has to stay the
+    same for all merges into ``db``. Returns the number of new versions stored.
     """
+    if spark.catalog.tableExists(f"{db}.{CURRENT}") and RANGE not in spark.table(qualified(db, CURRENT)).columns:
+        raise ValueError(f"{db}.{CURRENT} was not written by merges")
     versions = order_versions(raw)
     keyed = versions.where(F.col("order_id").isNotNull()).select(*VERSION_COLUMNS).dropDuplicates()
     unkeyed = versions.where(F.col("order_id").isNull()).select(
         *VERSION_COLUMNS, F.col(RAW_PREFIX + "order_id").alias("raw_order_id"))
-    target = qualified(db, VERSIONS)
-    if spark.catalog.tableExists(f"{db}.{VERSIONS}"):
-        spark.catalog.refreshTable(f"{db}.{VERSIONS}")
-        stored = spark.table(target)
-        new = keyed.join(stored, reduce(lambda x, y: x & y, _same_row(keyed, stored)), "left_anti")
-        stage = qualified(db, f"{VERSIONS}_incoming_{uuid.uuid4().hex[:12]}")
-        new.write.format("parquet").saveAsTable(stage)
-        n = spark.table(stage).count()
-        if n:
-            spark.table(stage).write.insertInto(target)
+    stage = qualified(db, f"{VERSIONS}_incoming_{uuid.uuid4().hex[:12]}")
+    in_range = F.floor(F.col("order_id") / ids_in_range).cast("int")
+    keyed.withColumn(RANGE, in_range).write.format("parquet").saveAsTable(stage)
+    try:
+        n = _merge_staged(spark, spark.table(stage), db)
+    finally:
         spark.sql(f"DROP TABLE {stage}")
-    else:
-        n_buckets = buckets or _buckets(spark)
-        # Dealt out like the buckets, so that each bucket is one file.
-        (keyed.repartition(n_buckets, "order_id").write.format("parquet").bucketBy(n_buckets, "order_id")
-         .saveAsTable(target))
-        n = spark.table(target).count()
     uk = qualified(db, UNKEYED)
     bid = F.lit(batch_id).cast("string")
     if not spark.catalog.tableExists(f"{db}.{UNKEYED}"):
@@ -88,21 +86,41 @@ def merge_order_versions(spark: SparkSession, raw: DataFrame, db: str, batch_id:
     return n
 
 
-def current_orders(versions: DataFrame) -> DataFrame:
-    """One row per ``order_id``: its latest received version and ``n_versions``."""
+def _merge_staged(spark: SparkSession, batch: DataFrame, db: str) -> int:
+    touched = [r[0] for r in batch.select(RANGE).distinct().collect()]
+    new = batch
+    if spark.catalog.tableExists(f"{db}.{VERSIONS}"):
+        spark.catalog.refreshTable(f"{db}.{VERSIONS}")
+        log = spark.table(qualified(db, VERSIONS)).where(F.col(RANGE).isin(touched))
+        new = batch.join(log, reduce(lambda x, y: x & y, _same_row(batch, log)), "left_anti")
+    n = new.count()
+    if n or not spark.catalog.tableExists(f"{db}.{VERSIONS}"):
+        _write(new, db, VERSIONS)
+    writer = partition_writer(spark)
+    writer.catalog.refreshTable(f"{db}.{VERSIONS}")
+    latest = current_orders(writer.table(qualified(db, VERSIONS)).where(F.col(RANGE).isin(touched)), RANGE)
+    if spark.catalog.tableExists(f"{db}.{CURRENT}"):
+        latest.repartition(RANGE).write.insertInto(qualified(db, CURRENT), overwrite=True)
+    else:
+        _write(latest, db, CURRENT)
+    return n
+
+
+def current_orders(versions: DataFrame, *extra: str) -> DataFrame:
+    """One row per ``order_id``: its latest received version and ``n_versions``; ``extra`` columns depend on the id."""
     order = F.struct("received_at", "total_price_text", *[c for c in ORDER_COLUMNS if c != "order_id"])
-    latest = (versions.groupBy("order_id")
+    latest = (versions.groupBy("order_id", *extra)
               .agg(F.max(order).alias("v"), F.count(F.lit(1)).alias("n_versions")))
     return latest.select(*[F.col("order_id") if c == "order_id" else F.col(f"v.{c}").alias(c)
                            for c in ORDER_COLUMNS],
-                         F.col("v.received_at").alias("received_at"), "n_versions")
+                         F.col("v.received_at").alias("received_at"), "n_versions", *extra)
 
 
 def stored_current_orders(spark: SparkSession, db: str) -> DataFrame:
-    """Current orders of ``db``'s version store, listing its files afresh.
+    """The stored orders of ``db``, listing their files afresh.
 
     A stream writes through its own session, so this session's cached file
-    listing of the store is refreshed first.
+    listing is refreshed first.
     """
-    spark.catalog.refreshTable(f"{db}.{VERSIONS}")
-    return current_orders(spark.table(qualified(db, VERSIONS)))
+    spark.catalog.refreshTable(f"{db}.{CURRENT}")
+    return spark.table(qualified(db, CURRENT)).drop(RANGE)

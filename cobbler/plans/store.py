@@ -19,13 +19,15 @@ from pyspark.sql.types import StructType
 
 from cobbler import model
 from cobbler.operators.keys import parent_keys
+from cobbler.operators.rules import arrived
 from cobbler.operators.validate import judge
-from cobbler.sources.conform import conform
-from cobbler.spec import Check, Col, ForeignKey, Table
+from cobbler.sources.conform import RAW_PREFIX, conform
+from cobbler.spec import Check, Col, ForeignKey, Table, sql_check
 
 log = logging.getLogger(__name__)
 
 CONSTRAINT_PROPERTY = "cobbler.constraint."
+PREDICATE_PROPERTY = "cobbler.check."  # followed by the name of a check that later writes obey
 
 
 def schema_of(table: Table) -> StructType:
@@ -121,14 +123,57 @@ def record_constraint(spark: SparkSession, db: str, rule: Check | ForeignKey) ->
         text = f"CHECK {rule.text}"
     else:
         text = f"FOREIGN KEY ({', '.join(rule.columns)}) REFERENCES {rule.parent} ({', '.join(rule.parent_columns)})"
-    spark.sql(f"ALTER TABLE {qualified(db, name)} SET TBLPROPERTIES "
-              f"('{CONSTRAINT_PROPERTY}{rule.name}' = '{text}')")
+    found = {CONSTRAINT_PROPERTY + rule.name: text}
+    if isinstance(rule, Check) and rule.sql:
+        found[PREDICATE_PROPERTY + rule.name] = rule.sql
+    _set_properties(spark, db, name, found)
+
+
+def _set_properties(spark: SparkSession, db: str, name: str, values: dict[str, str]) -> None:
+    quoted = lambda s: "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    pairs = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in values.items())
+    spark.sql(f"ALTER TABLE {qualified(db, name)} SET TBLPROPERTIES ({pairs})")
+
+
+def _properties(spark: SparkSession, db: str, name: str, prefix: str) -> dict[str, str]:
+    rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(db, name)}").where(F.col("key").startswith(prefix)).collect()
+    return {r.key: r.value for r in rows}
 
 
 def stored_constraints(spark: SparkSession, db: str, name: str) -> list[str]:
-    props = spark.sql(f"SHOW TBLPROPERTIES {qualified(db, name)}").where(
-        F.col("key").startswith(CONSTRAINT_PROPERTY)).select("key").collect()
-    return sorted(r.key[len(CONSTRAINT_PROPERTY):] for r in props)
+    return sorted(k[len(CONSTRAINT_PROPERTY):] for k in _properties(spark, db, name, CONSTRAINT_PROPERTY))
+
+
+def with_stored_checks(spark: SparkSession, db: str, table: Table) -> Table:
+    """``table`` as its stored rows in ``db`` are bound: the model's rules and the checks attached there since."""
+    if not spark.catalog.tableExists(f"{db}.{table.name}"):
+        return table
+    for key, predicate in sorted(_properties(spark, db, table.name, PREDICATE_PROPERTY).items()):
+        table = table.with_constraint(sql_check(key[len(PREDICATE_PROPERTY):], table.name, predicate))
+    return table
+
+
+def replace_table(spark: SparkSession, db: str, name: str, fresh: str) -> None:
+    """Put the written table ``fresh`` in the place of ``name``, whose constraints it takes over.
+
+    Readers of ``name`` find either all old or all new rows. ``fresh`` may have been computed from ``name``.
+    """
+    constraints = _properties(spark, db, name, "cobbler.")
+    if constraints:
+        _set_properties(spark, db, fresh, constraints)
+    old = f"{name}_before_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"ALTER TABLE {qualified(db, name)} RENAME TO {qualified(db, old)}")
+    spark.sql(f"ALTER TABLE {qualified(db, fresh)} RENAME TO {qualified(db, name)}")
+    spark.sql(f"DROP TABLE {qualified(db, old)}")
+
+
+def partition_writer(spark: SparkSession) -> SparkSession:
+    """A session over the same tables that overwrites single partitions; the setting of ``spark`` itself stays."""
+    session = spark.newSession()
+    for key in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(key, spark.conf.get(key))
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    return session
 
 
 def add_constraint(spark: SparkSession, tables: dict[str, DataFrame], table: Table, rule: Check | ForeignKey,
@@ -165,25 +210,35 @@ def append(spark: SparkSession, batch: DataFrame, table: Table | str, db: str, a
     """Append a raw batch to a stored table after judging every row.
 
     ``parents`` maps parent table names to their stored (or conformed) rows;
-    foreign keys match any of them. The batch's primary keys must be unique
-    within the batch and new to the stored table. ``on_error="fail"`` writes
+    foreign keys match any of them. Checks attached to the stored table count too.
+    The batch's primary keys must be unique within the batch and new to the stored table. ``on_error="fail"`` writes
     nothing if any row is bad; ``"quarantine"`` appends the good rows and
-    stores the rejected ones, with their labels, in ``<table>_rejects``.
+    stores the rejected ones, with their labels and as ``record`` the values that arrived, in ``<table>_rejects``.
     Rejects are read back from that table, so they do not change afterwards.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     t = model.table(table) if isinstance(table, str) else table
     ensure_table(spark, t, db)
+    t = with_stored_checks(spark, db, t)
     target = qualified(db, t.name)
     # Another session (a stream, another job) may have written since this one listed the files.
     spark.catalog.refreshTable(f"{db}.{t.name}")
     parents = parents or {}
     keys = {fk.name: parent_keys(parents[fk.parent], fk) for fk in t.foreign_keys if fk.parent in parents}
     conformed = conform(batch, t, with_raw=True)
-    judged = judge(conformed, t, as_of, keys, stored_keys=spark.table(target)).drop("load_violations")
+    judged = judge(conformed, t, as_of, keys, stored_keys=spark.table(target), keep_raw=True).drop("load_violations")
+    judged = judged.withColumn("record", F.when(F.size("violations") > 0, arrived(judged, t)))
+    judged = judged.drop(*[c for c in judged.columns if c.startswith(RAW_PREFIX)])
     stage = _stage(spark, judged.withColumn("batch_id", F.lit(uuid.uuid4().hex)), db, t.name)
-    staged = spark.table(qualified(db, stage))
+    try:
+        return _append_staged(spark, judged, spark.table(qualified(db, stage)), t, db, on_error)
+    finally:
+        spark.sql(f"DROP TABLE {qualified(db, stage)}")
+
+
+def _append_staged(spark: SparkSession, judged: DataFrame, staged: DataFrame, t: Table, db: str, on_error: str) -> AppendResult:
+    target = qualified(db, t.name)
     counts = staged.agg(F.count(F.lit(1)).alias("n"),
                         F.count_if(F.size("violations") > 0).alias("bad")).first()
     rows_in, rows_bad = counts["n"], counts["bad"]
@@ -203,20 +258,20 @@ def append(spark: SparkSession, batch: DataFrame, table: Table | str, db: str, a
         rejects = spark.table(rejects_table).where(F.col("batch_id") == batch_id).drop("batch_id")
     else:
         rejects = spark.createDataFrame([], judged.schema)
-    spark.sql(f"DROP TABLE {qualified(db, stage)}")
     return AppendResult(rows_in, rows_bad, written, rejects)
 
 
-def add_constraints(spark: SparkSession, db: str, names: list[str] | tuple[str, ...], as_of=None) -> DataFrame:
-    """Attach each named check or foreign key to the stored tables of ``db``, in order.
+def add_constraints(spark: SparkSession, db: str, names: list | tuple, as_of=None) -> DataFrame:
+    """Attach each check or foreign key, given itself or by its name in the model, to the stored tables of ``db``, in order.
 
     A constraint that stored rows already break is refused and not stored; it
     does not affect the others. All violation counts are computed in one job
     (one aggregate per constraint); accepted constraints are recorded as table
-    properties. Returns ``constraint_name, table_name, n_violations, added``.
+    properties, and later writes obey checks that have a SQL predicate.
+    Returns ``constraint_name, table_name, n_violations, added``.
     """
     tables = {n: spark.table(qualified(db, n)) for n in model.TABLES if spark.catalog.tableExists(f"{db}.{n}")}
-    rules = [model.CHECKS.get(n) or model.FOREIGN_KEYS[n] for n in names]
+    rules = [n if isinstance(n, (Check, ForeignKey)) else model.CHECKS.get(n) or model.FOREIGN_KEYS[n] for n in names]
     counts = [
         constraint_violations(tables, r, as_of).agg(F.count(F.lit(1)).alias("n_violations"))
         .select(F.lit(i).alias("i"), "n_violations")

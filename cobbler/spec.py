@@ -11,6 +11,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,22 @@ class Col:
 
 @dataclass(frozen=True)
 class Check:
-    """A CHECK rule: ``test(as_of)`` is the predicate that must not be FALSE."""
+    """A CHECK rule: ``test(as_of)`` is the predicate that must not be FALSE.
+
+    ``sql`` is the predicate as text, for checks that are stored with their table.
+    """
 
     name: str
     table: str
     column: str
     test: Callable[[Column], Column]
     text: str
+    sql: str | None = None
+
+
+def sql_check(name: str, table: str, predicate: str) -> Check:
+    """A check given as a SQL predicate over the columns of ``table``, such as ``quantity > 0``."""
+    return Check(name, table, "", lambda as_of: F.expr(predicate), predicate, predicate)
 
 
 @dataclass(frozen=True)

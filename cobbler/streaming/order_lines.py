@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from cobbler import model
 from cobbler.operators.keys import parent_keys
 from cobbler.operators.validate import judge
-from cobbler.plans.store import qualified
+from cobbler.plans.store import qualified, with_stored_checks
 from cobbler.sources.conform import conform
 from cobbler.sources.raw import raw_schema
 from cobbler.streaming.marks import batch_mark
@@ -65,7 +65,7 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
     The verdicts are written before any target is touched, so appending the
     accepted rows cannot change which rows are rejected.
     """
-    t = model.table("order_lines")
+    t = with_stored_checks(spark, db, model.table("order_lines"))
     keys = {fk.name: parent_keys(parents[fk.parent], fk) for fk in t.foreign_keys}
     conf = conform(batch, t, keep=("received_at",), with_raw=True)
     own = judge(conf, t, as_of, keys, with_pk=False).drop("load_violations")
