@@ -17,31 +17,22 @@ from .storage import stored
 
 CELLS_LOG2 = 20  # of the table that tells frequent shingles from rare ones
 PIECES = 16  # that the table is summed up in
-KNOWN_WORDS = 1 << 20  # words whose hashes a task remembers
 TILE_SHINGLES = 4_000_000  # in the sets that a task compares at once
 
 
-class Shingles:
-    """Sorted distinct hashes of the ``words``-word shingles of texts; A-Z in lower case."""
-
-    def __init__(self, words: int):
-        self.words, self.known = words, {}
-
-    def __call__(self, text: bytes | None) -> np.ndarray:
-        words = (text or b"").lower().split()  # on bytes, both touch ASCII only
-        if not words:
-            return np.zeros(0, np.uint64)
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        for word in set(words).difference(self.known):
-            self.known[word] = xxhash.xxh3_64_intdigest(word)
-        hashes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        size = min(self.words, len(words))  # a shorter text is one shingle
-        mixed = np.full(len(words) - size + 1, size, np.uint64)
-        for i in range(size):
-            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(mixed)]
-        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-        return np.unique(mixed ^ mixed >> np.uint64(32))
+def shingles(text: bytes | None, words: int) -> np.ndarray:
+    """Sorted distinct hashes of a text's shingles of ``words`` words; A-Z in lower case. A shorter text is one shingle."""
+    found = (text or b"").lower().split()  # on bytes, both touch ASCII only
+    if not found:
+        return np.zeros(0, np.uint64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
+    size = min(words, len(found))
+    mixed = np.full(len(found) - size + 1, size, np.uint64)
+    for i in range(size):
+        mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[i:i + len(mixed)]
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    mixed = np.sort(mixed ^ mixed >> np.uint64(32))
+    return mixed[np.r_[True, mixed[1:] != mixed[:-1]]]
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -52,10 +43,11 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     fewer words than a shingle is one shingle. A null or empty text has none and is linked with nothing. A null ``doc_id``
     is never the smallest unless a component has no other.
 
-    No link is missed. Two similar sets share one of their rarest shingles, so all sets that hold such a shingle go to
-    the tile of the first of them. A tile is compared in bands of similar size: bit counts of hashed bitmaps
-    bound the overlap from above, and only pairs that may reach it are intersected. Equal sets are compared once. A hot
-    tile is compared in parts, each with the tile's first set; only sets not linked to that one then visit the other parts.
+    No link is missed. Two similar sets share one of their rarest shingles and differ little in size. So the sets that hold
+    such a shingle are sorted by size and cut into bands wherever the next one is too large to be similar; each band goes to
+    the tile of its first set. In a tile, bit counts of hashed bitmaps bound the overlap from above, and only pairs
+    that may reach it are intersected. Equal sets are compared once. A hot tile is compared in parts, each with the
+    tile's first set; only sets not linked to that one then visit the other parts.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie between 1 and 100")
@@ -63,7 +55,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     first = F.min(F.struct(*ROW_KEY)).alias("first")
     sets = stored(rows.where("n_shingles > 0").groupBy("set_id").agg(first, F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
                   .select("set_id", "first.*", "doc_id", "n"), "distinct-sets")
-    placed = stored(_tiles(rows.join(sets, ["set_id", *ROW_KEY], "left_semi"), sets), "tiles")
+    placed = stored(_tiles(rows.join(sets, ["set_id", *ROW_KEY], "left_semi"), sets, percent), "tiles")
     texts = docs.select(*row_key(), "text")
     links = stored(_links(placed, texts, shingle_words, percent), "links")
     groups = connected_components(links)
@@ -84,10 +76,10 @@ def shingle_frequency(docs: DataFrame, words: int) -> np.ndarray:
     size = (1 << CELLS_LOG2) // PIECES
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, counts = Shingles(words), np.zeros(1 << CELLS_LOG2, np.int64)
+        counts = np.zeros(1 << CELLS_LOG2, np.int64)
         for batch in batches:
             for text in batch.column(0).cast(pa.binary()):
-                np.add.at(counts, _cells(shingles(text.as_py())), 1)
+                np.add.at(counts, _cells(shingles(text.as_py(), words)), 1)
         pieces = [zstandard.compress(piece.tobytes()) for piece in counts.reshape(PIECES, size)]
         yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array(pieces, pa.binary())], ["piece", "counts"])
 
@@ -119,11 +111,10 @@ def rare_shingles(docs: DataFrame, words: int, percent: int, frequency: np.ndarr
     shared = docs.sparkSession.sparkContext.broadcast(frequency)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = Shingles(words)
         for batch in batches:
             ids, sizes, rare = [], [], []
             for text in batch.column(3).cast(pa.binary()):
-                found = shingles(text.as_py())
+                found = shingles(text.as_py(), words)
                 most = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 rare.append(found[np.lexsort((found, shared.value[_cells(found)]))[:most]])
                 ids.append(xxhash.xxh3_64_intdigest(found.tobytes()))
@@ -137,11 +128,13 @@ def rare_shingles(docs: DataFrame, words: int, percent: int, frequency: np.ndarr
     return wanted.mapInArrow(read, "doc_id long, id_key string, text_key long, set_id long, n_shingles long, rare array<long>")
 
 
-def _tiles(rows: DataFrame, sets: DataFrame) -> DataFrame:
+def _tiles(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Where each set is compared: ``tile``, named by its first set, and ``part`` of ``parts``."""
-    same = Window.partitionBy("shingle").orderBy("set_id")
-    met = (rows.select("set_id", F.explode("rare").alias("shingle")).withColumn("tile", F.min("set_id").over(same))
-           .where("tile != set_id").select("tile", "set_id").distinct())
+    same = Window.partitionBy("shingle").orderBy("n_shingles", "set_id")
+    smaller = F.lag("n_shingles").over(same)
+    starts = F.when(smaller.isNull() | (100 * smaller < percent * F.col("n_shingles")), F.col("set_id"))
+    met = (rows.select("set_id", "n_shingles", F.explode("rare").alias("shingle")).withColumn("starts", starts)
+           .withColumn("tile", F.last("starts", ignorenulls=True).over(same)).where("tile != set_id").select("tile", "set_id").distinct())
     members = met.unionByName(met.select("tile", F.col("tile").alias("set_id")).distinct()).join(sets.drop("doc_id"), "set_id")
     parts = members.groupBy("tile").agg(F.ceil(F.sum("n") / TILE_SHINGLES).cast("int").alias("parts"))
     every = F.sequence(F.lit(0), F.col("parts") - 1)
@@ -165,7 +158,7 @@ def _visits(hot: DataFrame, groups: DataFrame) -> DataFrame:
 def _links(placed: DataFrame, texts: DataFrame, words: int, percent: int, visitors: bool = False) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets of each part of a tile; with ``visitors``, those between them and the others."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, visits, sets in _parts(batches, Shingles(words)):
+        for ids, visits, sets in _parts(batches, words):
             pairs = np.array(list(linked_sets(sets, percent, np.array(visits) if visitors else None)), np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays([pa.array(np.array(ids, np.int64)[pairs[:, side]]) for side in (0, 1)], ["a", "b"])
 
@@ -173,7 +166,7 @@ def _links(placed: DataFrame, texts: DataFrame, words: int, percent: int, visito
     return rows.repartition("place").sortWithinPartitions("place", "set_id").mapInArrow(compare, "a long, b long")
 
 
-def _parts(batches: Iterator[pa.RecordBatch], shingles: Shingles) -> Iterator[tuple[list, list, list]]:
+def _parts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list, list, list]]:
     """The sets of one place after the other: their ids, whether they visit, and their shingles."""
     here, ids, visits, sets = None, [], [], []
     for batch in batches:
@@ -185,7 +178,7 @@ def _parts(batches: Iterator[pa.RecordBatch], shingles: Shingles) -> Iterator[tu
             if not ids or set_id != ids[-1]:  # repeated rows share a set
                 ids.append(set_id)
                 visits.append(visit)
-                sets.append(shingles(text.as_py()))
+                sets.append(shingles(text.as_py(), words))
     if len(ids) > 1:
         yield ids, visits, sets
 
