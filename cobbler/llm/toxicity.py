@@ -7,15 +7,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .storage import stored
 
-SIZES = (4, 5)  # bytes in an n-gram
+SIZES = (4, 5)  # characters in an n-gram
 BUCKETS = 1 << 18
 LEARN_ROWS = 16_000  # labelled documents to learn from, at most
+LEARN_PARTS = 16  # in which they are stored, so that as many sums reach the driver at any size
 EXACT = 2.0 ** 30  # sums are taken in whole parts of 1 / EXACT, so that their order doesn't matter
 
 
@@ -42,7 +42,7 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
         marked = marked.where(may_learn)
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LEARN_ROWS)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    rows = stored(texts.mapInArrow(_present, "toxic int, buckets binary"), "labelled")
+    rows = stored(texts.mapInArrow(_present, "toxic int, buckets binary").repartition(LEARN_PARTS), "labelled")
     totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 12.0 if 1 in totals else -12.0)
@@ -130,8 +130,9 @@ def _scores(texts: pa.Array, weights: np.ndarray, offset: float) -> np.ndarray:
 def _buckets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The distinct n-gram buckets of each text, in lower case."""
     last = np.zeros(BUCKETS, np.int64)
-    for text in pc.utf8_lower(texts).cast(pa.binary()):
-        data = np.frombuffer(b" " + (text.as_py() or b"") + b" ", np.uint8).astype(np.uint32)
+    for text in texts.cast(pa.binary()):
+        lower = (text.as_py() or b"").decode(errors="replace").lower()
+        data = np.frombuffer(f" {lower} ".encode("utf-32-le"), np.uint32)
         grams, found = data, []
         for size in range(2, max(SIZES) + 1):
             grams = grams[:-1] * np.uint32(0x01000193) ^ data[size - 1:]
@@ -183,10 +184,10 @@ def _slopes(weights: np.ndarray):
 
 def drop_toxic(docs: DataFrame, model: Model, threshold: float = 0.3) -> DataFrame:
     """The rows of ``docs`` that score under ``threshold``, all columns unchanged."""
-    weights, offset, at = model.weights, model.offset, docs.columns.index("text")
+    weights, offset = model.weights, model.offset
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(_scores(batch.column(at), weights, offset) < threshold))
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        return pa.array(_scores(texts, weights, offset), pa.float64())
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(toxicity("text") < threshold)  # only texts and scores pass through Python
