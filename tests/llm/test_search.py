@@ -58,3 +58,26 @@ def test_nearest_codes_are_exact(spark):
     assert hamming.nearest_codes(docs.where("vec_id < 4"), F.col("vec_id") % 25 == 0, 10).count() == 3
     assert hamming.nearest_codes(docs.limit(0), F.col("vec_id") % 25 == 0, 10).count() == 0
     assert hamming.sign_codes(frame(spark, vectors(40))).count() == 41
+
+
+def test_equal_scores_go_to_the_smaller_id(spark):
+    # Made up: all candidates are equally near to vector 0, a third of them are the same vector.
+    points = np.eye(200)[:, :200] + np.eye(200)[0]
+    points[0] = np.eye(200)[0]
+    points[40:100] = points[40]
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>").repartition(4)
+    out = neighbours.nearest_vectors(rows, F.col("vec_id") == 0, 20).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in out] == [(i, 1.0) for i in range(1, 21)]
+
+
+def test_recall_on_more_rows_than_are_fitted_on(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "FIT_ROWS", 1_000)
+    rng = np.random.default_rng(4)
+    centres = rng.standard_normal((40, 24))
+    points = centres[np.arange(6_000) % 40] + 0.3 * rng.standard_normal((6_000, 24))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    out = neighbours.nearest_vectors(rows, F.col("vec_id") % 100 == 0, 20).collect()
+    exact = points[::100] @ points.T
+    exact[np.arange(60), np.arange(0, 6_000, 100)] = -np.inf
+    true = {(q * 100, int(i)) for q, row in enumerate(exact) for i in np.argsort(-row)[:20]}
+    assert len(true & {(r.query_id, r.vec_id) for r in out}) >= 0.9 * len(true)
