@@ -42,8 +42,8 @@ class Formatter:
 
 
 def escape(text: str) -> str:
-    """Keep a text from holding a marker: ``unescape`` gives it back."""
-    return text.replace("\\", "\\\\").replace(OPEN, "<\\|")
+    """Keep a text from holding a marker, also together with what stands before or after it: ``unescape`` gives it back."""
+    return text.replace("\\", "\\\\").replace("|", "\\|")
 
 
 def unescape(text: str) -> str:
@@ -55,18 +55,19 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
     ``turns`` needs ``conv_id``, ``turn``, ``role`` and ``text``, or instead of the text ``parts``, an array of ``PART``
     whose types are text, image, audio or document (a part of another type counts as text). Other columns
-    are ignored. Returns ``conv_id``, ``formatted``, ``loss`` (spans of code points, one for each assistant's
+    are ignored, also one named ``parts`` that is no array. Returns ``conv_id``, ``formatted``, ``loss`` (spans of code points, one for each assistant's
     turn, the end exclusive) and ``attachments`` (``name`` of the placeholder, ``uri`` and the ``tokens`` it
     expands to), in order.
 
     Turns are sorted by ``turn``, then role and content; nulls come first, repeated rows stay. A null role or text is
-    empty. Rows with a null ``conv_id`` form one conversation. A conversation is built in one task, as it is one text.
+    empty. A row with a null ``conv_id`` is a conversation of its own. A conversation is built in one task, as it is one text.
     """
-    parts = F.col("parts").cast(f"array<{PART}>") if "parts" in turns.columns else F.array(F.struct(
+    parts = F.col("parts").cast(f"array<{PART}>") if dict(turns.dtypes).get("parts", "").startswith("array") else F.array(F.struct(
         F.lit("text").alias("type"), "text", F.lit(None).cast("string").alias("uri"), F.lit(None).cast("double").alias("units")))
     turn = F.struct("turn", "role", F.coalesce(parts, F.array().cast(f"array<{PART}>")).alias("parts"))
-    rows = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return rows.mapInArrow(_format, OUTPUT)
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id()).alias("alone")
+    rows = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"), alone).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    return rows.drop("alone").mapInArrow(_format, OUTPUT)
 
 
 def _format(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
