@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cobbler.jobs.loading import loaded_database, loaded_model
 from cobbler.jobs.rules import conformed_model
 from cobbler.model import DEFAULT_AS_OF
-from cobbler.plans import reports
+from cobbler.plans import reports, sales
 from cobbler.plans.export import export_orders_by_month as export_orders
-from cobbler.plans.store import qualified
+from cobbler.plans.masking import write_masked_model
+from cobbler.plans.store import new_database, qualified
 
 
 def monthly_revenue_by_currency(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -59,3 +62,25 @@ def orders_without_lines(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 def variant_price_coverage(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per loaded product: variants, priced variants and the price range."""
     return reports.variant_price_coverage(loaded_model(spark, root, as_of))
+
+
+def build_sales_facts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Store one flat table of all lines sold, for BI tools."""
+    target = qualified(new_database(spark, "facts"), "sales_facts")
+    sales.sales_facts(loaded_model(spark, root, as_of)).write.format("parquet").saveAsTable(target)
+    return spark.table(target)
+
+
+def companion_products(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The five products most often bought together with each product."""
+    return sales.companion_products(loaded_model(spark, root, as_of))
+
+
+def mask_model_copy(spark: SparkSession, root: str, secret: bytes | None = None, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write a masked copy of the loaded model and return its orders.
+
+    Copies made with the same ``secret`` join with each other; without one, a new secret is drawn and forgotten.
+    """
+    db = new_database(spark, "masked")
+    masked = write_masked_model(spark, loaded_model(spark, root, as_of), db, secret or secrets.token_bytes(32))
+    return masked["orders"].select("order_id", "order_date", "total_price", "use_coupon", "card_token", "customer_token")

@@ -21,6 +21,7 @@ from cobbler.operators import (
     validate,
     validate_lookups,
 )
+from cobbler.operators.letter_case import case_report
 from cobbler.sources import conform, read_raw
 
 
@@ -265,3 +266,8 @@ def validate_custom_order_lines(spark: SparkSession, root: str, as_of: str = DEF
 def validate_lookups_job(spark: SparkSession, root: str) -> DataFrame:
     """Label every allowed-value row of the four lists with the rules it breaks."""
     return validate_lookups(read_raw(spark, root, "lookup_values"))
+
+
+def compare_case_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each text key would reject if letter case doesn't count and if it does."""
+    return case_report(conformed_model(spark, root))

@@ -100,8 +100,8 @@ SHOP_CHECKS = (
 # Columns added to existing tables after creation (nullable, NULL in old rows).
 ADDED_COLUMNS = {"orders": "use_coupon", "customers": "coupon"}
 
-# Names that exports of the shop's first database give to these columns.
-EARLIER_NAMES = {"owner_id": "CustomerID", "coupon": "Cupon", "use_coupon": "useCupon",
+# Names that exports of the shop's first database give to these columns; some call the owner's email CustomerID, some the id.
+EARLIER_NAMES = {"owner_id": "CustomerID", "customer_email": "CustomerID", "coupon": "Cupon", "use_coupon": "useCupon",
                  "personalization": "PersonalizationContent"}
 
 # The schema drops its tables in this order; each comes after all that reference it.

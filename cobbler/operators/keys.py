@@ -140,3 +140,41 @@ def blocked_changes(batch: DataFrame, table: Table | str, stored: dict[str, Data
         children = {fk.name: stored[fk.child] for fk in model.children_of(t.name) if fk.child in stored}
         return referenced_keys(batch, t, children)
     raise ValueError("action must be 'insert' or 'delete'")
+
+
+def blocked_key_changes(changes: DataFrame, table: Table | str, stored: dict[str, DataFrame]) -> DataFrame:
+    """Changes of a batch that break a key once the whole batch is applied.
+
+    ``changes`` has the columns ``old_<key>`` and ``new_<key>`` for each column of the primary key; without an old key (a
+    NULL part) a change inserts a row, without a new one it deletes it. ``stored`` maps table names to their rows. Only the
+    net effect counts: a key that one change frees may be taken by another, so two rows can swap their keys. Returns the
+    blocked changes with ``violations``: the primary key if the new key would be held twice, and each foreign key whose
+    children would lose the old one. Old keys that no stored row holds change nothing.
+    """
+    t = model.table(table) if isinstance(table, str) else table
+    names = list(t.key)
+    side = lambda prefix: [norm_key(F.col(f"{prefix}_{c}"), t.col(c).type).alias(c) for c in names]
+    flags = ("held", "freed", "taken")
+    present = _all_not_null([F.col(c) for c in names])
+    keys = lambda df, key, what: df.select(*key, *[F.lit(int(f == what)).alias(f) for f in flags]).where(present)
+    batch = keys(changes, side("old"), "freed").unionByName(keys(changes, side("new"), "taken"))
+    own = keys(stored[t.name], [norm_key(F.col(c), t.col(c).type).alias(c) for c in names], "held")
+    after = (batch.unionByName(own.join(batch.select(*names).distinct(), names, "left_semi")).groupBy(*names)
+             .agg(*[F.sum(f).alias(f) for f in flags]))
+    remain = F.col("held") - F.least("held", "freed") + F.col("taken")
+    twice = after.where((F.col("taken") > 0) & (remain > 1)).select(*names, F.array(F.lit(t.pk)).alias("new_violations"))
+    gone = after.where((F.col("held") > 0) & (remain == 0)).select(*names)
+    children = {fk.name: stored[fk.child] for fk in model.children_of(t.name) if fk.child in stored}
+    lost = twice.limit(0).withColumnRenamed("new_violations", "old_violations")
+    if children:
+        used = referenced_keys(gone, t, children)
+        broken = F.array_compact(F.array(*[F.when(F.col(f"n_{model.FOREIGN_KEYS[n].child}") > 0, F.lit(n)) for n in sorted(children)]))
+        lost = used.select(*names, broken.alias("old_violations"))
+    rows = changes
+    for prefix, found in (("old", lost), ("new", twice)):
+        found = found.select(*[F.col(c).alias(f"_{prefix}_{c}") for c in names], f"{prefix}_violations")
+        match = [k == found[f"_{prefix}_{c}"] for k, c in zip(side(prefix), names)]
+        rows = rows.join(found, reduce(lambda a, b: a & b, match), "left")
+    none = F.array().cast("array<string>")
+    return rows.select(*changes.columns, F.concat(F.coalesce("old_violations", none), F.coalesce("new_violations", none)).alias("violations")).where(
+        F.size("violations") > 0)

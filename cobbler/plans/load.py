@@ -209,3 +209,14 @@ def cascade_counts(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_o
         return spark.createDataFrame(counts.collect(), counts.schema)  # one row per foreign key
     finally:
         drop_staged(spark, db, run_id)
+
+
+def stored_values(spark: SparkSession, db: str) -> DataFrame:
+    """Per column of the stored model: the rows of its table and how many hold a value there."""
+    parts = []
+    for name, t in model.TABLES.items():
+        spark.catalog.refreshTable(f"{db}.{name}")
+        counts = spark.table(qualified(db, name)).agg(F.count("*").alias("n_rows"), *[F.count(c).alias(f"n_{c}") for c in t.names])
+        parts.append(counts.select(F.lit(name).alias("table_name"), "n_rows", F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in t.names]), F.array(*[F.col(f"n_{c}") for c in t.names]))).alias("column_name", "n_values")))
+    return _union(parts).select("table_name", "column_name", "n_rows", "n_values")

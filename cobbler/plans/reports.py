@@ -115,7 +115,7 @@ def interest_conversion(tables: dict[str, DataFrame]) -> DataFrame:
                     (F.col("n_converted") / F.col("n_followers")).cast("double").alias("rate")))
 
 
-def approx_buyers_by_month(tables: dict[str, DataFrame], rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+def approx_buyers_by_month(tables: dict[str, DataFrame], rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Distinct paying customers per order month, estimated with HyperLogLog++.
 
     Months whose estimate is below ``exact_below`` are counted exactly: only

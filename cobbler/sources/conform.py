@@ -39,10 +39,12 @@ def _resolve(df: DataFrame, table: Table) -> dict[str, str]:
         hit = by_simple.get(_simple(col.name))
         if hit is None and col.name in table.source_columns:
             hit = by_simple.get(_simple(table.source_columns[col.name]))
-        if hit is None and col.name in model.EARLIER_NAMES:
-            hit = by_simple.get(_simple(model.EARLIER_NAMES[col.name]))
         if hit is not None:
             out[col.name] = hit
+    for col in table.columns:  # an earlier name counts where no column has the present one
+        hit = by_simple.get(_simple(model.EARLIER_NAMES.get(col.name, "")))
+        if col.name not in out and hit is not None and hit not in out.values():
+            out[col.name] = hit
     return out
 
 
