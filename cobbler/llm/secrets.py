@@ -25,6 +25,7 @@ KINDS = [*CERTAIN, *WEAK]
 ROLES = {"assign": "secret", "access": "identifier", "hex": "secret", "identifier": "identifier", "random": "secret", "endpoint": "endpoint"}
 NEEDS = {"identifier": ["secret"], "random": ["identifier"], "endpoint": ["identifier", "secret"]}
 SPANS = "array<struct<start:int,kind:int,end:int>>"
+AT_ONCE = 200  # matches handled before their results are set aside, so that work grows with their number, not its square
 
 
 def find_secrets(docs: DataFrame, scope: int = 300) -> DataFrame:
@@ -64,8 +65,20 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         return F.struct(end.alias("at"), F.when(longer, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
     empty = F.array().cast(SPANS)
-    first = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(matches, first, step, lambda s: s["spans"])).otherwise(empty)
+
+    def some(state: Column, found: Column) -> Column:
+        done = F.aggregate(found, F.struct(state["at"].alias("at"), empty.alias("spans")), step)
+        return F.struct(done["at"].alias("at"), F.array_append(state["parts"], done["spans"]).alias("parts"))
+
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+    return F.when(text.rlike(pattern), F.aggregate(_groups(matches), first, some, lambda s: F.flatten(s["parts"]))).otherwise(empty)
+
+
+def _groups(values: Column) -> Column:
+    """An array cut into arrays of ``AT_ONCE`` values."""
+    cut = lambda v: F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / AT_ONCE).cast("int")),
+                                lambda i: F.slice(v, i * AT_ONCE + 1, AT_ONCE))
+    return F.flatten(F.transform(F.array(values), cut))  # names the values, so that they are computed once
 
 
 def _linked(found: DataFrame, scope: int) -> DataFrame:
@@ -104,13 +117,24 @@ def redact_secrets(docs: DataFrame, scope: int = 300, mark: str = "[secret]") ->
     rows = docs.select(F.struct("*").alias("doc"), *row_key()).join(found, ROW_KEY, "left")
     text = F.col("doc.text")
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= state["at"], F.concat(state["out"], before, F.lit(mark))).otherwise(state["out"]).alias("out"))
+    def some(state: Column, spans: Column) -> Column:
+        """Clean the piece of text from the last span handled to the end of these."""
+        start = state["at"]
+        end = F.greatest(start, F.array_max(F.transform(spans, lambda s: s["end"])))
+        piece = F.substring(text, start + 1, end - start)
+
+        def step(done: Column, span: Column, piece: Column) -> Column:
+            before = F.substring(piece, done["at"] - start + 1, span["start"] - done["at"])
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                            F.when(span["start"] >= done["at"], F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"]).alias("out"))
+
+        clean = F.transform(F.array(piece), lambda p: F.aggregate(
+            spans, F.struct(start.alias("at"), F.lit("").alias("out")), lambda done, span: step(done, span, p), lambda done: done["out"]))
+        return F.struct(end.alias("at"), F.concat(state["parts"], clean).alias("parts"))
 
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", first, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text)))
+    clean = F.aggregate(_groups(F.col("spans")), first, some, rest)
     changed = F.col("doc").withField("text", F.when(F.col("spans").isNull(), text).otherwise(clean))
     if "n_chars" in docs.columns:
         length = F.length(clean).cast(docs.schema["n_chars"].dataType)
