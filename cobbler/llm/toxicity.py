@@ -15,7 +15,7 @@ from .storage import stored
 SIZES = (4, 5)  # characters in an n-gram
 BUCKETS = 1 << 18
 LEARN_ROWS = 16_000  # labelled documents to learn from, at most
-LEARN_PARTS = 16  # in which they are stored, so that as many sums reach the driver at any size
+LEARN_PARTS = 16  # tasks that read them, at most, so that no more sums reach the driver at any size
 EXACT = 2.0 ** 30  # sums are taken in whole parts of 1 / EXACT, so that their order doesn't matter
 
 
@@ -42,7 +42,7 @@ def learn(docs: DataFrame, labels: DataFrame, may_learn: Column | None = None) -
         marked = marked.where(may_learn)
     chosen = marked.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(LEARN_ROWS)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    rows = stored(texts.mapInArrow(_present, "toxic int, buckets binary").repartition(LEARN_PARTS), "labelled")
+    rows = stored(texts.mapInArrow(_present, "toxic int, buckets binary"), "labelled").coalesce(LEARN_PARTS)
     totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 12.0 if 1 in totals else -12.0)
