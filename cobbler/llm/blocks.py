@@ -48,7 +48,7 @@ def packed(docs: DataFrame, block_words: int | None = None) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, made = TaskContext.get().partitionId() << 32, 0
-        number, ids, texts, size = _numbering(), [], [], 0
+        number, ids, texts, size = numbering(), [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 words = (text.as_py() or b"").split()
@@ -58,14 +58,15 @@ def packed(docs: DataFrame, block_words: int | None = None) -> DataFrame:
                 if size >= full:
                     yield _row(first + made, number, ids, texts)
                     made += 1
-                    number, ids, texts, size = _numbering(), [], [], 0
+                    number, ids, texts, size = numbering(), [], [], 0
         if ids:
             yield _row(first + made, number, ids, texts)
 
     return stored(docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(pack, SCHEMA), "blocks")
 
 
-def _numbering() -> defaultdict:
+def numbering() -> defaultdict:
+    """Numbers words from 0 on, in the order in which they are first asked for."""
     number: defaultdict = defaultdict()
     number.default_factory = number.__len__
     return number

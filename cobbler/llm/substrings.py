@@ -10,10 +10,11 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .blocks import Block, packed, unpack
+from .blocks import Block, numbering, packed, unpack
 from .storage import stored
 
 MINIMISER_WORDS = 8
+SORT_BYTES = 8 << 20  # of packed runs that a task sorts at once; a larger minimiser is sorted as a whole
 NONE = np.uint64(2**64 - 1)
 
 
@@ -29,6 +30,8 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame
     as one packed string. Equal windows share their minimiser, so only runs whose minimiser occurs
     twice travel at all, each distinct string of a block once. A minimiser that holds a large part of
     all runs is hot: its windows choose again among the other m-grams they hold, which spreads them.
+    Each bucket sorts its windows, so that equal ones stand side by side and are counted exactly. Texts
+    may be of any length: a document is never split, and its block takes memory in proportion to it.
     """
     if window_words < MINIMISER_WORDS:
         raise ValueError(f"a window must have at least {MINIMISER_WORDS} words")
@@ -157,38 +160,72 @@ def _run_rows(block_id: int, runs: dict[tuple[int, bytes], list[int]]) -> Iterat
 def _repeated_windows(window_words: int):
     """Compare the windows of each minimiser's runs; return where the repeated ones start."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        minimiser, seen = None, {}  # the minimiser's windows, with their place until they occur again
-        for batch in batches:
-            homes, starts, lengths = [], [], []
-            for key, home, at, run in zip(*(c.to_pylist() for c in batch.columns)):
-                if key != minimiser:
-                    minimiser, seen = key, {}
-                gaps = [0, *(np.flatnonzero(np.frombuffer(run, np.uint8) == 32) + 1).tolist(), len(run) + 1]
-                flags = np.zeros(len(gaps) - window_words, bool)
-                for i in range(len(flags)):
-                    window = run[gaps[i]:gaps[i + window_words] - 1]
-                    if window not in seen:
-                        flags[i] = len(at) > 1
-                        seen[window] = None if flags[i] else (home, at[0] + i)
-                        continue
-                    flags[i] = True
-                    if seen[window]:
-                        homes.append(seen[window][0])
-                        starts.append([seen[window][1]])
-                        lengths.append([1])
-                        seen[window] = None
-                edges = np.flatnonzero(np.diff(np.r_[False, flags, False])).reshape(-1, 2).tolist()
-                for low, high in edges:
-                    homes.append(home)
-                    starts.append([s + low for s in at])
-                    lengths.append([high - low] * len(at))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(homes, pa.int64()), pa.array(starts, pa.list_(pa.int32())), pa.array(lengths, pa.list_(pa.int32()))],
-                ["home", "starts", "lengths"])
+        for runs in _whole_minimisers(batches):
+            yield _stretches(runs, window_words)
 
     return compare
 
 
+def _whole_minimisers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sorted runs in tables of ``SORT_BYTES`` or more that split no minimiser."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size < SORT_BYTES:
+            continue
+        keys = batch.column("minimiser").to_numpy()
+        ended = int(np.searchsorted(keys, keys[-1]))  # runs of the last minimiser may follow
+        if ended:
+            yield pa.Table.from_batches([*waiting[:-1], batch.slice(0, ended)])
+            waiting = [batch.slice(ended)]
+            size = waiting[0].nbytes
+    if sum(map(len, waiting)):
+        yield pa.Table.from_batches(waiting)
+
+
+def _stretches(runs: pa.Table, window_words: int) -> pa.RecordBatch:
+    """Stretches of repeated windows in ``runs``, a row for each, with its place in every copy of the run."""
+    number = numbering()
+    words = [np.fromiter(map(number.__getitem__, run.as_py().split(b" ")), np.int64) for run in runs["run"]]
+    lengths = np.array([len(w) for w in words])
+    windows = lengths - window_words + 1
+    run = np.repeat(np.arange(len(words)), windows)
+    place = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)  # of a window in its run
+    content = sorted_ranks(np.concatenate(words), window_words)[np.repeat(np.cumsum(lengths) - lengths, windows) + place]
+
+    at = runs["starts"].combine_chunks()
+    copies = at.value_lengths().to_numpy()
+    repeated = np.bincount(content, copies[run])[content] > 1
+    border = run[1:] != run[:-1]
+    first = np.flatnonzero(repeated & np.r_[True, border | ~repeated[:-1]])
+    last = np.flatnonzero(repeated & np.r_[border | ~repeated[1:], True])
+
+    n = copies[run[first]]
+    ends = np.cumsum(n)
+    source = np.arange(n.sum()) + np.repeat((np.cumsum(copies) - copies)[run[first]] - (ends - n), n)
+    starts = at.flatten().to_numpy()[source] + np.repeat(place[first], n)
+    offsets = pa.array(np.r_[0, ends], pa.int32())
+    return pa.RecordBatch.from_arrays([
+        pa.array(runs["home"].to_numpy()[run[first]], pa.int64()),
+        pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int32())),
+        pa.ListArray.from_arrays(offsets, pa.array(np.repeat(last - first + 1, n), pa.int32()))], ["home", "starts", "lengths"])
+
+
+def sorted_ranks(words: np.ndarray, width: int) -> np.ndarray:
+    """The rank of each window of ``width`` numbers among the sorted distinct windows.
+
+    Windows are sorted as pairs of shorter ones whose ranks are known, so no window is ever spelled out.
+    """
+    ranks, span = words, 1
+    while span < width:
+        step = min(span, width - span)
+        left, right = ranks[:-step], ranks[step:]
+        ranks = np.unique(left * (right.max() + 1) + right, return_inverse=True)[1]
+        span += step
+    return ranks
+
+
 def _without(window_words: int):
     """Drop the words that repeated windows cover from one block's documents."""
     def drop(blocks: pa.Table, found: pa.Table) -> pa.Table:
