@@ -11,8 +11,10 @@ from .keys import ROW_KEY, row_key
 
 MOST_KNOWN = 10_000  # known texts, which are broadcast
 OPENING = 4  # words by which notices of several lines are looked up
+OWNER_WORDS = 40  # in a copyright statement that shares its line with the licence, at most
+COPYRIGHT = r"(?:copyright\s*(?:\(c\)|©|:|by\b|\d{4}|[\[{<])|\(c\)\s*(?:copyright|\d{4})|©"
 # A line that only names the owner or reserves rights, as each user of a licence fills it in.
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(?:copyright\s*(?:\(c\)|©|:|by\b|\d{4}|[\[{<])|\(c\)\s*(?:copyright|\d{4})|©|all rights reserved\W*$).*$"
+COPYRIGHT_LINE = rf"(?m)^[^\p{{L}}\n(©]*{COPYRIGHT}|all rights reserved\W*$).*$"
 # Spellings that licences use for the same word.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
@@ -35,6 +37,25 @@ def plain_lines(text: Column) -> Column:
     return F.filter(F.transform(F.split(plain, "\n"), lambda x: F.trim(x)), lambda x: x != "")
 
 
+def copyright_in_line(known: DataFrame) -> str | None:
+    """A pattern for copyright statements in texts without line breaks.
+
+    There a statement ends where the words begin that open a known text or follow its copyright lines.
+    """
+    marked = F.concat(F.lit("\u0001"), F.regexp_replace(F.lower("text"), COPYRIGHT_LINE, "\u0001"))
+    after = F.regexp_extract_all(marked, F.lit(r"\x01\W*(\w+\W+\w+\W+\w+)"), F.lit(1))
+    found = known.select(F.explode(after).alias("words")).select(F.regexp_replace("words", r"\W+", " ").alias("words")).distinct().collect()
+    if not found:
+        return None
+    follows = "|".join(sorted(r.words.replace(" ", r"\W+") for r in found))
+    return rf"(?i)(?<!\w){COPYRIGHT})\S*\s+(?:\S++\s++){{0,{OWNER_WORDS}}}?(?=\W*(?:{follows})\b)"
+
+
+def without_statements(text: Column, statement: str) -> Column:
+    """The plain words of ``text`` in a row, without what ``copyright_in_line`` matches."""
+    return F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, statement, " ")), r"[^\p{L}\p{N}]+", " "))
+
+
 def usual_spelling(plain: Column) -> Column:
     """Plain words with each variant of ``SPELLINGS`` replaced by the usual form."""
     spelled = F.concat(F.lit(" "), plain, F.lit(" "))
@@ -78,16 +99,21 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, other columns are ignored; ``known`` needs ``licence`` and ``text`` and has
     at most ``MOST_KNOWN`` rows. Returns per distinct pair of id and text ``doc_id``, ``n_rows`` (how often it
     occurs), ``licence`` (null if the text is not a known one; the first by name if several texts are
-    canonically equal) and ``notices`` (sorted). Null and empty texts match nothing.
+    canonically equal) and ``notices`` (sorted). Null and empty texts match nothing. Line breaks don't matter for
+    whole texts: a copyright statement of up to ``OWNER_WORDS`` words may share its line with the licence.
     """
     if known.count() > MOST_KNOWN:
         raise ValueError(f"more than {MOST_KNOWN} known texts")
-    digests = (known.select("licence", F.array_join(plain_lines(F.col("text")), " ").alias("part")).where("part != ''")
+    statement = copyright_in_line(known)
+    forms = [F.array_join(plain_lines(F.col("text")), " "), *([without_statements(F.col("text"), statement)] if statement else [])]
+    digests = (known.select("licence", F.explode(F.array(*forms)).alias("part")).where("part != ''")
                .groupBy(_digest(F.col("part")).alias("digest")).agg(F.min("licence").alias("licence")))
     rows = docs.select("doc_id", *row_key(), "text")
     # Texts are made plain once; their lines serve both as parts of their own and, joined, as the whole.
-    plain = rows.where("text is not null").select(*ROW_KEY, plain_lines(F.col("text")).alias("lines"))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("part")))
+    unwrapped = F.when(F.col("text").rlike(statement), without_statements(F.col("text"), statement)) if statement else F.lit(None).cast("string")
+    plain = rows.where("text is not null").select(*ROW_KEY, plain_lines(F.col("text")).alias("lines"), unwrapped.alias("unwrapped"))
+    whole = F.transform(F.array_compact(F.array(F.array_join("lines", " "), "unwrapped")),
+                        lambda x: F.struct(F.lit(True).alias("whole"), x.alias("part")))
     lines = F.transform("lines", lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
     notices = F.transform(long_notices(F.col("lines"), known), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part")))
     parts = plain.select(*ROW_KEY, F.inline(F.concat(whole, lines, notices)))

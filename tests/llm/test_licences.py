@@ -48,3 +48,19 @@ You may obtain a copy of the License at
     assert [out[i][0] for i in range(len(whole) + 2)] == [*whole, "Apache-2.0", "MPL-2.0"]
     assert [out[i] for i in range(len(whole) + 2, len(texts))] == [
         (None, ["notice-Apache-2.0-header"]), (None, ["notice-GPL-3.0-or-later"]), (None, []), (None, [])]
+
+
+def test_texts_without_line_breaks(spark):
+    known = licences.known_texts(spark)
+    text = {r.licence: r.text for r in known.collect()}
+    names = ["MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0"]
+    owned = [text[n] for n in names]
+    owned[0] = owned[0].replace("<year> <owner>", "2020 Shoe Shop")
+    for i, terms in (1, "Permission to"), (2, "Redistribution and"), (3, "Redistribution and"):
+        owned[i] = owned[i].replace(terms, f"Copyright (c) 2020, Shoe Shop. All rights reserved.\n{terms}", 1)
+    texts = [" ".join(t.split()) for t in owned] + [textwrap.fill(t, 50) for t in owned]
+    texts += ["© 2021 Shoe Shop, Ltd. " + texts[0][texts[0].index("Permission"):], texts[0] + " Not for shoes.", texts[0].replace("free of charge", "for a fee"),
+              "Copyright 2020 " * 50_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = {r.doc_id: r.licence for r in licences.find_licences(docs, known).collect()}
+    assert [out[i] for i in range(len(texts))] == names + names + ["MIT-untitled", None, None, None]
