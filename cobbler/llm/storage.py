@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame
 
 
 def shared_folder(spark) -> str:
-    """The folder named by ``spark.checkpoint.dir``; a temporary one only where none is set."""
+    """The folder named by ``spark.checkpoint.dir``; without one, a temporary folder in local mode and an error on a cluster."""
     context = spark.sparkContext
     folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="cobbler-"))
         folder = context.getCheckpointDir()
     return folder
