@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobbler import model
+from cobbler.functions.text import as_of_literal
 from cobbler.model import DEFAULT_AS_OF
+from cobbler.operators.validate import validate
 from cobbler.plans.load import cascade_counts, load_all
 from cobbler.plans.purge import delete_with_dependants, dormant_customers
 from cobbler.plans.recover import recover_quarantined
 from cobbler.plans.store import add_constraints, drop_tables, new_database, qualified
-from cobbler.sources import read_all
+from cobbler.plans.upsert import replace_cards, upsert_all
+from cobbler.sources import conform, read_all
 from cobbler.sources.raw import RAW_SCHEMAS, raw_schema, read_delivery
+from cobbler.sources.repair import repair_feeds, repaired_rows
 
 _LOADED: dict[tuple[str, str, str], str] = {}
 
@@ -141,3 +145,44 @@ def purge_dormant_customers(spark: SparkSession, root: str, since: str = "2024-0
     db = copied_model(spark, root)
     tables = {name: spark.table(qualified(db, name)) for name in model.TABLES}
     return delete_with_dependants(spark, db, "customers", dormant_customers(tables, since))
+
+
+def upsert_next_day(spark: SparkSession, root: str, as_of: str = NEXT_DAY) -> DataFrame:
+    """Apply the next delivery as changes to the stored model: new rows, updated ones and their history; counts per table."""
+    db = copied_model(spark, root)
+    return upsert_all(spark, stored_delivery(spark, root, db), db, as_of).summary
+
+
+def replace_customer_cards(spark: SparkSession, root: str, as_of: str = NEXT_DAY) -> DataFrame:
+    """Take the delivered cards as the new card lists of their customers, each applied as a whole or refused."""
+    db = copied_model(spark, root)
+    cards = conform(stored_delivery(spark, root, db)["credit_cards"], "credit_cards", with_raw=True)
+    return replace_cards(spark, db, validate(cards, "credit_cards", {"customers": spark.table(qualified(db, "customers"))}, as_of))
+
+
+def _with_gains(spark: SparkSession, root: str, summary: DataFrame, as_of: str) -> DataFrame:
+    """Add how many more rows of each table a load accepted than a plain one does."""
+    plain = [(name, rows.count()) for name, rows in loaded_model(spark, root, as_of).items()]
+    return summary.join(spark.createDataFrame(plain, "table_name string, n bigint"), "table_name").withColumn(
+        "gained", F.col("accepted") - F.col("n")).drop("n")
+
+
+def backfill_history(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load past orders with each card judged as of the first order that named it, not as of now."""
+    raw, now = read_all(spark, root), as_of_literal(as_of)
+    card = F.lower(F.rtrim("card_number")).alias("card_key")
+    first = raw["shop_orders"].groupBy(card).agg(F.min("received_at").alias("received_at"))
+    cards = raw["credit_cards"]
+    raw["credit_cards"] = cards.select("*", card).join(first, "card_key", "left").select(
+        *cards.columns, F.coalesce(F.least("received_at", now), now).alias("received_at"))
+    summary = load_all(spark, raw, new_database(spark, "backfill"), as_of, "quarantine", clocks={"credit_cards": F.col("received_at")}).summary
+    return _with_gains(spark, root, summary, as_of)
+
+
+def repair_feed_formats(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Mend card numbers, totals and birthdates written in other formats, then load the model; per table, what that gained."""
+    raw = read_all(spark, root)
+    summary = load_all(spark, repair_feeds(raw), new_database(spark, "repaired"), as_of, "quarantine").summary
+    n_repaired = repaired_rows(raw)
+    mended = spark.createDataFrame([(name, n_repaired.get(t.source, 0)) for name, t in model.TABLES.items()], "table_name string, n_repaired bigint")
+    return _with_gains(spark, root, mended.join(summary, "table_name"), as_of)

@@ -6,13 +6,14 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cobbler.jobs.loading import loaded_database, loaded_model
+from cobbler.jobs.loading import NEXT_DAY, copied_model, loaded_database, loaded_model, stored_delivery
 from cobbler.jobs.rules import conformed_model
 from cobbler.model import DEFAULT_AS_OF
-from cobbler.plans import reports, sales
+from cobbler.plans import demand, reports, sales
 from cobbler.plans.export import export_orders_by_month as export_orders
 from cobbler.plans.masking import write_masked_model
 from cobbler.plans.store import new_database, qualified
+from cobbler.plans.upsert import replaced_rows, upsert_all
 
 
 def monthly_revenue_by_currency(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -84,3 +85,29 @@ def mask_model_copy(spark: SparkSession, root: str, secret: bytes | None = None,
     db = new_database(spark, "masked")
     masked = write_masked_model(spark, loaded_model(spark, root, as_of), db, secret or secrets.token_bytes(32))
     return masked["orders"].select("order_id", "order_date", "total_price", "use_coupon", "card_token", "customer_token")
+
+
+def cohort_retention(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What share of the customers of each first month ordered again in later months."""
+    return reports.cohort_retention(loaded_model(spark, root, as_of))
+
+
+def sales_cube(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Everything sold by month, country and category, with all subtotals."""
+    return sales.sales_cube(build_sales_facts(spark, root, as_of))
+
+
+def forecast_product_demand(spark: SparkSession, root: str, last_month: str = "2024-06-01", next_month: str = "2024-07-01",
+                            as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Pairs of each product sold last month, what was expected then, and what to expect next month."""
+    tables, target = loaded_model(spark, root, as_of), qualified(new_database(spark, "demand"), "monthly_demand")
+    demand.monthly_demand(tables).write.format("parquet").saveAsTable(target)
+    return demand.restocking(tables["products"], spark.table(target), last_month, next_month)
+
+
+def price_drop_alerts(spark: SparkSession, root: str, as_of: str = NEXT_DAY) -> DataFrame:
+    """Apply the next delivery and list the customers who follow a variant that it makes cheaper."""
+    db = copied_model(spark, root)
+    run = upsert_all(spark, stored_delivery(spark, root, db), db, as_of).run_id
+    tables = {name: spark.table(qualified(db, name)) for name in ("versions", "interests", "customers")}
+    return reports.price_drop_followers(tables, replaced_rows(spark, db, "versions", run))

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobbler import model
@@ -55,15 +55,16 @@ def _stored(spark: SparkSession, db: str, name: str) -> DataFrame | None:
 
 
 def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None,
-                run_id: str | None = None, incremental: bool = False) -> dict[str, str]:
+                run_id: str | None = None, incremental: bool = False, updates: bool = False,
+                clocks: dict[str, Column] | None = None) -> dict[str, str]:
     """Judge every model table, parents first, into staging tables of ``db``.
 
     Each staged table holds the conformed rows with ``violations`` (foreign
     keys against any parent row) and ``load_violations`` (foreign keys against
     accepted parent rows only). With ``incremental`` the model tables already
     stored in ``db`` count too: a new row's key must be new to its stored
-    table, and stored rows are accepted parents. Checks attached to a stored
-    table bind its new rows. ``raw`` holds the feeds by name, or a table's rows under
+    table (unless ``updates`` lets it stand for the stored row), and stored rows are accepted parents. Checks attached to a stored
+    table bind its new rows. ``clocks`` names tables that are judged as of a time of each row instead of ``as_of``. ``raw`` holds the feeds by name, or a table's rows under
     the name of the table. Returns model table name -> staged table name.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
@@ -81,14 +82,14 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
                 keys = (keys.unionByName(parent_keys(held, fk))
                         .groupBy(*[c for c in keys.columns if c != "ok"]).agg(F.bool_or("ok").alias("ok")))
             parents[fk.name] = keys
-        stored_keys = _stored(spark, db, name) if incremental else None
+        stored_keys = _stored(spark, db, name) if incremental and not updates else None
         stage = _stage_name(run_id, name)
-        judged = judge(conformed, t, as_of, parents, stored_keys=stored_keys, keep_raw=True)
+        judged = judge(conformed, t, (clocks or {}).get(name, as_of), parents, stored_keys=stored_keys, keep_raw=True)
         judged.write.format("parquet").saveAsTable(qualified(db, stage))
         return stage
 
     for level in model.levels():
-        staged.update(zip(level, _each(stage_one, level)))
+        staged.update(zip(level, each(stage_one, level)))
     return staged
 
 
@@ -96,7 +97,7 @@ def _stage_name(run_id: str, name: str) -> str:
     return f"stage_{run_id}_{name}"
 
 
-def _each(fn, names: list[str]) -> list:
+def each(fn, names: list[str]) -> list:
     """Run ``fn`` for every name as concurrent Spark jobs; the tables of one level are independent."""
     with ThreadPoolExecutor(max_workers=len(names)) as pool:
         return list(pool.map(fn, names))
@@ -124,9 +125,20 @@ def _rejected(staged: DataFrame, name: str) -> DataFrame:
         F.col("load_violations").alias("violations"))
 
 
+def broken_rules(spark: SparkSession, db: str, staged: dict[str, str]) -> list[tuple[str, str, int]]:
+    """Table, rule and how many staged rows break it."""
+    return [(r.table_name, r.rule, r.n_rows) for r in rule_counts(spark, db, staged).orderBy("table_name", "rule").collect()]
+
+
+def quarantine_rejected(spark: SparkSession, db: str, staged: dict[str, str], quarantine: str = "quarantine") -> None:
+    """Add the rejected rows of all staged tables to the quarantine."""
+    _union([_rejected(spark.table(qualified(db, s)), n) for n, s in staged.items()]).write.format(
+        "parquet").mode("append").saveAsTable(qualified(db, quarantine))
+
+
 def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None,
              on_error: str = "quarantine", raise_on_refusal: bool = False,
-             incremental: bool = False, quarantine: str = "quarantine") -> LoadResult:
+             incremental: bool = False, quarantine: str = "quarantine", clocks: dict[str, Column] | None = None) -> LoadResult:
     """Load all raw feeds into the 13 model tables of ``db``, parents first.
 
     A row is accepted when it breaks no rule and each of its foreign keys
@@ -137,6 +149,7 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
     writes nothing. The summary has ``table_name, accepted, rejected``.
     ``incremental=True`` loads a later delivery into tables that already hold
     rows: keys must be new to them and their rows serve as accepted parents.
+    ``clocks`` is as for ``stage_model``.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -146,7 +159,7 @@ def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None
             raise ValueError(f"{db} already holds rows in {held}; load into empty tables or use incremental=True")
     run_id = uuid.uuid4().hex[:12]
     try:
-        staged = stage_model(spark, raw, db, as_of, run_id, incremental)
+        staged = stage_model(spark, raw, db, as_of, run_id, incremental, clocks=clocks)
         return _write_staged(spark, staged, db, on_error, raise_on_refusal, quarantine)
     finally:
         drop_staged(spark, db, run_id)
@@ -166,8 +179,7 @@ def _write_staged(spark: SparkSession, staged: dict[str, str], db: str, on_error
     failures: list[tuple[str, str, int]] = []
     refused = on_error == "fail" and n_rejected > 0
     if n_rejected:
-        failures = [(r.table_name, r.rule, r.n_rows) for r in
-                    rule_counts(spark, db, staged).orderBy("table_name", "rule").collect()]
+        failures = broken_rules(spark, db, staged)
         log.warning("load %s: %d rejected rows; %s", "refused" if refused else "quarantined", n_rejected,
                     "; ".join(f"{t}.{r}={n}" for t, r, n in failures))
     if not refused:
@@ -178,10 +190,9 @@ def _write_staged(spark: SparkSession, staged: dict[str, str], db: str, on_error
              .select(*t.names).write.insertInto(qualified(db, name)))
 
         for level in model.levels():
-            _each(write_one, level)
+            each(write_one, level)
         if n_rejected:
-            _union([_rejected(spark.table(qualified(db, s)), n) for n, s in staged.items()]).write.format(
-                "parquet").mode("append").saveAsTable(qualified(db, quarantine))
+            quarantine_rejected(spark, db, staged, quarantine)
     accepted = F.lit(0).cast("bigint") if refused else F.col("accepted")
     summary = report.select("table_name", accepted.alias("accepted"), "rejected")
     if refused and raise_on_refusal:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.functions.text import key_text
+from cobbler.operators.skew import salted_join
 
 
 def _n(c: str) -> F.Column:
@@ -218,3 +219,37 @@ def variant_price_coverage(tables: dict[str, DataFrame]) -> DataFrame:
                     F.coalesce("n_variants", F.lit(0)).cast("bigint").alias("n_variants"),
                     F.coalesce("n_priced", F.lit(0)).cast("bigint").alias("n_priced"),
                     "min_price", "max_price"))
+
+
+def cohort_retention(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per month of customers' first order and each month since: how many of them ordered then.
+
+    An order belongs to the customer whose card paid it. Months without orders are included, up to that of the latest order.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    per_card = tables["orders"].select(_n("card_number").alias("card_key"), month).distinct()
+    customers = per_card.join(card_owners(tables), "card_key").groupBy("email_key").agg(F.collect_set("month").alias("months"))
+    active = customers.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy("cohort", "month").agg(
+        F.count("*").alias("n_active"))
+    latest = tables["orders"].agg(F.trunc(F.max("order_date"), "month")).first()[0]
+    until = F.sequence("cohort", F.lit(latest).cast("date"), F.expr("interval 1 month"))
+    grid = active.where("cohort = month").select("cohort", F.col("n_active").alias("n_customers"), F.explode(until).alias("month"))
+    n_active = F.coalesce("n_active", F.lit(0))
+    return grid.join(active, ["cohort", "month"], "left").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_after"), "n_customers", n_active.alias("n_active"),
+        (n_active / F.col("n_customers")).alias("rate"))
+
+
+def price_drop_followers(tables: dict[str, DataFrame], replaced: DataFrame) -> DataFrame:
+    """The customers who follow a variant that has become cheaper, with its old and new price.
+
+    ``replaced`` holds the old versions of the variants updated since, spelled as they are stored. A variant that had
+    no price before, or has none now, has not become cheaper.
+    """
+    key = ["product_id", "size", "color"]
+    drops = tables["versions"].join(replaced.select(*key, F.col("price").alias("old_price")), key).where("price < old_price").select(
+        *key, "old_price", F.col("price").alias("new_price"), _n("color").alias("color_key"))
+    follows = tables["interests"].select("product_id", "size", _n("color").alias("color_key"), _n("email").alias("email_key"))
+    customers = tables["customers"].select("email", _n("email").alias("email_key"))
+    return salted_join(follows, drops, ["product_id", "size", "color_key"], "inner").join(customers, "email_key").select(
+        "email", *key, "old_price", "new_price")

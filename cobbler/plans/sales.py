@@ -59,3 +59,24 @@ def companion_products(tables: dict[str, DataFrame], k: int = 5) -> DataFrame:
     both = pairs.unionByName(pairs.select(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "n_orders"))
     order = Window.partitionBy("product_id").orderBy(F.desc("n_orders"), "companion_id")
     return both.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("product_id", "rank", "companion_id", "n_orders")
+
+
+def sales_cube(facts: DataFrame) -> DataFrame:
+    """Lines, orders, customers and units of ``sales_facts`` by month, country and category, with all subtotals.
+
+    ``by_month``, ``by_country`` and ``by_category`` tell which of the three a row is split by; the others are NULL.
+    Rows are reduced to orders and then to customers before they are repeated for the eight groupings. An order with several
+    categories counts in each of them; one of its rows is marked, so that it counts once where categories are not told apart.
+    """
+    dims = ["month", "country", "category"]
+    per_order = facts.groupBy("order_id", "email", F.trunc("order_date", "month").alias("month"), "country", "category").agg(
+        F.count("*").alias("n_lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    per_customer = per_order.withColumn("first", first.cast("int")).groupBy("email", *dims).agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("units").alias("units"), F.count("*").alias("in_category"), F.sum("first").alias("in_all"))
+    inside = [(F.grouping(d) == 0).alias(f"by_{d}") for d in dims]
+    totals = per_customer.cube(*dims).agg(
+        *inside, F.sum("n_lines").alias("n_lines"), F.sum("in_category").alias("in_category"), F.sum("in_all").alias("in_all"),
+        F.count_distinct("email").alias("n_customers"), F.sum("units").alias("units"))
+    n_orders = F.when(F.col("by_category"), F.col("in_category")).otherwise(F.col("in_all")).alias("n_orders")
+    return totals.select("by_month", "by_country", "by_category", *dims, "n_lines", n_orders, "n_customers", "units")
