@@ -14,8 +14,9 @@ hash aggregate (map-side partial, so a hot key costs one row per task).
 Accepted lines are partitioned by the month of their order: all lines of a
 key belong to one order, so checking a micro-batch for repeats reads only the
 months its lines' orders fall in, not every line accepted so far.
-Writes carry a mark of the stream and its micro-batch. Each of the two writes is skipped when its
-table already holds that mark, and the repeat check ignores the batch's own
+The stored orders are read once per micro-batch, narrowed to those that its lines name.
+Writes carry a mark of the stream and its micro-batch. In the first micro-batch after a start, the only one that can
+be a replay, each of the two writes is skipped when its table already holds that mark, and the repeat check ignores the batch's own
 accepted rows, so a micro-batch replayed after a failure between the two
 writes gets the same verdicts and is neither lost nor written twice.
 """
@@ -66,17 +67,20 @@ def judge_lines(spark: SparkSession, batch: DataFrame, db: str, parents: dict[st
     accepted rows cannot change which rows are rejected.
     """
     t = with_stored_checks(spark, db, model.table("order_lines"))
-    keys = {fk.name: parent_keys(parents[fk.parent], fk) for fk in t.foreign_keys}
     conf = conform(batch, t, keep=("received_at",), with_raw=True)
-    own = judge(conf, t, as_of, keys, with_pk=False).drop("load_violations")
-    order_month = (parents["orders"].select("order_id", F.trunc("order_date", "month").alias("order_month"))
-                   .where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"]))
-    own = own.join(order_month, "order_id", "left")
+    attempt = uuid.uuid4().hex[:12]
+    named = qualified(db, f"stage_orders_{batch_id}_{attempt}")
+    (parents["orders"].select("order_id", F.trunc("order_date", "month").alias("order_month"))
+     .join(conf.select("order_id").distinct(), "order_id", "left_semi").dropDuplicates(["order_id"])
+     .write.format("parquet").saveAsTable(named))
+    held = parents | {"orders": spark.table(named)}
+    keys = {fk.name: parent_keys(held[fk.parent], fk) for fk in t.foreign_keys}
+    own = judge(conf, t, as_of, keys, with_pk=False).drop("load_violations").join(held["orders"], "order_id", "left")
     pos = F.struct("received_at", F.col("quantity").isNull().alias("qnull"), "quantity",
                    F.monotonically_increasing_id().alias("rid"))
-    attempt = uuid.uuid4().hex[:12]
     stage = qualified(db, f"stage_lines_{batch_id}_{attempt}")
     own.withColumn("_pos", pos).write.format("parquet").saveAsTable(stage)
+    spark.sql(f"DROP TABLE {named}")
     s = spark.table(stage)
     first = (s.where((F.size("violations") == 0) & F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
              .groupBy(*KEY).agg(F.min("_pos").alias("_first")))
@@ -115,10 +119,14 @@ def start_order_lines_ingest(spark: SparkSession, source: str, db: str, parents:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
 
+    started = False
+
     def process(batch: DataFrame, epoch_id: int) -> None:
+        nonlocal started
         sp = batch.sparkSession
         mark = batch_mark(sp, epoch_id)
-        accepted_done, rejected_done = _done(sp, db, ACCEPTED, mark), _done(sp, db, REJECTED, mark)
+        accepted_done, rejected_done = (not started and _done(sp, db, name, mark) for name in (ACCEPTED, REJECTED))
+        started = True
         if accepted_done and rejected_done:
             return
         judged, verdicts = judge_lines(sp, batch, db, parents, mark, as_of)
