@@ -40,8 +40,8 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
 def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many secrets of each kind every document holds, and where."""
     found = secrets.find_secrets(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("certain", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}")
-              for i, kind in enumerate(secrets.CERTAIN)]
+    kinds = F.transform("certain", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(secrets.CERTAIN)]
     rows = found.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))
     return rows.select("doc_id", *counts, F.sha2(secrets.span_list(F.col("certain")), 256).alias("base_sha256"),
                        secrets.span_list(F.sort_array(F.concat("certain", "linked"))).alias("spans"))
