@@ -81,3 +81,13 @@ def test_recall_on_more_rows_than_are_fitted_on(spark, monkeypatch):
     exact[np.arange(60), np.arange(0, 6_000, 100)] = -np.inf
     true = {(q * 100, int(i)) for q, row in enumerate(exact) for i in np.argsort(-row)[:20]}
     assert len(true & {(r.query_id, r.vec_id) for r in out}) >= 0.9 * len(true)
+
+
+def test_code_lookups_are_never_broadcast(spark):
+    # Few queries make very many lookups; a copy of them or of the index must not have to fit into one process.
+    codes = spark.range(60_000).select(F.col("id").alias("vec_id"), F.xxhash64("id").alias("code"))
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "4m")
+    try:
+        assert hamming.nearest_codes(codes, F.col("vec_id") % 400 == 0, 10).count() == 1_500
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
