@@ -18,7 +18,20 @@ from cobbler.spec import Check, Col, Table
 def raw_value(df: DataFrame, col: Col) -> Column:
     """The value as it arrived: the kept raw input when the column was converted."""
     name = RAW_PREFIX + col.name
-    return F.col(name) if name in df.columns else F.col(col.name)
+    if name not in df.columns:
+        return F.col(col.name)
+    return F.coalesce(name, F.col(col.name).cast("bigint")) if _whole(df, col) else F.col(name)
+
+
+def _whole(df: DataFrame, col: Col) -> bool:
+    """Whether ``col`` was read from whole numbers, so that a readable value tells what arrived."""
+    return col.type == "int" and dict(df.dtypes).get(RAW_PREFIX + col.name) == "bigint"
+
+
+def without_repeats(df: DataFrame, table: Table) -> DataFrame:
+    """``df`` with raw whole numbers only where they could not be read: ``raw_value`` finds the others in the model column."""
+    return df.withColumns({RAW_PREFIX + c.name: F.when(F.col(c.name).isNull(), F.col(RAW_PREFIX + c.name))
+                           for c in table.columns if _whole(df, c)})
 
 
 def arrived(df: DataFrame, table: Table) -> Column:

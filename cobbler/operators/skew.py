@@ -18,7 +18,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POSITION = "_position"
 PART = "_part"
 # Values the sketch tracks per shuffle partition; its count errors stay well below one task's share.
 TRACKED = 16
@@ -39,16 +38,22 @@ def hot_keys(df: DataFrame, keys: dict[str, list[Column]]) -> dict[str, dict[int
             for i, name in enumerate(names)}
 
 
-def with_position(df: DataFrame) -> DataFrame:
-    """Number the rows where they are read; do this before any shuffle, so that a repeated task numbers them alike."""
-    return df.withColumn(POSITION, F.monotonically_increasing_id())
+def with_parts(df: DataFrame, keys: dict[str, list[Column]], hot: dict[str, dict[int, int]]) -> DataFrame:
+    """Add for each named key with hot values the part, ``part_name(name)``, of its value that each row belongs to.
+
+    Do this where the rows are read, before any shuffle, so that a repeated task numbers them alike.
+    """
+    position = F.xxhash64(F.monotonically_increasing_id())
+    return df.select("*", *[F.pmod(position, _parts(keys[n], hot[n])).cast("int").alias(part_name(n)) for n in keys if hot[n]])
+
+
+def part_name(key: str) -> str:
+    return f"{PART}_{key}"
 
 
 def with_part(big: DataFrame, on: list[str], hot: dict[int, int]) -> DataFrame:
     """Add the part of its key value that each row belongs to: always 0 unless the value is hot."""
-    numbered = big if POSITION in big.columns else with_position(big)
-    part = F.pmod(F.xxhash64(POSITION), _parts([F.col(c) for c in on], hot)).cast("int")
-    return numbered.withColumn(PART, part).select(*big.columns, PART)
+    return with_parts(big, {"on": [F.col(c) for c in on]}, {"on": hot}).withColumnRenamed(part_name("on"), PART)
 
 
 def _parts(key: list[Column], hot: dict[int, int]) -> Column:
@@ -58,13 +63,13 @@ def _parts(key: list[Column], hot: dict[int, int]) -> Column:
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-                hot: dict[int, int] | None = None) -> DataFrame:
+                hot: dict[int, int] | None = None, part: str | None = None) -> DataFrame:
     """``big.join(small, on, how)`` with the hot key values of ``big`` spread over several tasks.
 
     ``small`` must hold one row per key value. ``how`` is one of ``inner``,
     ``left``, ``left_semi`` and ``left_anti``. ``hot`` is one entry of what
     ``hot_keys`` returns, found from ``big`` by default; without hot values
-    this is the plain join.
+    this is the plain join. ``part`` names the column of ``big`` that ``with_parts`` added for this key, if it did.
     """
     if hot is None:
         hot = hot_keys(big, {"on": [F.col(c) for c in on]})["on"]
@@ -73,4 +78,5 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "lef
     types = dict(big.dtypes)  # equal values of different types have different hashes
     parts = _parts([F.col(c).cast(types[c]) for c in on], hot)
     repeated = small.withColumn(PART, F.explode(F.sequence(F.lit(0), (parts - 1).cast("int"))))
-    return with_part(big, on, hot).join(repeated, on + [PART], how).drop(PART)
+    split = big.withColumnRenamed(part, PART) if part else with_part(big, on, hot)
+    return split.join(repeated, on + [PART], how).drop(PART)

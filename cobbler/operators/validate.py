@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from cobbler import model
 from cobbler.functions.text import as_of_literal
 from cobbler.operators.keys import _all_not_null, duplicate_keys, norm_columns, parent_keys
-from cobbler.operators.rules import own_rules
-from cobbler.operators.skew import hot_keys, salted_join, with_position
+from cobbler.operators.rules import own_rules, without_repeats
+from cobbler.operators.skew import hot_keys, part_name, salted_join, with_parts
 from cobbler.sources.conform import RAW_PREFIX
 from cobbler.spec import Table
 
@@ -46,7 +46,7 @@ def _labels(broken: dict[str, Column]) -> Column:
 
 
 def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, DataFrame] | None = None,
-          stored_keys: DataFrame | None = None, with_pk: bool = True) -> Matched:
+          stored_keys: DataFrame | None = None, with_pk: bool = True, duplicates: DataFrame | None = None) -> Matched:
     """Join conformed ``df`` to the key sets its rules need; parameters as for ``judge``."""
     t = model.table(table) if isinstance(table, str) else table
     as_of = as_of if isinstance(as_of, Column) else as_of_literal(as_of)
@@ -59,10 +59,11 @@ def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, Data
         keys[t.pk] = norm_columns(t, t.key, "_")
     hot = hot_keys(df, keys) if keys else {}
     pk_names = [f"_p{i}" for i in range(len(t.key))]
-    base = (with_position(df) if any(hot.values()) else df).select("*", *norm_columns(t, t.key, "_p"))
+    base = with_parts(df, keys, hot).select("*", *norm_columns(t, t.key, "_p"))
+    part = {name: part_name(name) if found else None for name, found in hot.items()}
 
     def join_primary_key(base: DataFrame) -> DataFrame:
-        dups = duplicate_keys(df, t).select(*[F.col(k).alias(p) for k, p in zip(t.key, pk_names)])
+        dups = (duplicate_keys(df, t) if duplicates is None else duplicates).select(*[F.col(k).alias(p) for k, p in zip(t.key, pk_names)])
         if stored_keys is not None:
             # Only stored keys that the batch uses matter; the rest never meet a batch row.
             present = _all_not_null([F.col(p) for p in pk_names])
@@ -71,7 +72,7 @@ def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, Data
                       .join(batch_keys, pk_names, "left_semi"))
             dups = dups.unionByName(stored).distinct()
         out.own[t.pk] = F.col("_dup")
-        return salted_join(base, dups.withColumn("_dup", F.lit(True)), pk_names, "left", hot[t.pk])
+        return salted_join(base, dups.withColumn("_dup", F.lit(True)), pk_names, "left", hot[t.pk], part[t.pk])
 
     # Foreign keys on part of the primary key join first: the rows are then already
     # clustered on that part, which the primary-key join can reuse instead of a shuffle
@@ -95,7 +96,7 @@ def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, Data
             base = base.select("*", *[c.alias(n) for c, n in zip(norm_columns(t, fk.columns, "_"), names)])
         k = parents[fk.name].select(*[F.col(f"_k{i}").alias(n) for i, n in enumerate(names)],
                                     F.col("ok").alias(f"_ok{j}"), F.lit(True).alias(f"_any{j}"))
-        base = salted_join(base, k, names, "left", hot[fk.name])
+        base = salted_join(base, k, names, "left", hot[fk.name], part[fk.name])
         present = _all_not_null([F.col(n) for n in names])
         out.any_parent[fk.name] = present & F.col(f"_any{j}").isNull()
         out.accepted_parent[fk.name] = present & ~F.coalesce(F.col(f"_ok{j}"), F.lit(False))
@@ -105,7 +106,8 @@ def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, Data
 
 def judge(df: DataFrame, table: Table | str, as_of=None,
           parents: dict[str, DataFrame] | None = None,
-          stored_keys: DataFrame | None = None, with_pk: bool = True, keep_raw: bool = False) -> DataFrame:
+          stored_keys: DataFrame | None = None, with_pk: bool = True, keep_raw: bool = False,
+          duplicates: DataFrame | None = None) -> DataFrame:
     """Add ``violations`` and ``load_violations`` to each row of conformed ``df``.
 
     ``df`` comes from ``conform(..., with_raw=True)``. ``parents`` maps foreign
@@ -113,9 +115,11 @@ def judge(df: DataFrame, table: Table | str, as_of=None,
     judged. ``stored_keys`` holds primary keys already stored in the target:
     batch rows with such a key also break the primary key. ``with_pk=False``
     leaves the primary key to the caller (for arrival-ordered streams).
-    ``keep_raw`` keeps the values as they arrived beside the converted ones.
+    ``keep_raw`` keeps what ``raw_value`` needs to tell the values as they arrived. ``duplicates`` holds what
+    ``duplicate_keys`` returns for ``df``, if the caller has stored it: where few keys repeat, the rows then need no shuffle for them.
     """
-    found = match(df, table, as_of, parents, stored_keys, with_pk)
+    df = without_repeats(df, model.table(table) if isinstance(table, str) else table)
+    found = match(df, table, as_of, parents, stored_keys, with_pk, duplicates)
     return found.rows.select(*[c for c in df.columns if keep_raw or not c.startswith(RAW_PREFIX)],
                              _labels(found.own | found.any_parent).alias("violations"),
                              _labels(found.own | found.accepted_parent).alias("load_violations"))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobbler import model
-from cobbler.operators.keys import parent_keys
+from cobbler.operators.keys import duplicate_keys, parent_keys
 from cobbler.operators.rules import arrived
 from cobbler.operators.validate import judge
 from cobbler.plans.store import ensure_table, qualified, with_stored_checks
@@ -84,7 +84,10 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
             parents[fk.name] = keys
         stored_keys = _stored(spark, db, name) if incremental and not updates else None
         stage = _stage_name(run_id, name)
-        judged = judge(conformed, t, (clocks or {}).get(name, as_of), parents, stored_keys=stored_keys, keep_raw=True)
+        repeated = qualified(db, _stage_name(run_id, name) + "_keys")
+        duplicate_keys(conformed, t).write.format("parquet").saveAsTable(repeated)  # its size decides how the rows are joined to it
+        judged = judge(conformed, t, (clocks or {}).get(name, as_of), parents, stored_keys=stored_keys, keep_raw=True,
+                       duplicates=spark.table(repeated))
         judged.write.format("parquet").saveAsTable(qualified(db, stage))
         return stage
 
@@ -106,7 +109,8 @@ def each(fn, names: list[str]) -> list:
 def drop_staged(spark: SparkSession, db: str, run_id: str) -> None:
     """Drop what a run staged, also where it failed halfway."""
     for name in model.TABLES:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(db, _stage_name(run_id, name))}")
+        for stage in (_stage_name(run_id, name), _stage_name(run_id, name) + "_keys"):
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(db, stage)}")
 
 
 def rule_counts(spark: SparkSession, db: str, staged: dict[str, str], column: str = "load_violations") -> DataFrame:
