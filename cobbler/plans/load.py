@@ -24,10 +24,16 @@ from cobbler.operators.keys import duplicate_keys, parent_keys
 from cobbler.operators.rules import arrived
 from cobbler.operators.validate import judge
 from cobbler.plans.store import ensure_table, qualified, with_stored_checks
+from cobbler.session import reused_clustering
 from cobbler.sources.conform import conform
 
 log = logging.getLogger(__name__)
 
+# Written once and read a few times at most, so a smaller file is worth its time.
+COMPACT = {"compression": "zstd"}
+# Keys of a parent that is this much smaller than its child go to all tasks, instead of the child's rows being shuffled.
+FEW_KEYS, CHILD_ROWS_PER_KEY = 2_000_000, 100
+
 
 class LoadRefused(RuntimeError):
     """A strict load found bad rows; the message names rules and counts only."""
@@ -69,10 +75,12 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     staged: dict[str, str] = {}
+    sizes: dict[str, int] = {}
 
     def stage_one(name: str) -> str:
         t = with_stored_checks(spark, db, model.table(name))
         conformed = conform(raw[name] if name in raw else raw[t.source], t, keep=("received_at",), with_raw=True)
+        sizes[name] = conformed.count()
         parents = {}
         for fk in t.foreign_keys:
             p = spark.table(qualified(db, staged[fk.parent]))
@@ -81,18 +89,21 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
             if held is not None:
                 keys = (keys.unionByName(parent_keys(held, fk))
                         .groupBy(*[c for c in keys.columns if c != "ok"]).agg(F.bool_or("ok").alias("ok")))
-            parents[fk.name] = keys
+            n_keys = sizes[fk.parent] + (held.count() if held is not None else 0)
+            few = n_keys <= min(FEW_KEYS, sizes[name] // CHILD_ROWS_PER_KEY) and not any(t.col(c).is_text for c in fk.columns)
+            parents[fk.name] = F.broadcast(keys) if few else keys
         stored_keys = _stored(spark, db, name) if incremental and not updates else None
         stage = _stage_name(run_id, name)
         repeated = qualified(db, _stage_name(run_id, name) + "_keys")
         duplicate_keys(conformed, t).write.format("parquet").saveAsTable(repeated)  # its size decides how the rows are joined to it
         judged = judge(conformed, t, (clocks or {}).get(name, as_of), parents, stored_keys=stored_keys, keep_raw=True,
                        duplicates=spark.table(repeated))
-        judged.write.format("parquet").saveAsTable(qualified(db, stage))
+        judged.write.format("parquet").options(**COMPACT).saveAsTable(qualified(db, stage))
         return stage
 
-    for level in model.levels():
-        staged.update(zip(level, each(stage_one, level)))
+    with reused_clustering(spark):
+        for level in model.levels():
+            staged.update(zip(level, each(stage_one, level)))
     return staged
 
 
@@ -137,7 +148,7 @@ def broken_rules(spark: SparkSession, db: str, staged: dict[str, str]) -> list[t
 def quarantine_rejected(spark: SparkSession, db: str, staged: dict[str, str], quarantine: str = "quarantine") -> None:
     """Add the rejected rows of all staged tables to the quarantine."""
     _union([_rejected(spark.table(qualified(db, s)), n) for n, s in staged.items()]).write.format(
-        "parquet").mode("append").saveAsTable(qualified(db, quarantine))
+        "parquet").options(**COMPACT).mode("append").saveAsTable(qualified(db, quarantine))
 
 
 def load_all(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=None,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: a fixed clock zone, runtime re-planning (AQE)
@@ -28,6 +31,18 @@ def get_session(master: str | None = None, app: str = "cobbler", **conf: str) ->
     return b.getOrCreate()
 
 
+@contextmanager
+def reused_clustering(spark: SparkSession) -> Iterator[None]:
+    """Let joins reuse a clustering on part of their keys for as long as this lasts, also in sessions set up elsewhere."""
+    name = "spark.sql.requireAllClusterKeysForCoPartition"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
     d = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

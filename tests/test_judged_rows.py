@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cobbler import model
 from cobbler.operators.keys import duplicate_keys
 from cobbler.operators.rules import arrived
-from cobbler.operators.validate import judge
+from cobbler.operators.validate import judge, match
 from cobbler.sources.conform import conform
 from helpers import as_multiset
 
@@ -27,3 +27,21 @@ def test_few_repeated_keys_need_no_shuffle_of_the_rows(spark, tmp_path):
     read = spark.read.json(judged.select(arrived(judged, t).alias("r")).rdd.map(lambda r: r.r), "order_id string, product_id string, quantity string")
     assert as_multiset(read.collect()) == as_multiset(raw.select(*[F.col(c).cast("string") for c in raw.columns]).collect())
     assert judged.where("_raw_order_id is not null").count() == 1  # a readable id is carried once
+
+
+def test_rows_carry_verdicts_instead_of_keys_that_were_looked_up(spark):
+    # Made-up interests: an unknown customer, a refused one, an unknown variant, a repeated row.
+    t = model.table("interests")
+    rows = [("a@x.y ", 1, "red"), ("A@x.y", 1, "RED"), ("b@x.y", 1, "red"), ("c@x.y", 1, "red"), ("a@x.y", 2, "red"), (None, 1, "red")]
+    raw = spark.createDataFrame(rows, "email string, product_id bigint, color string").withColumn("size", F.lit(9).cast(model.AMOUNT))
+    interests = conform(raw, t, with_raw=True)
+    parents = {"fk_interest_customer": spark.createDataFrame([("a@x.y", True), ("b@x.y", False)], "_k0 string, ok boolean"),
+               "fk_interest_version": spark.createDataFrame([(1, "red", True)], "_k0 int, _k2 string, ok boolean").withColumn(
+                   "_k1", F.lit(9).cast(model.AMOUNT))}
+    found = match(interests, t, parents=parents).rows
+    assert {kind for name, kind in found.dtypes if name not in interests.columns} == {"boolean"}
+    labels = [(r.email, r.product_id, r.violations, r.load_violations) for r in judge(interests, t, parents=parents).collect()]
+    customer, version = ["fk_interest_customer"], ["fk_interest_version"]
+    assert sorted(labels, key=str) == sorted([
+        ("a@x.y ", 1, [t.pk], [t.pk]), ("A@x.y", 1, [t.pk], [t.pk]), ("b@x.y", 1, [], customer), ("c@x.y", 1, customer, customer),
+        ("a@x.y", 2, version, version), (None, 1, ["null:email"], ["null:email"])], key=str)
