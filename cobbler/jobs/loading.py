@@ -15,7 +15,7 @@ from cobbler import model
 from cobbler.functions.text import as_of_literal
 from cobbler.model import DEFAULT_AS_OF
 from cobbler.operators.validate import validate
-from cobbler.plans.load import cascade_counts, load_all
+from cobbler.plans.load import COMPACT, cascade_counts, load_all
 from cobbler.plans.purge import delete_with_dependants, dormant_customers
 from cobbler.plans.recover import recover_quarantined
 from cobbler.plans.store import add_constraints, drop_tables, new_database, qualified
@@ -103,12 +103,12 @@ def quarantine_summary(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_O
 NEXT_DAY = "2024-07-02 00:00:00"
 
 
-def copied_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> str:
-    """A new database with its own copy of the loaded model and its quarantine, for jobs that change them."""
+def copied_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, quarantine: bool = True) -> str:
+    """A new database with its own copy of the loaded model, and of its quarantine if the job uses that, for jobs that change them."""
     source, db = loaded_database(spark, root, as_of), new_database(spark, "copy")
-    for name in (*model.TABLES, "quarantine"):
+    for name in (*model.TABLES, *["quarantine"] * quarantine):
         if spark.catalog.tableExists(f"{source}.{name}"):
-            spark.table(qualified(source, name)).write.format("parquet").saveAsTable(qualified(db, name))
+            spark.table(qualified(source, name)).write.format("parquet").options(**COMPACT).saveAsTable(qualified(db, name))
     return db
 
 
@@ -142,7 +142,7 @@ def recover_quarantined_rows(spark: SparkSession, root: str, as_of: str = NEXT_D
 
 def purge_dormant_customers(spark: SparkSession, root: str, since: str = "2024-01-01") -> DataFrame:
     """Delete the customers who paid no order since a day, and all that depends on them; rows deleted and kept per table."""
-    db = copied_model(spark, root)
+    db = copied_model(spark, root, quarantine=False)
     tables = {name: spark.table(qualified(db, name)) for name in model.TABLES}
     return delete_with_dependants(spark, db, "customers", dormant_customers(tables, since))
 
@@ -155,7 +155,7 @@ def upsert_next_day(spark: SparkSession, root: str, as_of: str = NEXT_DAY) -> Da
 
 def replace_customer_cards(spark: SparkSession, root: str, as_of: str = NEXT_DAY) -> DataFrame:
     """Take the delivered cards as the new card lists of their customers, each applied as a whole or refused."""
-    db = copied_model(spark, root)
+    db = copied_model(spark, root, quarantine=False)
     cards = conform(stored_delivery(spark, root, db)["credit_cards"], "credit_cards", with_raw=True)
     return replace_cards(spark, db, validate(cards, "credit_cards", {"customers": spark.table(qualified(db, "customers"))}, as_of))
 
