@@ -15,10 +15,10 @@ from cobbler import model
 from cobbler.functions.text import as_of_literal
 from cobbler.model import DEFAULT_AS_OF
 from cobbler.operators.validate import validate
-from cobbler.plans.load import COMPACT, cascade_counts, load_all
+from cobbler.plans.load import cascade_counts, load_all
 from cobbler.plans.purge import delete_with_dependants, dormant_customers
 from cobbler.plans.recover import recover_quarantined
-from cobbler.plans.store import add_constraints, drop_tables, new_database, qualified
+from cobbler.plans.store import COMPACT, add_constraints, drop_tables, new_database, qualified
 from cobbler.plans.upsert import replace_cards, upsert_all
 from cobbler.sources import conform, read_all
 from cobbler.sources.raw import RAW_SCHEMAS, raw_schema, read_delivery

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobbler import model
 from cobbler.functions.text import as_of_literal, byte_width
 from cobbler.sources.conform import RAW_PREFIX
 from cobbler.spec import Check, Col, Table
@@ -20,18 +21,22 @@ def raw_value(df: DataFrame, col: Col) -> Column:
     name = RAW_PREFIX + col.name
     if name not in df.columns:
         return F.col(col.name)
-    return F.coalesce(name, F.col(col.name).cast("bigint")) if _whole(df, col) else F.col(name)
+    usual = _usual(df, col)
+    return F.col(name) if usual is None else F.coalesce(name, usual)
 
 
-def _whole(df: DataFrame, col: Col) -> bool:
-    """Whether ``col`` was read from whole numbers, so that a readable value tells what arrived."""
-    return col.type == "int" and dict(df.dtypes).get(RAW_PREFIX + col.name) == "bigint"
+def _usual(df: DataFrame, col: Col) -> Column | None:
+    """What arrives for a readable value in most cases: the same whole number, or its text with two decimals for money."""
+    arrives = dict(df.dtypes).get(RAW_PREFIX + col.name)
+    if arrives == "string":
+        return F.col(col.name).cast("decimal(19,2)" if col.type == model.MONEY else col.type).cast("string")
+    return F.col(col.name).cast("bigint") if col.type == "int" and arrives == "bigint" else None
 
 
 def without_repeats(df: DataFrame, table: Table) -> DataFrame:
-    """``df`` with raw whole numbers only where they could not be read: ``raw_value`` finds the others in the model column."""
-    return df.withColumns({RAW_PREFIX + c.name: F.when(F.col(c.name).isNull(), F.col(RAW_PREFIX + c.name))
-                           for c in table.columns if _whole(df, c)})
+    """``df`` with raw values only where the model column doesn't tell them: ``raw_value`` finds the others there."""
+    usual = {RAW_PREFIX + c.name: _usual(df, c) for c in table.columns}
+    return df.withColumns({raw: F.when(~F.col(raw).eqNullSafe(value), F.col(raw)) for raw, value in usual.items() if value is not None})
 
 
 def arrived(df: DataFrame, table: Table) -> Column:

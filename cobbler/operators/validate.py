@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cobbler import model
@@ -62,17 +62,25 @@ def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, Data
     base = _with_keys(with_parts(df, keys, hot), t, t.key)
 
     # Every join leaves only its verdict on the rows, so that the next shuffle carries no keys that have been looked up.
-    def join_primary_key(base: DataFrame) -> DataFrame:
+    def join_primary_key(base: DataFrame, clustered: bool = False) -> DataFrame:
         names = [_key_name(t, c) for c in t.key]
-        dups = (duplicate_keys(df, t) if duplicates is None else duplicates).select(*[F.col(c).alias(n) for c, n in zip(t.key, names)])
+        present = _all_not_null([F.col(n) for n in names])
+        out.own[t.pk], dups = F.col("_dup"), None
+        if clustered:
+            # Rows of one key are in one task already, so counting them there needs no shuffle of all keys.
+            base = base.withColumn("_repeated", present & (F.count(F.lit(1)).over(Window.partitionBy(*names)) > 1))
+            out.own[t.pk] = F.col("_repeated")
+            if stored_keys is None:
+                return base.drop(*[n for n in names if n not in df.columns])
+            out.own[t.pk] = F.col("_repeated") | F.coalesce("_dup", F.lit(False))
+        else:
+            dups = (duplicate_keys(df, t) if duplicates is None else duplicates).select(*[F.col(c).alias(n) for c, n in zip(t.key, names)])
         if stored_keys is not None:
             # Only stored keys that the batch uses matter; the rest never meet a batch row.
-            present = _all_not_null([F.col(n) for n in names])
-            batch_keys = base.select(*names).where(present).distinct()
+            batch_keys = _with_keys(df, t, t.key).select(*names).where(present).distinct()
             stored = (stored_keys.select(*[c.alias(n) for c, n in zip(norm_columns(t, t.key, "_"), names)]).where(present)
                       .join(batch_keys, names, "left_semi"))
-            dups = dups.unionByName(stored).distinct()
-        out.own[t.pk] = F.col("_dup")
+            dups = (stored if dups is None else dups.unionByName(stored)).distinct()
         joined = salted_join(base, dups.withColumn("_dup", F.lit(True)), names, "left", hot[t.pk], part[t.pk])
         return joined.drop(*[n for n in names if n not in df.columns])
 
@@ -85,11 +93,14 @@ def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, Data
             return (1, 0)
         return (0, -min(t.key.index(c) for c in fk.columns))
 
+    fks = sorted(fks, key=join_order)
+    inside = [fk for fk in fks if set(fk.columns) <= set(t.key)]
+    clustered = bool(with_pk and duplicates is None and inside and not hot[inside[-1].name] and not hot[t.pk])
     pk_done = not with_pk
-    for j, fk in enumerate(sorted(fks, key=join_order)):
+    for j, fk in enumerate(fks):
         within_key = set(fk.columns) <= set(t.key)
         if not pk_done and not within_key:
-            base, pk_done = join_primary_key(base), True
+            base, pk_done = join_primary_key(base, clustered), True
         base = _with_keys(base, t, fk.columns)
         names = [_key_name(t, c) for c in fk.columns]
         k = parents[fk.name].select(*[F.col(f"_k{i}").alias(n) for i, n in enumerate(names)], "ok", F.lit(True).alias("_any"))
@@ -100,7 +111,7 @@ def match(df: DataFrame, table: Table | str, as_of=None, parents: dict[str, Data
                              (present & F.col("_any").isNull()).alias(f"_orphan{j}"),
                              (present & ~F.coalesce("ok", F.lit(False))).alias(f"_refused{j}"))
         out.any_parent[fk.name], out.accepted_parent[fk.name] = F.col(f"_orphan{j}"), F.col(f"_refused{j}")
-    out.rows = base if pk_done else join_primary_key(base)
+    out.rows = base if pk_done else join_primary_key(base, clustered)
     return out
 
 

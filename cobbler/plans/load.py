@@ -23,14 +23,12 @@ from cobbler import model
 from cobbler.operators.keys import duplicate_keys, parent_keys
 from cobbler.operators.rules import arrived
 from cobbler.operators.validate import judge
-from cobbler.plans.store import ensure_table, qualified, with_stored_checks
+from cobbler.plans.store import COMPACT, ensure_table, qualified, with_stored_checks
 from cobbler.session import reused_clustering
 from cobbler.sources.conform import conform
 
 log = logging.getLogger(__name__)
 
-# Written once and read a few times at most, so a smaller file is worth its time.
-COMPACT = {"compression": "zstd"}
 # Keys of a parent that is this much smaller than its child go to all tasks, instead of the child's rows being shuffled.
 FEW_KEYS, CHILD_ROWS_PER_KEY = 2_000_000, 100
 
@@ -81,7 +79,7 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
         t = with_stored_checks(spark, db, model.table(name))
         conformed = conform(raw[name] if name in raw else raw[t.source], t, keep=("received_at",), with_raw=True)
         sizes[name] = conformed.count()
-        parents = {}
+        parents, clustered = {}, False
         for fk in t.foreign_keys:
             p = spark.table(qualified(db, staged[fk.parent]))
             keys = parent_keys(p, fk, accepted=F.size("load_violations") == 0)
@@ -92,12 +90,15 @@ def stage_model(spark: SparkSession, raw: dict[str, DataFrame], db: str, as_of=N
             n_keys = sizes[fk.parent] + (held.count() if held is not None else 0)
             few = n_keys <= min(FEW_KEYS, sizes[name] // CHILD_ROWS_PER_KEY) and not any(t.col(c).is_text for c in fk.columns)
             parents[fk.name] = F.broadcast(keys) if few else keys
+            clustered = clustered or not few and set(fk.columns) <= set(t.key)
         stored_keys = _stored(spark, db, name) if incremental and not updates else None
         stage = _stage_name(run_id, name)
-        repeated = qualified(db, _stage_name(run_id, name) + "_keys")
-        duplicate_keys(conformed, t).write.format("parquet").saveAsTable(repeated)  # its size decides how the rows are joined to it
-        judged = judge(conformed, t, (clocks or {}).get(name, as_of), parents, stored_keys=stored_keys, keep_raw=True,
-                       duplicates=spark.table(repeated))
+        repeated = None  # rows that a foreign key clusters by their primary key are counted where they are
+        if not clustered:
+            held_keys = qualified(db, _stage_name(run_id, name) + "_keys")
+            duplicate_keys(conformed, t).write.format("parquet").saveAsTable(held_keys)  # its size decides how the rows are joined to it
+            repeated = spark.table(held_keys)
+        judged = judge(conformed, t, (clocks or {}).get(name, as_of), parents, stored_keys=stored_keys, keep_raw=True, duplicates=repeated)
         judged.write.format("parquet").options(**COMPACT).saveAsTable(qualified(db, stage))
         return stage
 

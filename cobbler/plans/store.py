@@ -26,6 +26,8 @@ from cobbler.spec import Check, Col, ForeignKey, Table, sql_check
 
 log = logging.getLogger(__name__)
 
+# Written once and read a few times at most, so a smaller file is worth its time.
+COMPACT = {"compression": "zstd"}
 CONSTRAINT_PROPERTY = "cobbler.constraint."
 PREDICATE_PROPERTY = "cobbler.check."  # followed by the name of a check that later writes obey
 
@@ -48,7 +50,7 @@ def new_database(spark: SparkSession, prefix: str = "shop") -> str:
 def create_table(spark: SparkSession, table: Table | str, db: str) -> DataFrame:
     """Create an empty typed Parquet table for ``table``; fails if it exists."""
     t = model.table(table) if isinstance(table, str) else table
-    spark.createDataFrame([], schema_of(t)).write.format("parquet").saveAsTable(qualified(db, t.name))
+    spark.createDataFrame([], schema_of(t)).write.format("parquet").options(**COMPACT).saveAsTable(qualified(db, t.name))
     return spark.table(qualified(db, t.name))
 
 

@@ -45,3 +45,31 @@ def test_rows_carry_verdicts_instead_of_keys_that_were_looked_up(spark):
     assert sorted(labels, key=str) == sorted([
         ("a@x.y ", 1, [t.pk], [t.pk]), ("A@x.y", 1, [t.pk], [t.pk]), ("b@x.y", 1, [], customer), ("c@x.y", 1, customer, customer),
         ("a@x.y", 2, version, version), (None, 1, ["null:email"], ["null:email"])], key=str)
+
+
+def test_keys_are_counted_where_a_foreign_key_has_clustered_the_rows(spark):
+    # Made-up lines: one key twice, a missing id twice, one key that is stored already, and so many others that no key is hot.
+    t = model.table("order_lines")
+    others = [(i, i) for i in range(10, 60)]
+    raw = spark.createDataFrame([(1, 7), (1, 7), (1, 8), (2, 7), (None, 7), (None, 7), *others], "order_id bigint, product_id bigint").withColumn("quantity", F.lit(1))
+    lines = conform(raw, t, with_raw=True)
+    orders = {"fk_line_order": spark.range(1, 60).select(F.col("id").cast("int").alias("_k0"), F.lit(True).alias("ok")).hint("merge")}
+    judged = judge(lines, t, parents=orders)
+    assert judged._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 2  # the lines and the orders, once each
+    labels = lambda rows: sorted(((r.order_id, r.product_id, r.violations) for r in rows.where("product_id < 10").collect()), key=str)
+    unread = [(None, 7, ["null:order_id"])] * 2
+    assert labels(judged) == sorted([(1, 7, [t.pk]), (1, 7, [t.pk]), (1, 8, []), (2, 7, []), *unread], key=str)
+    stored = lines.where("order_id = 2")
+    assert labels(judge(lines, t, parents=orders, stored_keys=stored)) == sorted(
+        [(1, 7, [t.pk]), (1, 7, [t.pk]), (1, 8, []), (2, 7, [t.pk]), *unread], key=str)
+
+
+def test_text_is_carried_only_where_the_value_read_from_it_does_not_tell_it(spark):
+    t = model.table("orders")
+    totals = ["82.50", "82.5", " 82.50", "1e2", "82.505", "n/a", None]  # made up for the test
+    raw = spark.createDataFrame([(i, x) for i, x in enumerate(totals)], "order_id bigint, total_price string").select(
+        "*", F.lit("2024-01-01").cast("date").alias("order_date"), F.lit("2024-01-02").cast("date").alias("eta"), F.lit("1").alias("card_number"))
+    judged = judge(conform(raw, t, with_raw=True), t, keep_raw=True)
+    assert {r.order_id for r in judged.where("_raw_total_price is not null").collect()} == {1, 2, 3, 4, 5}
+    told = judged.select("order_id", F.get_json_object(arrived(judged, t), "$.total_price").alias("total")).collect()
+    assert {r.order_id: r.total for r in told} == dict(enumerate(totals))
