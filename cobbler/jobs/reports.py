@@ -12,7 +12,7 @@ from cobbler.model import DEFAULT_AS_OF
 from cobbler.plans import demand, reports, sales
 from cobbler.plans.export import export_orders_by_month as export_orders
 from cobbler.plans.masking import write_masked_model
-from cobbler.plans.store import new_database, qualified
+from cobbler.plans.store import COMPACT, new_database, qualified
 from cobbler.plans.upsert import replaced_rows, upsert_all
 
 
@@ -68,7 +68,7 @@ def variant_price_coverage(spark: SparkSession, root: str, as_of: str = DEFAULT_
 def build_sales_facts(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Store one flat table of all lines sold, for BI tools."""
     target = qualified(new_database(spark, "facts"), "sales_facts")
-    sales.sales_facts(loaded_model(spark, root, as_of)).write.format("parquet").saveAsTable(target)
+    sales.sales_facts(loaded_model(spark, root, as_of)).write.format("parquet").options(**COMPACT).saveAsTable(target)
     return spark.table(target)
 
 

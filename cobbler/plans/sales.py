@@ -9,6 +9,8 @@ from cobbler.operators.skew import hot_keys, salted_join
 from cobbler.plans.reports import card_owners
 
 CUSTOM = ("size", "color", "color_sole", "color_tongue", "color_heel")
+# So many products at most go to all tasks, if there are so many lines for each: their names travel less than the lines would.
+FEW_PRODUCTS, LINES_PER_PRODUCT = 2_000_000, 10
 FACTS = ("line_kind", "order_id", "order_date", "email", "country", "currency", "product_id", "product_name", "category", *CUSTOM, "quantity")
 
 
@@ -20,7 +22,8 @@ def sales_facts(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per stored order line, standard or custom, with its order, customer and product.
 
     Countries, currencies and categories are spelled as in the allowed-value lists. Orders are joined to their customers
-    first, so that the lines, the largest input, are shuffled once, by order. The product that most lines name is split.
+    first, so that the lines, the largest input, are shuffled once, by order. Only if there are too many products to send
+    them to the lines, these are shuffled again, by product; the one that most lines name is then split.
     """
     def listed(name: str, column: str) -> DataFrame:
         return tables[name].select(_norm(column).alias(f"{column}_key"), F.col(column).alias(f"listed_{column}"))
@@ -36,8 +39,10 @@ def sales_facts(tables: dict[str, DataFrame]) -> DataFrame:
     standard = tables["order_lines"].select(F.lit("standard").alias("line_kind"), "order_id", "product_id", "quantity")
     custom = tables["custom_order_lines"].select(F.lit("custom").alias("line_kind"), "order_id", "product_id", "quantity", *CUSTOM)
     lines = standard.unionByName(custom, allowMissingColumns=True)
-    return salted_join(lines.join(orders, "order_id", "left"), products, ["product_id"], "left",
-                       hot_keys(lines, {"on": [F.col("product_id")]})["on"]).select(*FACTS)
+    sold = lines.join(orders, "order_id", "left")
+    if tables["products"].count() <= min(FEW_PRODUCTS, lines.count() // LINES_PER_PRODUCT):
+        return sold.join(F.broadcast(products), "product_id", "left").select(*FACTS)
+    return salted_join(sold, products, ["product_id"], "left", hot_keys(lines, {"on": [F.col("product_id")]})["on"]).select(*FACTS)
 
 
 def companion_products(tables: dict[str, DataFrame], k: int = 5) -> DataFrame:

@@ -14,7 +14,8 @@ from cobbler.jobs.reports import build_sales_facts
 from cobbler.jobs.rules import compare_case_sensitivity, conformed_model, conformed_table
 from cobbler.operators.keys import blocked_key_changes
 from cobbler.plans.masking import masked_model
-from cobbler.plans.sales import companion_products
+from cobbler.plans.sales import companion_products, sales_facts
+from cobbler.plans.store import schema_of
 
 
 def test_case_report(spark, odd):
@@ -95,6 +96,15 @@ def test_one_sales_fact_per_line(spark, odd):
         assert r.country is None if own is None else r.country in countries and r.country.lower() == own.rstrip(" ").lower()
 
 
+def test_sales_facts_shuffle_no_lines_by_product_if_products_are_few(spark):
+    tables = {name: spark.createDataFrame([], schema_of(t)) for name, t in model.TABLES.items()}
+    tables["products"] = spark.createDataFrame([(1, "Ridge", "running"), (2, "Orbit", "running")], schema_of(model.table("products")))
+    tables["order_lines"] = spark.createDataFrame([(i, 1 + i % 2, 1) for i in range(30)], schema_of(model.table("order_lines")))
+    facts = sales_facts(tables)
+    assert "hashpartitioning(product_id" not in facts._jdf.queryExecution().executedPlan().toString()
+    assert Counter(r.product_name for r in facts.collect()) == {"Ridge": 15, "Orbit": 15}
+
+
 def test_companions_with_one_order_that_holds_most_products(spark, odd):
     tables = loaded_model(spark, odd)
     everything = tables["products"].selectExpr("-1 as order_id", "product_id", "1 as quantity")
