@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -93,6 +94,7 @@ def _shared_out(shares: int):
 def _encoder(definition: str):
     """Encode each distinct word of a share once; answer every block in the order of its list."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; more threads would each keep memory
         current, known = None, {}
         for batch in batches:
             for block, share, squeezed in zip(*(batch.column(c).to_pylist() for c in ("block", "share", "data"))):

@@ -16,6 +16,7 @@ SIZES = (4, 5)  # characters in an n-gram
 BUCKETS = 1 << 18
 LEARN_ROWS = 16_000  # labelled documents to learn from, at most
 LEARN_PARTS = 16  # tasks that read them, at most, so that no more sums reach the driver at any size
+TEXTS_AT_ONCE = 250  # texts whose buckets a task holds together
 EXACT = 2.0 ** 30  # sums are taken in whole parts of 1 / EXACT, so that their order doesn't matter
 
 
@@ -145,10 +146,12 @@ def _buckets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted buckets of each text."""
+    """The sorted buckets of each text, which take more room than the text."""
     for batch in batches:
-        rows = [np.sort(b).astype(np.int32).tobytes() for b in _buckets(batch.column(0))]
-        yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(rows, pa.binary())], ["toxic", "buckets"])
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            rows = [np.sort(b).astype(np.int32).tobytes() for b in _buckets(part.column(0))]
+            yield pa.RecordBatch.from_arrays([part.column(1), pa.array(rows, pa.binary())], ["toxic", "buckets"])
 
 
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:

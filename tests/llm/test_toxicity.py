@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cobbler.llm import toxicity
@@ -74,3 +75,14 @@ def test_without_both_classes(spark):
         model = toxicity.learn(docs, labels)
         assert all(r.score < 0.01 for r in toxicity.score(docs, model).collect())
     assert toxicity.score(docs.limit(0), model).count() == 0
+
+
+def test_buckets_leave_in_small_batches():
+    """A task holds the buckets of few texts at once, however many texts arrive together."""
+    texts = pa.array([f"boot {i}" for i in range(1001)] + [None])
+    batch = pa.RecordBatch.from_arrays([texts, pa.array(range(1002), pa.int32())], ["text", "toxic"])
+    found = list(toxicity._present(iter([batch])))
+    assert max(map(len, found)) <= 250
+    assert [t for part in found for t in part.column(0).to_pylist()] == list(range(1002))
+    expected = [np.sort(b).astype(np.int32).tobytes() for b in toxicity._buckets(texts)]
+    assert [b for part in found for b in part.column(1).to_pylist()] == expected
