@@ -115,7 +115,7 @@ def copied_model(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, qua
 def stored_delivery(spark: SparkSession, root: str, db: str, name: str = "next_delivery") -> dict[str, DataFrame]:
     """The feeds of a delivery, written once by feed, so that each later scan reads only its own rows."""
     rows = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-    rows.where(F.col("feed").isin(*RAW_SCHEMAS)).write.format("parquet").partitionBy("feed").saveAsTable(qualified(db, name))
+    rows.where(F.col("feed").isin(*RAW_SCHEMAS)).write.format("parquet").options(**COMPACT).partitionBy("feed").saveAsTable(qualified(db, name))
     table = spark.table(qualified(db, name))
     return {feed: table.where(F.col("feed") == feed).select(*raw_schema(feed).fieldNames()) for feed in RAW_SCHEMAS}
 

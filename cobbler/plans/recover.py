@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cobbler import model
 from cobbler.plans.load import load_all
-from cobbler.plans.store import qualified, replace_table
+from cobbler.plans.store import COMPACT, qualified, replace_table
 from cobbler.sources.conform import FEED_COLUMNS
 
 QUARANTINE = "quarantine"
@@ -29,13 +29,12 @@ def recover_quarantined(spark: SparkSession, db: str, as_of=None) -> DataFrame:
     retry, left = f"{QUARANTINE}_retry_{run}", f"{QUARANTINE}_left_{run}"
     spark.catalog.refreshTable(f"{db}.{QUARANTINE}")
     held = spark.table(qualified(db, QUARANTINE))
-    (held.groupBy("table_name", "record").agg(F.count("*").alias("n")).repartition("table_name", F.pmod(F.xxhash64("record"), F.lit(64)))
-     .write.format("parquet").partitionBy("table_name").saveAsTable(qualified(db, retry)))
+    counted_records(held).write.format("parquet").options(**COMPACT).partitionBy("table_name").saveAsTable(qualified(db, retry))
     try:
         rows = spark.table(qualified(db, retry))
         batch = {name: rows.where(F.col("table_name") == name).select(
             F.from_json("record", ", ".join(f"`{c}` string" for c in _arrived_columns(name))).alias("r")).select("r.*") for name in model.TABLES}
-        spark.createDataFrame([], held.schema).write.format("parquet").saveAsTable(qualified(db, left))
+        spark.createDataFrame([], held.schema).write.format("parquet").options(**COMPACT).saveAsTable(qualified(db, left))
         result = load_all(spark, batch, db, as_of, "quarantine", incremental=True, quarantine=left)
         replace_table(spark, db, QUARANTINE, left)
         before = {r.table_name: r for r in rows.groupBy("table_name").agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()}
@@ -49,6 +48,11 @@ def recover_quarantined(spark: SparkSession, db: str, as_of=None) -> DataFrame:
     return spark.createDataFrame(out, "table_name string, n_quarantined bigint, n_repeats bigint, recovered bigint, remaining bigint")
 
 
+def counted_records(held: DataFrame) -> DataFrame:
+    """Each distinct record of a quarantine with the number ``n`` of its rows, similar ones side by side so that they take less room."""
+    return held.groupBy("table_name", "record").agg(F.count("*").alias("n")).sortWithinPartitions("table_name", "record")
+
+
 def _arrived_columns(name: str) -> list[str]:
     t = model.table(name)
     return [*t.names, *[c for c in FEED_COLUMNS.get(t.source, ()) if c == "received_at"]]

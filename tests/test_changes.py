@@ -14,7 +14,7 @@ from cobbler.operators.audit import audit
 from cobbler.plans.load import load_all
 from cobbler.plans.merge import current_orders, merge_order_versions, order_versions, stored_current_orders
 from cobbler.plans.purge import delete_with_dependants, dormant_customers
-from cobbler.plans.recover import recover_quarantined
+from cobbler.plans.recover import counted_records, recover_quarantined
 from cobbler.plans.store import add_constraints, append, new_database, qualified, stored_constraints
 from cobbler.sources import conform, read_raw
 from cobbler.spec import sql_check
@@ -85,6 +85,17 @@ def test_quarantined_rows_get_a_second_chance(spark, odd):
     assert all(r.recovered == r.n_repeats == 0 for r in again)
 
 
+def test_quarantined_records_are_shuffled_once(spark, tmp_path):
+    """Records made up for the test, some of them repeated."""
+    rows = [("orders", f'{{"order_id":"{i % 70}"}}') for i in range(100)] + [("products", '{"order_id":"1"}'), ("products", None)]
+    spark.createDataFrame(rows, "table_name string, record string").write.parquet(str(tmp_path / "held"))
+    counted = counted_records(spark.read.parquet(str(tmp_path / "held")))
+    assert counted._jdf.queryExecution().sparkPlan().toString().count("Exchange") == 0  # no shuffle but the one that grouping needs
+    assert counted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = {(r.table_name, r.record): r.n for r in counted.collect()}
+    assert len(found) == 72 and sum(found.values()) == 102 and found["orders", '{"order_id":"1"}'] == 2
+
+
 def test_purge_leaves_no_broken_reference(spark, odd):
     db, since = copied_model(spark, odd), "2024-01-01"
     tables = lambda: {name: stored(spark, db, name) for name in model.TABLES}
